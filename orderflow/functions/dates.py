@@ -11,7 +11,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def iso_day(c="order_date") -> Column:
     """The order date as a DATE when it is exactly yyyy-MM-dd and a real day, else null."""
     x = F.col(c) if isinstance(c, str) else c
-    return F.when(x.rlike(ISO_DATE_PATTERN), F.try_to_date(x, F.lit("yyyy-MM-dd")))
+    return F.when(x.rlike(ISO_DATE_PATTERN), F.try_to_date(x, "yyyy-MM-dd"))
 
 
 def is_iso_day(c="order_date") -> Column:

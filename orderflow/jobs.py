@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.layouts import V1, V2
+from orderflow.operators import approx as A
+from orderflow.operators import combined as C
+from orderflow.operators import history as H
+from orderflow.operators import quality as Q
+from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
-from orderflow.sources.tables import orders
+from orderflow.sources.tables import order_files, orders
 
 
 # -- the seven reports and the statistics, V1 --------------------------------
@@ -83,3 +88,106 @@ def top_products_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_statistics_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.order_statistics(orders(spark, tables_dir, V2), V2)
+
+
+# -- both layouts together ----------------------------------------------------
+
+def _common(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.union_layouts(orders(spark, tables_dir, V1), orders(spark, tables_dir, V2))
+
+
+def union_orders_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _common(spark, tables_dir)
+
+
+def sales_by_client_all_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.sales_by_client_all_layouts(_common(spark, tables_dir))
+
+
+def sales_by_product_name_all_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.sales_by_product_name_all_layouts(_common(spark, tables_dir))
+
+
+# -- arrival order -------------------------------------------------------------
+
+def _v2_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.with_arrival(orders(spark, tables_dir, V2, positions=True), order_files(spark, tables_dir))
+
+
+def upsert_orders_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.current_orders(_v2_arrived(spark, tables_dir), V2)
+
+
+def dedup_sales_by_client_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.sales_by_client(H.first_arrival(_v2_arrived(spark, tables_dir), V2), V2)
+
+
+def late_rows_v2(spark: SparkSession, tables_dir: str, days: int = H.DEFAULT_LATE_DAYS) -> DataFrame:
+    return H.late_rows(_v2_arrived(spark, tables_dir), days)
+
+
+# -- rankings and per-day / per-status totals ----------------------------------
+
+def daily_sales_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.daily_sales(orders(spark, tables_dir, V2), V2)
+
+
+def top_k_products_v2(spark: SparkSession, tables_dir: str, k: int = K.DEFAULT_K) -> DataFrame:
+    return K.top_k_products(orders(spark, tables_dir, V2), V2, k)
+
+
+def top_k_clients_v2(spark: SparkSession, tables_dir: str, k: int = K.DEFAULT_K) -> DataFrame:
+    return K.top_k_clients(orders(spark, tables_dir, V2), V2, k)
+
+
+def high_value_sales_by_client_v2(spark: SparkSession, tables_dir: str,
+                                  threshold: float = R.DEFAULT_THRESHOLD) -> DataFrame:
+    return K.high_value_sales_by_client(orders(spark, tables_dir, V2), V2, threshold)
+
+
+def status_pivot_by_client_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.status_pivot_by_client(orders(spark, tables_dir, V2), V2)
+
+
+# -- data quality --------------------------------------------------------------
+
+def client_name_variants_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.name_variants(orders(spark, tables_dir, V1), "client_id", "client_name")
+
+
+def product_name_variants_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.name_variants(orders(spark, tables_dir, V2), "product_id", "product_name")
+
+
+def repeated_orders_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.repeated_orders(orders(spark, tables_dir, V2, positions=True), V2.columns[1:])
+
+
+def amount_mismatch_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.amount_mismatch(orders(spark, tables_dir, V2, positions=True), V2.amount, V2.price)
+
+
+def null_profile_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.null_profile(orders(spark, tables_dir, V2, positions=True))
+
+
+def unparsable_dates_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.unparsable_dates(orders(spark, tables_dir, V2))
+
+
+# -- approximate answers -------------------------------------------------------
+
+def approx_distinct_clients_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_distinct_clients(orders(spark, tables_dir, V2))
+
+
+def approx_amount_quantiles_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_quantiles(orders(spark, tables_dir, V2), V2.amount)
+
+
+def approx_top_products_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.heavy_products(orders(spark, tables_dir, V2))
+
+
+def approx_daily_distinct_clients_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_distinct_clients(orders(spark, tables_dir, V2))
