@@ -56,7 +56,7 @@ def daily_distinct_clients(rows: DataFrame, exact_below: int = EXACT_BELOW) -> D
     small_days = estimate.filter(F.col("estimate") < exact_below).select("order_day")
     exact = (dated.join(small_days, "order_day", "left_semi")
              .filter(F.col("client_id").isNotNull())
-             .groupBy("order_day", "client_id").agg()
+             .select("order_day", "client_id").distinct()
              .groupBy("order_day").agg(F.count(F.lit(1)).alias("exact")))
     return (estimate.join(exact, "order_day", "left")
             .select("order_day",
