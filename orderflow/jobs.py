@@ -19,7 +19,8 @@ from orderflow.operators import history as H
 from orderflow.operators import quality as Q
 from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
-from orderflow.sources.tables import order_files, orders
+from orderflow.sources import landing as L
+from orderflow.sources.tables import file_lines, order_files, orders
 
 
 # -- the seven reports and the statistics, V1 --------------------------------
@@ -191,3 +192,17 @@ def approx_top_products_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_distinct_clients_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_distinct_clients(orders(spark, tables_dir, V2))
+
+
+# -- landing folders -----------------------------------------------------------
+
+def read_orders_csv_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.read_landing(file_lines(spark, tables_dir), order_files(spark, tables_dir), V1)
+
+
+def read_orders_csv_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.read_landing(file_lines(spark, tables_dir), order_files(spark, tables_dir), V2)
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.file_audit(file_lines(spark, tables_dir), order_files(spark, tables_dir))
