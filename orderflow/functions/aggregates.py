@@ -24,18 +24,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_sum_parts(c) -> tuple[Column, Column]:
+    """The two halves of ``exact_sum``: (decimal sum of exact values, double sum of the rest).
+
+    Partial sums can be stored and added later (per-batch increments) and
+    still give the same total as one pass.
+    """
+    x = _col(c)
+    exact = F.abs(x) < F.lit(EXACT_LIMIT)
+    decimal_part = F.sum(F.when(exact, x).when(x.isNotNull(), F.lit(0.0)).cast(EXACT_TYPE))
+    double_part = F.sum(F.when(exact, F.lit(0.0)).otherwise(x))
+    return decimal_part, double_part
+
+
+def parts_to_double(decimal_part, double_part) -> Column:
+    return _col(decimal_part).cast(T.DoubleType()) + _col(double_part)
+
+
 def exact_sum(c) -> Column:
     """Sum of the non-null values of a double column.
 
     Null when every value is null; NaN when any value is NaN; otherwise the
     correctly rounded sum of the values, whatever their order.
     """
-    x = _col(c)
-    exact = F.abs(x) < F.lit(EXACT_LIMIT)
-    decimal_part = F.sum(
-        F.when(exact, x).when(x.isNotNull(), F.lit(0.0)).cast(EXACT_TYPE))
-    double_part = F.sum(F.when(exact, F.lit(0.0)).otherwise(x))
-    return decimal_part.cast(T.DoubleType()) + double_part
+    return parts_to_double(*exact_sum_parts(c))
 
 
 def exact_mean(c) -> Column:
@@ -69,3 +81,15 @@ def sql_exact_mean(x: str) -> str:
 
 def sql_unit_sum(x: str) -> str:
     return f"CAST(SUM({x}) AS BIGINT)"
+
+
+def above(c, threshold: float) -> Column:
+    """``c > threshold`` with NaN counted as above every number.
+
+    Spark already orders NaN above all numbers, but Parquet min/max
+    statistics written by some writers leave NaN out, so a pushed-down
+    ``c > t`` can skip a row group whose only large value is NaN.  The
+    explicit ``isnan`` keeps the predicate out of row-group pruning.
+    """
+    x = _col(c)
+    return (x > F.lit(float(threshold))) | F.isnan(x)

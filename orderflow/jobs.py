@@ -19,6 +19,9 @@ from orderflow.operators import history as H
 from orderflow.operators import quality as Q
 from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
+from orderflow.plans.batch_reports import write_reports
+from orderflow.plans.export import read_orders_csv_export, write_orders_csv
+from orderflow.session import join_path, work_dir
 from orderflow.sources import landing as L
 from orderflow.sources.tables import file_lines, order_files, orders
 
@@ -206,3 +209,32 @@ def read_orders_csv_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.file_audit(file_lines(spark, tables_dir), order_files(spark, tables_dir))
+
+
+def quarantine_landing_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quarantine(spark, tables_dir, V1)
+
+
+def quarantine_landing_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quarantine(spark, tables_dir, V2)
+
+
+def _quarantine(spark: SparkSession, tables_dir: str, layout) -> DataFrame:
+    """Bad lines go to a quarantine table, good lines to the typed table; return the bad ones."""
+    out = work_dir(spark, f"quarantine_{layout.name}")
+    bad, good = L.quarantine(file_lines(spark, tables_dir), order_files(spark, tables_dir), layout)
+    bad.write.parquet(join_path(out, "quarantine"))
+    good.write.parquet(join_path(out, "typed"))
+    return spark.read.parquet(join_path(out, "quarantine"))
+
+
+# -- tables written by batch jobs ------------------------------------------------
+
+def batch_reports_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_reports(orders(spark, tables_dir, V2), V2, work_dir(spark, "batch_reports_v2"))
+
+
+def export_orders_csv_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = join_path(work_dir(spark, "export_orders_csv_v2"), "csv")
+    write_orders_csv(orders(spark, tables_dir, V2), V2, folder)
+    return read_orders_csv_export(spark, folder, V2)

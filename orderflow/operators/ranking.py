@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.aggregates import exact_sum, order_count, sql_exact_sum, sql_unit_sum, unit_sum
+from orderflow.functions.aggregates import above, exact_sum, order_count, sql_exact_sum, sql_unit_sum, unit_sum
 from orderflow.functions.dates import SQL_ISO_DAY, iso_day
 from orderflow.layouts import Layout
 
@@ -44,7 +44,7 @@ def top_k_clients(rows: DataFrame, layout: Layout, k: int = DEFAULT_K) -> DataFr
 
 def high_value_sales_by_client(rows: DataFrame, layout: Layout, threshold: float = 100) -> DataFrame:
     a = F.col(layout.amount)
-    return (rows.filter(a > F.lit(float(threshold)))
+    return (rows.filter(above(a, threshold))
             .groupBy("client_id")
             .agg(order_count().alias("high_value_orders"), exact_sum(a).alias("high_value_total"),
                  F.max(a).alias("max_amount")))

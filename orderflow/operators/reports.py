@@ -17,18 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.aggregates import (exact_mean, exact_sum, order_count,
+from orderflow.functions.aggregates import (above, exact_mean, exact_sum, order_count,
                                             sql_exact_mean, sql_exact_sum, sql_unit_sum, unit_sum)
 from orderflow.layouts import V1, V2, Layout
 
 DEFAULT_THRESHOLD = 100
 
 
-def _ordered(df: DataFrame, measure: str, keys, sort: bool) -> DataFrame:
+def ranking_order(measure: str, keys) -> list:
     """Highest measure first, nulls last; ties broken by the keys so output repeats."""
-    if not sort:
-        return df
-    return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys])
+    return [F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]]
+
+
+def _ordered(df: DataFrame, measure: str, keys, sort: bool) -> DataFrame:
+    return df.orderBy(*ranking_order(measure, keys)) if sort else df
 
 
 def raw_orders(df: DataFrame, layout: Layout) -> DataFrame:
@@ -73,7 +75,7 @@ def orders_by_status(df: DataFrame, layout: Layout) -> DataFrame:
 
 def high_value_orders(df: DataFrame, layout: Layout, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Rows whose amount is strictly above the threshold (NaN counts as above)."""
-    return (df.filter(F.col(layout.amount) > F.lit(float(threshold)))
+    return (df.filter(above(layout.amount, threshold))
               .select(*layout.high_value_columns))
 
 
@@ -112,6 +114,29 @@ def report_names(layout: Layout) -> list[str]:
     return [f"{name}_{layout.name}" for name in REPORTS]
 
 
+def report_order(base: str, layout: Layout) -> list | None:
+    """How a report's rows are ordered, or None when row order is not part of it.
+
+    Live summaries are written unsorted and sorted when read, so no batch
+    pays for a global sort of every key.
+    """
+    return {
+        "sales_by_product": ranking_order("product_sales", layout.product_keys),
+        "sales_by_client": ranking_order("total_spent", layout.client_keys),
+        "top_products": ranking_order("total_quantity_sold", layout.product_keys),
+    }.get(base)
+
+
+def build_report(base: str, df: DataFrame, layout: Layout, threshold: float = DEFAULT_THRESHOLD,
+                 sort: bool = True) -> DataFrame:
+    """Report ``base`` (a key of ``REPORTS``) over ``df``; unsorted when ``sort`` is false."""
+    if base == "high_value_orders":
+        return high_value_orders(df, layout, threshold)
+    if base in ("sales_by_product", "sales_by_client", "top_products"):
+        return REPORTS[base][0](df, layout, sort=sort)
+    return REPORTS[base][0](df, layout)
+
+
 # ---------------------------------------------------------------------------
 # The same reports as SQL over a view named orders_v1 / orders_v2 (DuckDB).
 

@@ -5,23 +5,18 @@ from __future__ import annotations
 import pytest
 
 from orderflow import jobs
-from orderflow.functions.aggregates import sql_exact_mean, sql_exact_sum
 from orderflow.operators import combined as C
 from orderflow.operators import history as H
 from orderflow.operators import quality as Q
 from orderflow.operators import ranking as K
 from tests.helpers import assert_same_rows, duck
 
-DEDUP_SALES_BY_CLIENT_V2_SQL = (
-    f"SELECT client_id, {sql_exact_sum('total_amount')} AS total_spent, COUNT(order_id) AS order_count, "
-    f"{sql_exact_mean('total_amount')} AS avg_order_value FROM ({H.FIRST_ARRIVAL_V2_SQL}) GROUP BY client_id")
-
 CASES = [
     ("union_orders_layouts", C.UNION_ORDERS_LAYOUTS_SQL, False),
     ("sales_by_client_all_layouts", C.SALES_BY_CLIENT_ALL_LAYOUTS_SQL, True),
     ("sales_by_product_name_all_layouts", C.SALES_BY_PRODUCT_NAME_ALL_LAYOUTS_SQL, True),
     ("upsert_orders_v2", H.UPSERT_ORDERS_V2_SQL, False),
-    ("dedup_sales_by_client_v2", DEDUP_SALES_BY_CLIENT_V2_SQL, False),
+    ("dedup_sales_by_client_v2", H.DEDUP_SALES_BY_CLIENT_V2_SQL, True),
     ("late_rows_v2", H.LATE_ROWS_V2_SQL, False),
     ("daily_sales_v2", K.DAILY_SALES_V2_SQL, False),
     ("top_k_products_v2", K.TOP_K_PRODUCTS_V2_SQL, True),
