@@ -123,7 +123,8 @@ def upsert_orders_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_sales_by_client_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.sales_by_client(H.first_arrival(_v2_arrived(spark, tables_dir), V2), V2)
+    kept = H.first_arrival(_v2_arrived(spark, tables_dir), ["order_id", *V2.client_keys, V2.amount])
+    return R.sales_by_client(kept, V2)
 
 
 def late_rows_v2(spark: SparkSession, tables_dir: str, days: int = H.DEFAULT_LATE_DAYS) -> DataFrame:
