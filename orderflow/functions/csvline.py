@@ -75,18 +75,34 @@ def cell(fields: Column, position: int) -> Column:
     return cell_text(F.get(fields, position))
 
 
-def layout_cells(fields: Column, layout: Layout) -> list[Column]:
-    """The layout's typed columns, bound by position; extra fields are ignored."""
-    return [typed_cell(cell(fields, i), f.dataType).alias(f.name)
+def cell_column(position: int) -> str:
+    return f"_cell{position}"
+
+
+def with_cells(lines, line_col: str = "line", width: int = 9):
+    """Add the field count and the first ``width`` cell texts as columns.
+
+    The line is split once, in its own projection: Spark keeps a costly
+    expression that is used many times as one column instead of inlining it
+    into every cell, so the regular expression runs once per line.
+    """
+    split = lines.withColumn("_fields", split_fields(F.col(line_col)))
+    return split.select(*[c for c in lines.columns], F.size("_fields").alias("_field_count"),
+                        *[cell(F.col("_fields"), i).alias(cell_column(i)) for i in range(width)])
+
+
+def layout_cells(layout: Layout) -> list[Column]:
+    """The layout's typed columns from the cell columns, bound by position; extras ignored."""
+    return [typed_cell(F.col(cell_column(i)), f.dataType).alias(f.name)
             for i, f in enumerate(layout.schema.fields)]
 
 
-def bad_number_check(fields: Column, layout: Layout) -> Column:
+def bad_number_check(layout: Layout) -> Column:
     """True when a non-empty numeric cell is not a plain number of its column's type."""
     checks = []
     for i, f in enumerate(layout.schema.fields):
         if f.name in layout.numeric_columns:
-            v = cell(fields, i)
+            v = F.col(cell_column(i))
             checks.append(v.isNotNull() & (v != F.lit("")) & ~is_number_for(v, f.dataType))
     out = checks[0]
     for c in checks[1:]:

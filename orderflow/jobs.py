@@ -223,10 +223,8 @@ def quarantine_landing_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _quarantine(spark: SparkSession, tables_dir: str, layout) -> DataFrame:
     """Bad lines go to a quarantine table, good lines to the typed table; return the bad ones."""
     out = work_dir(spark, f"quarantine_{layout.name}")
-    bad, good = L.quarantine(file_lines(spark, tables_dir), order_files(spark, tables_dir), layout)
-    bad.write.parquet(join_path(out, "quarantine"))
-    good.write.parquet(join_path(out, "typed"))
-    return spark.read.parquet(join_path(out, "quarantine"))
+    L.write_quarantine(file_lines(spark, tables_dir), order_files(spark, tables_dir), layout, out)
+    return L.quarantined(spark, out)
 
 
 # -- tables written by batch jobs ------------------------------------------------

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.csvline import (bad_number_check, layout_cells, split_fields, strip_bom,
-                                         strip_cr)
+from orderflow.functions.csvline import bad_number_check, layout_cells, strip_bom, strip_cr, with_cells
 from orderflow.layouts import V1, V2, Layout
 
 LANDING_FOLDERS = {"landing1": V1, "landing2": V2}
@@ -57,9 +56,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Typed order rows from data lines, with their file_id and line_no."""
-    fields = split_fields(F.col("line"))
-    return (_data_lines(lines)
-            .select(*layout_cells(fields, layout), "file_id", "line_no"))
+    return with_cells(_data_lines(lines)).select(*layout_cells(layout), "file_id", "line_no")
 
 
 def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -74,19 +71,55 @@ def read_landing(lines: DataFrame, files: DataFrame, layout: Layout) -> DataFram
 
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every data line with its ``reason`` (null for a good line) and its typed cells."""
-    fields = split_fields(F.col("line"))
-    reason = (F.when(F.size(fields) != F.lit(EXPECTED_FIELDS), F.lit("field_count"))
-              .when(bad_number_check(fields, layout), F.lit("bad_number")))
-    return _data_lines(lines).select("file_id", "line_no", "text", reason.alias("reason"),
-                                     *layout_cells(fields, layout))
+    reason = (F.when(F.col("_field_count") != F.lit(EXPECTED_FIELDS), F.lit("field_count"))
+              .when(bad_number_check(layout), F.lit("bad_number")))
+    return with_cells(_data_lines(lines)).select("file_id", "line_no", "text", reason.alias("reason"),
+                                                 *layout_cells(layout))
 
 
-def quarantine(lines: DataFrame, files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """Split the folder's data lines into (bad lines with a reason, good typed rows)."""
+def judged_landing(lines: DataFrame, files: DataFrame, layout: Layout) -> DataFrame:
+    """Every data line of the layout's folder, judged, with ``outcome`` quarantine or typed.
+
+    A bad line keeps its text and reason and no typed cells; a good line keeps
+    its typed cells and no text, so one write holds both tables compactly.
+    """
     chosen = files_read(files, landing_folder(layout))
     judged = judge_lines(_lines_of(lines, chosen), layout)
-    bad = judged.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "text", "reason")
-    good = judged.filter(F.col("reason").isNull()).select(*layout.columns, "file_id", "line_no")
+    bad = F.col("reason").isNotNull()
+    return judged.select(
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("typed")).alias("outcome"),
+        "file_id", "line_no", F.when(bad, F.col("text")).alias("text"), "reason",
+        *[F.when(~bad, F.col(c)).alias(c) for c in layout.columns])
+
+
+def write_quarantine(lines: DataFrame, files: DataFrame, layout: Layout, out_dir: str) -> None:
+    """Judge the folder's lines once and write the quarantine and typed tables together.
+
+    The two tables are the ``outcome=quarantine`` and ``outcome=typed``
+    partitions of one Parquet folder.  Nothing filters on the computed
+    reason, so the parse runs once per line (a filter on it would be pushed
+    down to the raw lines with the whole parse inlined).
+    """
+    judged_landing(lines, files, layout).write.partitionBy("outcome").parquet(out_dir)
+
+
+def quarantined(spark, out_dir: str) -> DataFrame:
+    """The quarantine table: bad lines with their reason."""
+    return (spark.read.parquet(out_dir).filter(F.col("outcome") == "quarantine")
+            .select("file_id", "line_no", "text", "reason"))
+
+
+def typed_rows(spark, out_dir: str, layout: Layout) -> DataFrame:
+    """The typed table: good lines as order rows with their position."""
+    return (spark.read.parquet(out_dir).filter(F.col("outcome") == "typed")
+            .select(*layout.columns, "file_id", "line_no"))
+
+
+def quarantine(lines: DataFrame, files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """(bad lines with a reason, good typed rows) as two views, for small folders and checks."""
+    judged = judged_landing(lines, files, layout)
+    bad = judged.filter(F.col("outcome") == "quarantine").select("file_id", "line_no", "text", "reason")
+    good = judged.filter(F.col("outcome") == "typed").select(*layout.columns, "file_id", "line_no")
     return bad, good
 
 

@@ -52,8 +52,10 @@ def test_read_landing_matches_reference(spark, tables, layout):
 
 
 @pytest.mark.parametrize("layout", [V1, V2], ids=["v1", "v2"])
-def test_quarantine_matches_reference(spark, tables, layout):
-    bad, good = L.quarantine(file_lines(spark, tables), order_files(spark, tables), layout)
+def test_quarantine_matches_reference(spark, tables, layout, tmp_path):
+    out = str(tmp_path / "judged")
+    L.write_quarantine(file_lines(spark, tables), order_files(spark, tables), layout, out)
+    bad, good = L.quarantined(spark, out), L.typed_rows(spark, out, layout)
     got = {(r["file_id"], r["line_no"]): (r["text"], r["reason"]) for r in bad.collect()}
     lines = _data(_folder_lines(tables, L.landing_folder(layout)))
     want = {}
