@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.layouts import Layout
@@ -15,14 +17,19 @@ def write_reports(orders: DataFrame, layout: Layout, out_dir: str,
     """Write the seven reports under ``out_dir/<report>``; return (report, row_count).
 
     Each table is replaced whole (see ``ReplacedTable``); row_count is read
-    from the written table.
+    from the written table.  The seven writes are submitted from separate
+    threads, so Spark schedules their jobs side by side instead of one small
+    job after another.
     """
     spark: SparkSession = orders.sparkSession
-    counts = []
-    for base, (fn, _) in R.REPORTS.items():
+
+    def publish(base: str) -> tuple[str, int]:
         name = f"{base}_{layout.name}"
-        df = fn(orders, layout, threshold) if base == "high_value_orders" else fn(orders, layout)
+        df = R.build_report(base, orders, layout, threshold)
         table = ReplacedTable(join_path(out_dir, name))
         table.replace(df)
-        counts.append((name, table.read(spark, df.schema).count()))
+        return name, table.read(spark, df.schema).count()
+
+    with ThreadPoolExecutor(max_workers=len(R.REPORTS)) as pool:
+        counts = list(pool.map(publish, R.REPORTS))
     return spark.createDataFrame(counts, "report string, row_count bigint")
