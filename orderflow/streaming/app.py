@@ -40,7 +40,7 @@ class OrdersApp:
     def __init__(self, spark: SparkSession, layout, landing_dir: str, output_dir: str, *,
                  threshold: float = R.DEFAULT_THRESHOLD, escape: str = QUOTE_ESCAPE,
                  max_files_per_trigger: int | None = None,
-                 before_write: dict[str, BatchHook] | None = None):
+                 before_write: dict[str, BatchHook] | None = None, console: bool = False):
         self.spark = spark
         self.layout: Layout = layout if isinstance(layout, Layout) else layout_for(layout)
         self.landing_dir = landing_dir
@@ -49,6 +49,7 @@ class OrdersApp:
         self.escape = escape
         self.max_files_per_trigger = max_files_per_trigger
         self.before_write = before_write or {}
+        self.console = console
         self.queries: dict[str, StreamingQuery] = {}
 
     # -- layout of the output folder -----------------------------------------
@@ -73,6 +74,9 @@ class OrdersApp:
     # -- running ------------------------------------------------------------------
     def start(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
         for name, (df, mode) in self._report_frames().items():
+            if self.console:
+                self.queries[name] = self._start_console(name, df, mode, trigger)
+                continue
             if mode == "append":
                 q = start_feed(df, self.report_dir(name), self.checkpoint_dir(name), name, trigger)
             else:
@@ -81,6 +85,20 @@ class OrdersApp:
             self.queries[name] = q
         return self.queries
 
+    def _start_console(self, name: str, df: DataFrame, mode: str, trigger: dict | None) -> StreamingQuery:
+        """Print each batch on the driver's console, for demonstrations on small folders.
+
+        The raw feed prints whole cells; the others cut cells at 20 characters.
+        Summaries are sorted per batch here, since the console has no reader.
+        """
+        order = R.report_order(name.rsplit("_", 1)[0], self.layout)
+        if order and mode == "complete":
+            df = df.orderBy(*order)
+        w = (df.writeStream.queryName(name).outputMode(mode).format("console")
+             .option("truncate", "false" if name.startswith("raw_orders") else "true")
+             .option("checkpointLocation", self.checkpoint_dir(name)))
+        return w.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+
     def stop(self) -> None:
         for q in self.queries.values():
             if q.isActive:
@@ -131,3 +149,32 @@ def run_orders_app(spark: SparkSession, layout, landing_dir: str, output_dir: st
     app = OrdersApp(spark, layout, landing_dir, output_dir, **kwargs)
     app.run_available()
     return app.row_counts()
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m orderflow.streaming.app LAYOUT LANDING_DIR OUTPUT_DIR [--console] [--once]``.
+
+    Runs the live job until any report query stops or fails; ``--once``
+    processes the files waiting now and exits.
+    """
+    import argparse
+
+    p = argparse.ArgumentParser(prog="orderflow.streaming.app")
+    p.add_argument("layout", help="1 or 2")
+    p.add_argument("landing_dir")
+    p.add_argument("output_dir")
+    p.add_argument("--console", action="store_true", help="print reports instead of writing them")
+    p.add_argument("--once", action="store_true", help="process waiting files, then stop")
+    p.add_argument("--trigger", default="10 seconds", help="processing-time trigger interval")
+    a = p.parse_args(argv)
+    spark = SparkSession.builder.appName(f"orderflow-app-{a.layout}").getOrCreate()
+    app = OrdersApp(spark, layout_for(a.layout), a.landing_dir, a.output_dir, console=a.console)
+    if a.once:
+        app.run_available()
+    else:
+        app.start({"processingTime": a.trigger})
+        app.await_any()
+
+
+if __name__ == "__main__":
+    main()

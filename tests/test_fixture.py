@@ -164,3 +164,13 @@ def test_app_stops_all_queries_when_one_fails(spark):
     again.run_available()
     assert again.result("orders_by_status_v2").count() == 3
     _same(_rows(again.result("total_sales_v2")), [(490.01, 3, 122.5025)])
+
+
+def test_app_console_mode_runs(spark, capsys):
+    landing = tempfile.mkdtemp(prefix="orderflow-landing-")
+    out = tempfile.mkdtemp(prefix="orderflow-app-")
+    _write(landing, "a.csv", A_CSV)
+    app = OrdersApp(spark, 2, landing, out, console=True)
+    app.run_available()
+    assert set(app.queries) == set(R.report_names(V2))
+    assert not any(q.isActive for q in app.queries.values())
