@@ -127,6 +127,10 @@ def dedup_sales_by_client_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sales_by_client(kept, V2)
 
 
+def client_first_orders_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.first_order_per_client(_v2_arrived(spark, tables_dir), V2)
+
+
 def late_rows_v2(spark: SparkSession, tables_dir: str, days: int = H.DEFAULT_LATE_DAYS) -> DataFrame:
     return H.late_rows(_v2_arrived(spark, tables_dir), days)
 
@@ -137,6 +141,10 @@ def daily_sales_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.daily_sales(orders(spark, tables_dir, V2), V2)
 
 
+def daily_status_sales_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.daily_status_sales(orders(spark, tables_dir, V2), V2)
+
+
 def top_k_products_v2(spark: SparkSession, tables_dir: str, k: int = K.DEFAULT_K) -> DataFrame:
     return K.top_k_products(orders(spark, tables_dir, V2), V2, k)
 

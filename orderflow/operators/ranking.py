@@ -70,6 +70,12 @@ def daily_sales(rows: DataFrame, layout: Layout) -> DataFrame:
                  unit_sum("quantity").alias("units")))
 
 
+def daily_status_sales(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Revenue and orders per ISO order day and status as written: the cancellation trend."""
+    return (rows.groupBy(iso_day("order_date").alias("order_day"), "status")
+            .agg(exact_sum(layout.amount).alias("revenue"), order_count().alias("order_count")))
+
+
 TOP_K_PRODUCTS_V2_SQL = (
     f"SELECT CAST(row_number() OVER (ORDER BY total_quantity_sold DESC, product_id ASC NULLS FIRST, "
     f"product_name ASC NULLS FIRST) AS INTEGER) AS rank, product_id, product_name, total_quantity_sold "
@@ -105,3 +111,7 @@ STATUS_PIVOT_BY_CLIENT_V2_SQL = (
 DAILY_SALES_V2_SQL = (
     f"SELECT ({SQL_ISO_DAY}) AS order_day, {sql_exact_sum('total_amount')} AS revenue, "
     f"COUNT(order_id) AS order_count, {sql_unit_sum('quantity')} AS units FROM orders_v2 GROUP BY 1")
+
+DAILY_STATUS_SALES_V2_SQL = (
+    f"SELECT ({SQL_ISO_DAY}) AS order_day, status, {sql_exact_sum('total_amount')} AS revenue, "
+    f"COUNT(order_id) AS order_count FROM orders_v2 GROUP BY 1, 2")

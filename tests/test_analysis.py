@@ -29,6 +29,8 @@ CASES = [
     ("amount_mismatch_v2", Q.AMOUNT_MISMATCH_V2_SQL, False),
     ("null_profile_v2", Q.NULL_PROFILE_V2_SQL, False),
     ("unparsable_dates_v2", Q.UNPARSABLE_DATES_V2_SQL, False),
+    ("daily_status_sales_v2", K.DAILY_STATUS_SALES_V2_SQL, False),
+    ("client_first_orders_v2", H.CLIENT_FIRST_ORDERS_V2_SQL, False),
 ]
 
 
