@@ -8,6 +8,7 @@ never on a machine-local path, so the work survives the loss of an executor.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,16 +41,19 @@ def build_session(master: str | None = None, app_name: str = "orderflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
-    Raises if the cluster names none: a job must not silently fall back to a
-    folder that only one machine can see.
+    On a cluster it must be set: a job must not fall back to a folder only one
+    machine can see.  In local mode there is only one machine, so a fresh
+    temporary folder is made and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -64,8 +68,8 @@ def join_path(base: str, *parts: str) -> str:
 
 def local_path(path: str) -> str | None:
     """The operating-system path for a ``file:`` or plain path, None for other schemes."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
         return None
     return os.path.abspath(path)
