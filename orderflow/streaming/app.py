@@ -14,7 +14,6 @@ When any query stops or fails, the app stops all the others and raises
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
