@@ -42,7 +42,7 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> str:
         spark = df.sparkSession
-        folder = join_path(self.path, "batches", f"batch={int(batch_id):012d}-{uuid.uuid4().hex[:12]}")
+        folder = join_path(self.path, "batches", f"batch-{int(batch_id):012d}-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(folder)
         entry = spark.createDataFrame([(int(batch_id), folder, _dt.datetime.now(_dt.timezone.utc))],
                                       MANIFEST_SCHEMA)
@@ -67,14 +67,21 @@ class BatchLog:
         return spark.read.schema(schema).parquet(done[-1][1])
 
     def all_batches(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Every finished batch's rows with a ``batch_id`` column."""
+        """Every finished batch's rows with a ``batch_id`` column.
+
+        All batch folders are read with one glob; a join with the manifest's
+        finished folders drops unfinished and superseded attempts.
+        """
         done = self.committed(spark)
         out_schema = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         if not done:
             return spark.createDataFrame([], out_schema)
-        rows = spark.read.schema(schema).parquet(*[f for _, f in done])
-        bid = F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)-", 1).cast(T.LongType())
-        return rows.select(*schema.fieldNames(), bid.alias("batch_id"))
+        finished = spark.createDataFrame([(b, f.rstrip("/").rsplit("/", 1)[-1]) for b, f in done],
+                                         "batch_id long, folder_name string")
+        rows = spark.read.schema(schema).parquet(join_path(self.path, "batches", "batch-*"))
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(batch-[^/]+)/[^/]*$", 1)
+        return (rows.select(*schema.fieldNames(), folder.alias("folder_name"))
+                .join(finished, "folder_name").select(*schema.fieldNames(), "batch_id"))
 
 
 class KeyedTable:

@@ -40,7 +40,7 @@ def test_unfinished_write_is_invisible(spark):
     log = BatchLog(base)
     log.write(_df(spark, [("a", 1)]), 0)
     # Data of a batch whose manifest entry never got written (the writer died).
-    _df(spark, [("x", 9)]).write.parquet(os.path.join(base, "batches", "batch=000000000001-dead"))
+    _df(spark, [("x", 9)]).write.parquet(os.path.join(base, "batches", "batch-000000000001-dead"))
     assert _sorted(log.latest_snapshot(spark, SCHEMA)) == [("a", 1)]
 
 
@@ -49,6 +49,8 @@ def test_keyed_table_takes_newest_change_per_key(spark):
     table.write_changes(_df(spark, [("a", 1), ("b", 1), (None, 5)]), 0)
     table.write_changes(_df(spark, [("a", 2)]), 1)
     table.write_changes(_df(spark, [(None, 6)]), 2)
+    # An attempt that never reached the manifest is ignored.
+    _df(spark, [("a", 99)]).write.parquet(os.path.join(table.log.path, "batches", "batch-000000000003-dead"))
     assert _sorted(table.current(spark, SCHEMA)) == [("a", 2), ("b", 1), (None, 6)]
 
 
