@@ -52,13 +52,19 @@ def start_changes(df: DataFrame, table: KeyedTable, checkpoint: str, name: str,
                   trigger: dict | None = None, before_write: BatchHook | None = None) -> StreamingQuery:
     """Update mode: after each batch write only the keys whose values changed.
 
-    A batch that changed nothing writes nothing.
+    A batch that changed nothing writes nothing.  The changed rows are kept
+    for the length of the batch, so the emptiness check and the write do not
+    run the stateful step twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if before_write:
             before_write(batch_id)
-        if not batch.isEmpty():
-            table.write_changes(batch, batch_id)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                table.write_changes(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return _writer(df, name, checkpoint, "update", trigger).foreachBatch(write).start()
 
