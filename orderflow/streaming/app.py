@@ -22,7 +22,7 @@ from orderflow.layouts import Layout, layout_for
 from orderflow.operators import reports as R
 from orderflow.session import join_path
 from orderflow.sources.csv_files import QUOTE_ESCAPE, stream_order_csv
-from orderflow.streaming.queries import BatchHook, start_feed, start_snapshots
+from orderflow.streaming.queries import BatchHook, start_feed, start_snapshots, state_partitions
 from orderflow.streaming.sinks import BatchLog
 
 POLL_SECONDS = 0.25
@@ -39,7 +39,8 @@ class OrdersApp:
     def __init__(self, spark: SparkSession, layout, landing_dir: str, output_dir: str, *,
                  threshold: float = R.DEFAULT_THRESHOLD, escape: str = QUOTE_ESCAPE,
                  max_files_per_trigger: int | None = None,
-                 before_write: dict[str, BatchHook] | None = None, console: bool = False):
+                 before_write: dict[str, BatchHook] | None = None, console: bool = False,
+                 state_partitions: int | None = None):
         self.spark = spark
         self.layout: Layout = layout if isinstance(layout, Layout) else layout_for(layout)
         self.landing_dir = landing_dir
@@ -49,6 +50,7 @@ class OrdersApp:
         self.max_files_per_trigger = max_files_per_trigger
         self.before_write = before_write or {}
         self.console = console
+        self.state_partitions = state_partitions
         self.queries: dict[str, StreamingQuery] = {}
 
     # -- layout of the output folder -----------------------------------------
@@ -72,6 +74,11 @@ class OrdersApp:
 
     # -- running ------------------------------------------------------------------
     def start(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
+        """Start the seven queries; ``state_partitions`` applies to a first start only."""
+        with state_partitions(self.spark, self.state_partitions):
+            return self._start_all(trigger)
+
+    def _start_all(self, trigger: dict | None) -> dict[str, StreamingQuery]:
         for name, (df, mode) in self._report_frames().items():
             if self.console:
                 self.queries[name] = self._start_console(name, df, mode, trigger)

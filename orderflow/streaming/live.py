@@ -34,7 +34,7 @@ from orderflow.operators import reports as R
 from orderflow.operators.history import ARRIVAL, with_arrival
 from orderflow.session import join_path
 from orderflow.streaming.queries import (start_changes, start_feed, start_increments,
-                                         start_snapshots)
+                                         start_snapshots, state_partitions)
 from orderflow.streaming.sinks import BatchLog, KeyedTable
 
 WATERMARK_DELAY = "3 days"
@@ -57,7 +57,13 @@ class LiveReport:
     def checkpoint_dir(self, out_dir: str) -> str:
         return join_path(out_dir, "checkpoint")
 
-    def start(self, stream: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, out_dir: str, trigger: dict | None = None,
+              partitions: int | None = None) -> StreamingQuery:
+        """Start the query; ``partitions`` sets its state partitions on first start."""
+        with state_partitions(stream.sparkSession, partitions):
+            return self._start(stream, out_dir, trigger)
+
+    def _start(self, stream: DataFrame, out_dir: str, trigger: dict | None) -> StreamingQuery:
         df = self.build(stream)
         data, cp = self.data_dir(out_dir), self.checkpoint_dir(out_dir)
         if self.sink == "feed":
@@ -70,9 +76,10 @@ class LiveReport:
             return start_increments(df, BatchLog(data), self.per_batch, cp, self.name, trigger)
         raise ValueError(f"unknown sink {self.sink!r}")
 
-    def run(self, stream: DataFrame, out_dir: str, trigger: dict | None = None) -> None:
+    def run(self, stream: DataFrame, out_dir: str, trigger: dict | None = None,
+            partitions: int | None = None) -> None:
         """Start, wait until the query stops, and re-raise its failure if it failed."""
-        q = self.start(stream, out_dir, trigger)
+        q = self.start(stream, out_dir, trigger, partitions)
         q.awaitTermination()
 
     def _schema(self, spark: SparkSession, input_schema: T.StructType) -> T.StructType:

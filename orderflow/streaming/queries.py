@@ -9,9 +9,10 @@ waiting and stops; ``{"processingTime": "30 seconds"}`` keeps running).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.streaming.sinks import BatchLog, KeyedTable
@@ -20,6 +21,26 @@ BatchHook = Callable[[int], None]
 AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start queries inside this block to give their state ``n`` partitions.
+
+    A streaming query copies the session's settings when it starts, and a
+    stateful query keeps its shuffle partition count in its checkpoint for
+    good, so the count is set only around ``start()`` and restored after.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def _writer(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict | None):
     w = (df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode))
     return w.trigger(**(trigger or AVAILABLE_NOW))
