@@ -46,3 +46,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(_data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """Each table folder the SQL comparisons run over: a scale factor and the odd-rows copy."""
+    return os.path.join(_data_root(), request.param)

@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_sql(spark, sf001, name, sql, ordered):
-    got = getattr(jobs, name)(spark, sf001).collect()
-    want = duck(sf001).execute(sql).fetchall()
+def test_query_matches_sql(spark, tables, name, sql, ordered):
+    got = getattr(jobs, name)(spark, tables).collect()
+    want = duck(tables).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=ordered)

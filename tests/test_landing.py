@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from orderflow import jobs
@@ -32,14 +30,6 @@ def _data(rows):
     return [(fid, no, text) for fid, no, text in rows if no > 1 and ref.strip_cr(text) != ""]
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.01"])
-def tables(request):
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, request.param)
-
-
 @pytest.mark.parametrize("layout", [V1, V2], ids=["v1", "v2"])
 def test_read_landing_matches_reference(spark, tables, layout):
     job = jobs.read_orders_csv_v1 if layout is V1 else jobs.read_orders_csv_v2

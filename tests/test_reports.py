@@ -24,7 +24,7 @@ ORDERED = {"sales_by_product_v1", "sales_by_product_v2", "sales_by_client_v1", "
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, sf001, name, sql):
-    got = getattr(jobs, name)(spark, sf001).collect()
-    want = duck(sf001).execute(sql).fetchall()
+def test_report_matches_sql(spark, tables, name, sql):
+    got = getattr(jobs, name)(spark, tables).collect()
+    want = duck(tables).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=name in ORDERED)
