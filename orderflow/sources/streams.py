@@ -28,6 +28,15 @@ def stream_archive(spark: SparkSession, folder: str, layout: Layout,
     return r.parquet(folder)
 
 
+def stream_typed(spark: SparkSession, folder: str, layout: Layout,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow a Parquet table of typed rows in the layout (for example a file sink's output)."""
+    r = spark.readStream.schema(layout.schema).option("maxFileAge", SEEN_PATHS_MAX_AGE)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return r.parquet(folder)
+
+
 def lines_of_files(files_text: DataFrame) -> DataFrame:
     """(file_name, line_no, text) from a DataFrame of whole files (``value``, ``file_path``)."""
     return (files_text

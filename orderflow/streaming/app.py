@@ -10,6 +10,13 @@ same ``output_dir`` resumes every query where it stopped.
 When any query stops or fails, the app stops all the others and raises
 ``ReportFailed`` naming the query -- the job ends with its first failure, as
 ``awaitAnyTermination`` would, but without leaving the other queries running.
+
+With ``shared_parse=True`` the CSV is listed and parsed once: an eighth query
+(``parse_<layout>``) appends the typed rows to a Parquet table through Spark's
+file sink, and the seven reports follow that table (a file stream over a file
+sink's output reads its commit log, so only committed files are seen).  Each
+report then reads only its own columns from Parquet instead of parsing every
+CSV file again.
 """
 
 from __future__ import annotations
@@ -22,6 +29,7 @@ from orderflow.layouts import Layout, layout_for
 from orderflow.operators import reports as R
 from orderflow.session import join_path
 from orderflow.sources.csv_files import QUOTE_ESCAPE, stream_order_csv
+from orderflow.sources.streams import stream_typed as stream_archive_rows
 from orderflow.streaming.queries import BatchHook, start_feed, start_snapshots, state_partitions
 from orderflow.streaming.sinks import BatchLog
 
@@ -40,7 +48,7 @@ class OrdersApp:
                  threshold: float = R.DEFAULT_THRESHOLD, escape: str = QUOTE_ESCAPE,
                  max_files_per_trigger: int | None = None,
                  before_write: dict[str, BatchHook] | None = None, console: bool = False,
-                 state_partitions: int | None = None):
+                 state_partitions: int | None = None, shared_parse: bool = False):
         self.spark = spark
         self.layout: Layout = layout if isinstance(layout, Layout) else layout_for(layout)
         self.landing_dir = landing_dir
@@ -51,6 +59,7 @@ class OrdersApp:
         self.before_write = before_write or {}
         self.console = console
         self.state_partitions = state_partitions
+        self.shared_parse = shared_parse
         self.queries: dict[str, StreamingQuery] = {}
 
     # -- layout of the output folder -----------------------------------------
@@ -63,9 +72,26 @@ class OrdersApp:
     def names(self) -> list[str]:
         return R.report_names(self.layout)
 
+    @property
+    def parse_name(self) -> str:
+        return f"parse_{self.layout.name}"
+
+    def typed_dir(self) -> str:
+        return join_path(self.output_dir, "typed")
+
+    def _start_parse(self, trigger: dict | None) -> StreamingQuery:
+        rows = stream_order_csv(self.spark, self.landing_dir, self.layout, escape=self.escape,
+                                max_files_per_trigger=self.max_files_per_trigger)
+        return start_feed(rows, self.typed_dir(), self.checkpoint_dir(self.parse_name), self.parse_name, trigger)
+
+    def _orders_stream(self) -> DataFrame:
+        if self.shared_parse:
+            return stream_archive_rows(self.spark, self.typed_dir(), self.layout, self.max_files_per_trigger)
+        return stream_order_csv(self.spark, self.landing_dir, self.layout, escape=self.escape,
+                                max_files_per_trigger=self.max_files_per_trigger)
+
     def _report_frames(self) -> dict[str, tuple[DataFrame, str]]:
-        orders = stream_order_csv(self.spark, self.landing_dir, self.layout, escape=self.escape,
-                                  max_files_per_trigger=self.max_files_per_trigger)
+        orders = self._orders_stream()
         out = {}
         for base, (_, mode) in R.REPORTS.items():
             df = R.build_report(base, orders, self.layout, self.threshold, sort=False)
@@ -76,6 +102,9 @@ class OrdersApp:
     def start(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
         """Start the seven queries; ``state_partitions`` applies to a first start only."""
         with state_partitions(self.spark, self.state_partitions):
+            if self.shared_parse:
+                # Started first: its sink creates the typed table the reports follow.
+                self.queries[self.parse_name] = self._start_parse(trigger)
             return self._start_all(trigger)
 
     def _start_all(self, trigger: dict | None) -> dict[str, StreamingQuery]:
@@ -127,8 +156,19 @@ class OrdersApp:
             active[0].awaitTermination(POLL_SECONDS)
 
     def run_available(self) -> None:
-        """Process every file waiting in the folder with all seven queries, then stop."""
-        self.start({"availableNow": True})
+        """Process every file waiting in the folder with all seven queries, then stop.
+
+        With ``shared_parse`` the parse runs to the end first, so the reports
+        see every file it committed.
+        """
+        once = {"availableNow": True}
+        if self.shared_parse:
+            self.queries = {self.parse_name: self._start_parse(once)}
+            self.await_any(finish_all=True)
+            with state_partitions(self.spark, self.state_partitions):
+                self._start_all(once)
+        else:
+            self.start(once)
         self.await_any(finish_all=True)
 
     # -- results ------------------------------------------------------------------

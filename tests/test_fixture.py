@@ -174,3 +174,18 @@ def test_app_console_mode_runs(spark, capsys):
     app.run_available()
     assert set(app.queries) == set(R.report_names(V2))
     assert not any(q.isActive for q in app.queries.values())
+
+
+def test_app_shared_parse_matches(spark):
+    landing = tempfile.mkdtemp(prefix="orderflow-landing-")
+    out = tempfile.mkdtemp(prefix="orderflow-app-")
+    _write(landing, "a.csv", A_CSV)
+    OrdersApp(spark, 2, landing, out, shared_parse=True).run_available()
+    _write(landing, "b.csv", B_CSV)
+    app = OrdersApp(spark, 2, landing, out, shared_parse=True)
+    app.run_available()
+    assert app.parse_name in app.queries
+    _same(_rows(app.result("total_sales_v2")), [(570.02, 7, 570.02 / 6)])
+    assert app.result("raw_orders_v2").count() == 8
+    _same(_rows(app.result("top_products_v2")),
+          [("X1", "Kettle", 3), ("X2", 'Pipe 3"', 2), ("X3", "Anvil", 2), ("X4", "Rope", 1)])
