@@ -29,7 +29,7 @@ from orderflow.layouts import Layout, layout_for
 from orderflow.operators import reports as R
 from orderflow.session import join_path
 from orderflow.sources.csv_files import QUOTE_ESCAPE, stream_order_csv
-from orderflow.sources.streams import stream_typed as stream_archive_rows
+from orderflow.sources.streams import stream_typed
 from orderflow.streaming.queries import BatchHook, start_feed, start_snapshots, state_partitions
 from orderflow.streaming.sinks import BatchLog
 
@@ -86,7 +86,7 @@ class OrdersApp:
 
     def _orders_stream(self) -> DataFrame:
         if self.shared_parse:
-            return stream_archive_rows(self.spark, self.typed_dir(), self.layout, self.max_files_per_trigger)
+            return stream_typed(self.spark, self.typed_dir(), self.layout, self.max_files_per_trigger)
         return stream_order_csv(self.spark, self.landing_dir, self.layout, escape=self.escape,
                                 max_files_per_trigger=self.max_files_per_trigger)
 
