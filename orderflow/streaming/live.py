@@ -178,6 +178,22 @@ def first_arrivals(layout: Layout, files: DataFrame) -> LiveReport:
     return LiveReport(f"stream_dedup_orders_{layout.name}", build, "changes", keys=["order_id"])
 
 
+def current_orders(layout: Layout, files: DataFrame) -> LiveReport:
+    """The table of current orders, kept live: each arriving version of an order id replaces the last.
+
+    State per order id holds its latest row by arrival (``max_by``), so a
+    file applied again, or split over batches, leaves the table unchanged;
+    rows without an order id are not merged.
+    """
+    def build(s: DataFrame) -> DataFrame:
+        arrived = with_arrival(s, files).filter(F.col("order_id").isNotNull())
+        key = F.struct(*[F.col(c) for c in ARRIVAL])
+        return (arrived.groupBy("order_id").agg(F.max_by(F.struct(*layout.columns), key).alias("row"))
+                .select("row.*"))
+
+    return LiveReport(f"stream_upsert_orders_{layout.name}", build, "changes", keys=["order_id"])
+
+
 def daily_sales_watermarked(layout: Layout, delay: str = WATERMARK_DELAY) -> LiveReport:
     """Revenue per order day in one-day event-time windows behind a watermark.
 
