@@ -189,3 +189,23 @@ def test_app_shared_parse_matches(spark):
     assert app.result("raw_orders_v2").count() == 8
     _same(_rows(app.result("top_products_v2")),
           [("X1", "Kettle", 3), ("X2", 'Pipe 3"', 2), ("X3", "Anvil", 2), ("X4", "Rope", 1)])
+
+
+def test_missing_folder_fails_at_once(spark):
+    from orderflow.sources.csv_files import stream_order_csv
+
+    missing = os.path.join(tempfile.mkdtemp(prefix="orderflow-none-"), "not-there")
+    with pytest.raises(Exception):
+        stream_order_csv(spark, missing, V2)
+
+
+def test_rewritten_path_is_not_read_again(spark):
+    landing = tempfile.mkdtemp(prefix="orderflow-landing-")
+    out = tempfile.mkdtemp(prefix="orderflow-app-")
+    _write(landing, "a.csv", A_CSV)
+    OrdersApp(spark, 2, landing, out).run_available()
+    _write(landing, "a.csv", B_CSV)
+    app = OrdersApp(spark, 2, landing, out)
+    app.run_available()
+    _same(_rows(app.result("total_sales_v2")), [(490.01, 3, 122.5025)])
+    assert app.result("raw_orders_v2").count() == 4
