@@ -209,3 +209,14 @@ def test_rewritten_path_is_not_read_again(spark):
     app.run_available()
     _same(_rows(app.result("total_sales_v2")), [(490.01, 3, 122.5025)])
     assert app.result("raw_orders_v2").count() == 4
+
+
+def test_csv_reader_types_cells_like_the_line_parser(spark):
+    # Made-up cells that Spark's own number parsing would accept.
+    d = tempfile.mkdtemp(prefix="orderflow-cells-")
+    _write(d, "c.csv", A_CSV.split("\n")[0] + "\n" + '9,K9,X9,"",1, 5.0,1d,2026-03-01,Infinity\n'
+           + "10,K9,X9,Mug,2,Infinity,4.0,,Pending\n")
+    rows = {r["order_id"]: r for r in read_order_csv(spark, d, V2).collect()}
+    assert rows[9]["product_name"] == "" and rows[9]["unit_price"] is None and rows[9]["total_amount"] is None
+    assert rows[9]["status"] == "Infinity"
+    assert rows[10]["unit_price"] is None and rows[10]["total_amount"] == 4.0 and rows[10]["order_date"] is None
