@@ -33,11 +33,14 @@ from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
 from orderflow.operators.history import ARRIVAL, with_arrival
 from orderflow.session import join_path
-from orderflow.streaming.queries import (start_changes, start_feed, start_increments,
+from orderflow.streaming.queries import (query_conf, start_changes, start_feed, start_increments,
                                          start_snapshots, state_partitions)
 from orderflow.streaming.sinks import BatchLog, KeyedTable
 
 WATERMARK_DELAY = "3 days"
+# With a single stateful operator, judge late rows against the watermark of
+# the current batch (every earlier batch's events) rather than the previous one.
+CURRENT_WATERMARK_FOR_LATE_ROWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 @dataclass
@@ -50,6 +53,7 @@ class LiveReport:
     per_batch: Callable[[DataFrame], DataFrame] | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
     order: list | None = None
+    conf: dict[str, str] = field(default_factory=dict)
 
     def data_dir(self, out_dir: str) -> str:
         return join_path(out_dir, "data")
@@ -60,7 +64,8 @@ class LiveReport:
     def start(self, stream: DataFrame, out_dir: str, trigger: dict | None = None,
               partitions: int | None = None) -> StreamingQuery:
         """Start the query; ``partitions`` sets its state partitions on first start."""
-        with state_partitions(stream.sparkSession, partitions):
+        spark = stream.sparkSession
+        with state_partitions(spark, partitions), query_conf(spark, self.conf):
             return self._start(stream, out_dir, trigger)
 
     def _start(self, stream: DataFrame, out_dir: str, trigger: dict | None) -> StreamingQuery:
@@ -199,7 +204,9 @@ def daily_sales_watermarked(layout: Layout, delay: str = WATERMARK_DELAY) -> Liv
 
     A row is late, and dropped, when its day is before the watermark (the
     latest day seen in earlier batches less ``delay``); windows behind the
-    watermark are closed and their state is dropped.
+    watermark are closed and their state is dropped.  Spark's default judges
+    late rows against the previous batch's watermark, one batch behind; the
+    query runs with the current batch's watermark instead.
     """
     def build(s: DataFrame) -> DataFrame:
         day = iso_day("order_date")
@@ -213,7 +220,8 @@ def daily_sales_watermarked(layout: Layout, delay: str = WATERMARK_DELAY) -> Liv
         return windows.select(F.date_from_unix_date((start / 86400).cast(T.IntegerType())).alias("order_day"),
                               parts_to_double("_dec", "_dbl").alias("revenue"), "order_count")
 
-    return LiveReport(f"stream_daily_sales_{layout.name}", build, "changes", keys=["order_day"])
+    return LiveReport(f"stream_daily_sales_{layout.name}", build, "changes", keys=["order_day"],
+                      conf=dict(CURRENT_WATERMARK_FOR_LATE_ROWS))
 
 
 def per_file_increments(layout: Layout, files: DataFrame) -> LiveReport:

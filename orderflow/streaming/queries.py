@@ -22,23 +22,35 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Start queries inside this block to give their state ``n`` partitions.
+def query_conf(spark: SparkSession, settings: dict[str, str] | None) -> Iterator[None]:
+    """Start queries inside this block to give them these session settings.
 
-    A streaming query copies the session's settings when it starts, and a
-    stateful query keeps its shuffle partition count in its checkpoint for
-    good, so the count is set only around ``start()`` and restored after.
+    A streaming query copies the session's settings when it starts, so they
+    are set only around ``start()`` and restored after.
     """
-    if not n:
+    if not settings:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, str(v))
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def state_partitions(spark: SparkSession, n: int | None):
+    """Give the state of queries started in this block ``n`` partitions.
+
+    A stateful query keeps its shuffle partition count in its checkpoint for
+    good, so this matters on a query's first start only.
+    """
+    return query_conf(spark, {"spark.sql.shuffle.partitions": str(int(n))} if n else None)
 
 
 def _writer(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict | None):
