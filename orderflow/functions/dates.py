@@ -14,9 +14,5 @@ def iso_day(c="order_date") -> Column:
     return F.when(x.rlike(ISO_DATE_PATTERN), F.try_to_date(x, "yyyy-MM-dd"))
 
 
-def is_iso_day(c="order_date") -> Column:
-    return iso_day(c).isNotNull()
-
-
 SQL_ISO_DAY = ("CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
                "THEN TRY_CAST(order_date AS DATE) END")

@@ -34,11 +34,6 @@ class Layout:
         """The header line a file in this layout starts with."""
         return ",".join(self.columns)
 
-    @property
-    def integer_columns(self) -> tuple[str, ...]:
-        return tuple(f.name for f in self.schema.fields
-                     if isinstance(f.dataType, (T.IntegerType, T.LongType)))
-
     @property
     def numeric_columns(self) -> tuple[str, ...]:
         return tuple(f.name for f in self.schema.fields
