@@ -6,7 +6,7 @@ import pytest
 
 from orderflow.layouts import V2
 from orderflow.sources.landing import judge_lines, parse_lines
-from tests import csv_reference as ref
+from tests import csv_rules as rules
 
 # Made-up order lines, each one odd in its own way.
 LINES = [
@@ -40,17 +40,17 @@ def _kinds():
     return [f.dataType.simpleString() for f in V2.schema.fields]
 
 
-def test_cells_match_reference(lines_df):
+def test_cells_match_rules(lines_df):
     got = {r["line_no"]: tuple(r[c] for c in V2.columns) for r in parse_lines(lines_df, V2).collect()}
     for i, text in enumerate(LINES):
-        want = ref.parse(text, _kinds())
-        assert all(ref.same(a, b) for a, b in zip(got[i + 2], want)), (text, got[i + 2], want)
+        want = rules.parse(text, _kinds())
+        assert all(rules.same(a, b) for a, b in zip(got[i + 2], want)), (text, got[i + 2], want)
 
 
-def test_reasons_match_reference(lines_df):
+def test_reasons_match_rules(lines_df):
     got = {r["line_no"]: r["reason"] for r in judge_lines(lines_df, V2).collect()}
     for i, text in enumerate(LINES):
-        assert got[i + 2] == ref.judge(text, _kinds()), text
+        assert got[i + 2] == rules.judge(text, _kinds()), text
 
 
 def test_specific_cells(lines_df):

@@ -8,7 +8,7 @@ from orderflow import jobs
 from orderflow.layouts import V1, V2
 from orderflow.sources import landing as L
 from orderflow.sources.tables import file_lines, order_files
-from tests import csv_reference as ref
+from tests import csv_rules as rules
 from tests.helpers import duck
 
 
@@ -27,22 +27,22 @@ def _folder_lines(tables_dir, folder):
 
 
 def _data(rows):
-    return [(fid, no, text) for fid, no, text in rows if no > 1 and ref.strip_cr(text) != ""]
+    return [(fid, no, text) for fid, no, text in rows if no > 1 and rules.strip_cr(text) != ""]
 
 
 @pytest.mark.parametrize("layout", [V1, V2], ids=["v1", "v2"])
-def test_read_landing_matches_reference(spark, tables, layout):
+def test_read_landing_matches_rules(spark, tables, layout):
     job = jobs.read_orders_csv_v1 if layout is V1 else jobs.read_orders_csv_v2
     got = {(r["file_id"], r["line_no"]): tuple(r[c] for c in layout.columns) for r in job(spark, tables).collect()}
-    want = {(fid, no): ref.parse(text, _kinds(layout))
+    want = {(fid, no): rules.parse(text, _kinds(layout))
             for fid, no, text in _data(_folder_lines(tables, L.landing_folder(layout)))}
     assert got.keys() == want.keys()
     for k, w in want.items():
-        assert all(ref.same(a, b) for a, b in zip(got[k], w)), (k, got[k], w)
+        assert all(rules.same(a, b) for a, b in zip(got[k], w)), (k, got[k], w)
 
 
 @pytest.mark.parametrize("layout", [V1, V2], ids=["v1", "v2"])
-def test_quarantine_matches_reference(spark, tables, layout, tmp_path):
+def test_quarantine_matches_rules(spark, tables, layout, tmp_path):
     out = str(tmp_path / "judged")
     L.write_quarantine(file_lines(spark, tables), order_files(spark, tables), layout, out)
     bad, good = L.quarantined(spark, out), L.typed_rows(spark, out, layout)
@@ -50,7 +50,7 @@ def test_quarantine_matches_reference(spark, tables, layout, tmp_path):
     lines = _data(_folder_lines(tables, L.landing_folder(layout)))
     want = {}
     for fid, no, text in lines:
-        reason = ref.judge(text, _kinds(layout))
+        reason = rules.judge(text, _kinds(layout))
         if reason:
             want[(fid, no)] = (text, reason)
     assert got == want
@@ -80,10 +80,10 @@ def test_file_audit_counts(spark, tables):
         ls = by_file.get(fid, [])
         header = [t for no, t in ls if no == 1]
         expected = V1.header if folder == "landing1" else V2.header
-        h = ref.strip_cr(header[0]) if header else None
+        h = rules.strip_cr(header[0]) if header else None
         if h is not None and h.startswith("﻿"):
             h = h[1:]
         assert r["verdict"] == verdict, (fid, r["verdict"], verdict)
         assert r["lines"] == len(ls)
-        assert r["data_lines"] == sum(1 for no, t in ls if no > 1 and ref.strip_cr(t) != "")
+        assert r["data_lines"] == sum(1 for no, t in ls if no > 1 and rules.strip_cr(t) != "")
         assert r["header_ok"] == (h == expected)
