@@ -141,6 +141,10 @@ def daily_sales_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.daily_sales(orders(spark, tables_dir, V2), V2)
 
 
+def refunds_by_client_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.refunds_by_client(orders(spark, tables_dir, V2), V2)
+
+
 def daily_status_sales_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.daily_status_sales(orders(spark, tables_dir, V2), V2)
 

@@ -70,6 +70,18 @@ def daily_sales(rows: DataFrame, layout: Layout) -> DataFrame:
                  unit_sum("quantity").alias("units")))
 
 
+def refunds_by_client(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Per client, how many rows carry a negative amount (refunds) and their total.
+
+    Clients without refunds are absent; keys are compared exactly as written.
+    """
+    a = F.col(layout.amount)
+    return (rows.filter(a < F.lit(0.0))
+            .groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("refund_rows"), order_count().alias("refund_orders"),
+                 exact_sum(a).alias("refund_total"), F.min(a).alias("largest_refund")))
+
+
 def daily_status_sales(rows: DataFrame, layout: Layout) -> DataFrame:
     """Revenue and orders per ISO order day and status as written: the cancellation trend."""
     return (rows.groupBy(iso_day("order_date").alias("order_day"), "status")
@@ -115,3 +127,8 @@ DAILY_SALES_V2_SQL = (
 DAILY_STATUS_SALES_V2_SQL = (
     f"SELECT ({SQL_ISO_DAY}) AS order_day, status, {sql_exact_sum('total_amount')} AS revenue, "
     f"COUNT(order_id) AS order_count FROM orders_v2 GROUP BY 1, 2")
+
+REFUNDS_BY_CLIENT_V2_SQL = (
+    f"SELECT client_id, COUNT(*) AS refund_rows, COUNT(order_id) AS refund_orders, "
+    f"{sql_exact_sum('total_amount')} AS refund_total, MIN(total_amount) AS largest_refund "
+    f"FROM orders_v2 WHERE total_amount < 0 GROUP BY client_id")

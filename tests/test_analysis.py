@@ -31,6 +31,7 @@ CASES = [
     ("unparsable_dates_v2", Q.UNPARSABLE_DATES_V2_SQL, False),
     ("daily_status_sales_v2", K.DAILY_STATUS_SALES_V2_SQL, False),
     ("client_first_orders_v2", H.CLIENT_FIRST_ORDERS_V2_SQL, False),
+    ("refunds_by_client_v2", K.REFUNDS_BY_CLIENT_V2_SQL, False),
 ]
 
 
