@@ -145,6 +145,10 @@ def refunds_by_client_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.refunds_by_client(orders(spark, tables_dir, V2), V2)
 
 
+def refund_rate_by_product_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.refund_rate_by_product(orders(spark, tables_dir, V2), V2)
+
+
 def daily_status_sales_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.daily_status_sales(orders(spark, tables_dir, V2), V2)
 

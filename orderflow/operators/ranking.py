@@ -82,6 +82,34 @@ def refunds_by_client(rows: DataFrame, layout: Layout) -> DataFrame:
                  exact_sum(a).alias("refund_total"), F.min(a).alias("largest_refund")))
 
 
+def refund_rate_by_product(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Per product key, the share of its value and units that came back as refunds.
+
+    A row with a negative amount is a refund, any other row with a usable
+    amount a sale; rows whose amount is null or NaN take no side and are left
+    out.  Refunded value and units are counted positive (units as the
+    absolute quantity), zero when the product has no refunds.  A rate is null
+    when the product sold nothing to compare with.  One grouping pass,
+    combined map-side, so a product holding most rows still costs one partial
+    row per task.
+    """
+    a, q = F.col(layout.amount), F.col("quantity")
+    sale, refund = a >= F.lit(0.0), a < F.lit(0.0)
+    groups = (rows.filter(a.isNotNull() & ~F.isnan(a))
+              .groupBy(*layout.product_keys)
+              .agg(exact_sum(F.when(sale, a)).alias("sales_value"),
+                   F.coalesce(exact_sum(F.when(refund, -a)), F.lit(0.0)).alias("refund_value"),
+                   unit_sum(F.when(sale, q)).alias("units_sold"),
+                   F.coalesce(unit_sum(F.when(refund, F.abs(q.cast(T.LongType())))),
+                              F.lit(0).cast(T.LongType())).alias("units_refunded"),
+                   F.count(F.when(refund, F.lit(1))).alias("refund_rows")))
+    return groups.select(
+        "*",
+        F.try_divide(F.col("refund_value"), F.col("sales_value")).alias("value_refund_rate"),
+        F.try_divide(F.col("units_refunded").cast(T.DoubleType()),
+                     F.col("units_sold").cast(T.DoubleType())).alias("unit_refund_rate"))
+
+
 def daily_status_sales(rows: DataFrame, layout: Layout) -> DataFrame:
     """Revenue and orders per ISO order day and status as written: the cancellation trend."""
     return (rows.groupBy(iso_day("order_date").alias("order_day"), "status")
@@ -132,3 +160,14 @@ REFUNDS_BY_CLIENT_V2_SQL = (
     f"SELECT client_id, COUNT(*) AS refund_rows, COUNT(order_id) AS refund_orders, "
     f"{sql_exact_sum('total_amount')} AS refund_total, MIN(total_amount) AS largest_refund "
     f"FROM orders_v2 WHERE total_amount < 0 GROUP BY client_id")
+
+REFUND_RATE_BY_PRODUCT_V2_SQL = (
+    f"SELECT *, refund_value / NULLIF(sales_value, 0) AS value_refund_rate, "
+    f"CAST(units_refunded AS DOUBLE) / NULLIF(units_sold, 0) AS unit_refund_rate FROM ("
+    f"SELECT product_id, product_name, "
+    f"{sql_exact_sum('(CASE WHEN total_amount >= 0 THEN total_amount END)')} AS sales_value, "
+    f"COALESCE({sql_exact_sum('(CASE WHEN total_amount < 0 THEN -total_amount END)')}, 0) AS refund_value, "
+    f"{sql_unit_sum('CASE WHEN total_amount >= 0 THEN quantity END')} AS units_sold, "
+    f"COALESCE({sql_unit_sum('CASE WHEN total_amount < 0 THEN abs(CAST(quantity AS BIGINT)) END')}, 0) "
+    f"AS units_refunded, COUNT(CASE WHEN total_amount < 0 THEN 1 END) AS refund_rows "
+    f"FROM orders_v2 WHERE total_amount IS NOT NULL AND NOT isnan(total_amount) GROUP BY ALL)")

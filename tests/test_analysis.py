@@ -32,6 +32,7 @@ CASES = [
     ("daily_status_sales_v2", K.DAILY_STATUS_SALES_V2_SQL, False),
     ("client_first_orders_v2", H.CLIENT_FIRST_ORDERS_V2_SQL, False),
     ("refunds_by_client_v2", K.REFUNDS_BY_CLIENT_V2_SQL, False),
+    ("refund_rate_by_product_v2", K.REFUND_RATE_BY_PRODUCT_V2_SQL, False),
 ]
 
 
