@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderflow import jobs
+from orderflow.layouts import V2
 from orderflow.operators import combined as C
 from orderflow.operators import history as H
 from orderflow.operators import quality as Q
@@ -41,3 +42,26 @@ def test_query_matches_sql(spark, tables, name, sql, ordered):
     got = getattr(jobs, name)(spark, tables).collect()
     want = duck(tables).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=ordered)
+
+
+def test_refund_rate_by_product_by_hand(spark):
+    nan = float("nan")
+    # Made up for the test: a product with sales and refunds, one with only
+    # refunds, one with only a NaN amount, and a null product key.
+    rows = [
+        (1, "C1", "P1", "Lamp", 2, 10.0, 20.0, "2024-01-01", "Completed"),
+        (2, "C1", "P1", "Lamp", 3, 10.0, 30.0, "2024-01-02", "Completed"),
+        (3, "C2", "P1", "Lamp", -1, 10.0, -10.0, "2024-01-03", "Refunded"),
+        (3, "C2", "P1", "Lamp", -1, 10.0, -10.0, "2024-01-03", "Refunded"),
+        (4, "C3", "P2", "Desk", 1, 5.0, -5.0, "2024-01-04", "Refunded"),
+        (5, "C3", "P3", "Rug", 1, 5.0, nan, "2024-01-04", "Completed"),
+        (6, "C4", None, None, None, 5.0, 0.0, "2024-01-05", "Pending"),
+        (7, "C4", "P1", "Lamp", 1, 5.0, None, "2024-01-05", "Pending"),
+    ]
+    df = spark.createDataFrame(rows, V2.schema)
+    got = {(r["product_id"], r["product_name"]): tuple(r)[2:] for r in K.refund_rate_by_product(df, V2).collect()}
+    assert got == {
+        ("P1", "Lamp"): (50.0, 20.0, 5, 2, 2, 0.4, 0.4),
+        ("P2", "Desk"): (None, 5.0, None, 1, 1, None, None),
+        (None, None): (0.0, 0.0, None, 0, 0, None, None),
+    }
