@@ -27,11 +27,41 @@ KEYS = "block long, bucket long, keys binary, ids binary"
 NO_ID = np.iinfo(np.int64).max
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The DataFrame written to the shared work folder and read back, which cuts its lineage."""
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stored(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
+    """The DataFrame written to the shared work folder and read back, which cuts its lineage.
+
+    With ``by`` the files are bucketed on that column, so a later join on it
+    reads this side in place and shuffles only the other.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, purpose)
+    if by is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    name = path.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, by).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """The numbers compressed with like bytes side by side."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    count, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], count * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).reshape(count)
+
+
+def squeeze_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as the steps between them."""
+    return squeeze(np.diff(keys, prepend=np.uint64(0)))
+
+
+def expand_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(expand(data, np.uint64), dtype=np.uint64)
 
 
 def pack(table: pa.Table) -> bytes:
@@ -78,7 +108,7 @@ def in_blocks(docs: DataFrame, text: str, limit: int = BLOCK_BYTES) -> DataFrame
         for number, table in each_block(batches, column, limit):
             yield pa.RecordBatch.from_pydict({"block": [number], "payload": [pack(table)]})
 
-    return stored(docs.mapInArrow(apply, "block long, payload binary"), "blocks")
+    return stored(docs.mapInArrow(apply, "block long, payload binary"), "blocks", by="block")
 
 
 def key_rows(block: int, keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -95,15 +125,15 @@ def key_rows(block: int, keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.
     spans = list(zip(cuts[:-1], cuts[1:]))
     return pa.RecordBatch.from_arrays(
         [pa.array([block] * len(spans), pa.int64()), pa.array([int(bucket[a]) for a, _ in spans], pa.int64()),
-         pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-         pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary())], names=["block", "bucket", "keys", "ids"])
+         pa.array([squeeze_keys(keys[a:b]) for a, b in spans], pa.binary()),
+         pa.array([squeeze(ids[a:b]) for a, b in spans], pa.binary())], names=["block", "bucket", "keys", "ids"])
 
 
 def _shared(table: pa.Table) -> pa.Table:
     """For one bucket: the keys that two or more documents hold, with the smallest id, by block."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    ids = np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64)
-    row = np.repeat(np.arange(table.num_rows), pc.binary_length(table["keys"]).to_numpy() // 8)
+    lists = [expand_keys(data) for data in table["keys"].to_pylist()]
+    keys, ids = np.concatenate(lists), np.concatenate([expand(data, np.int64) for data in table["ids"].to_pylist()])
+    row = np.repeat(np.arange(table.num_rows), [len(x) for x in lists])
     order = np.lexsort((ids, keys))
     keys, ids, row = keys[order], ids[order], row[order]
     new = np.concatenate(([True], keys[1:] != keys[:-1]))
@@ -118,32 +148,33 @@ def _shared(table: pa.Table) -> pa.Table:
     cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
     full = np.flatnonzero(np.diff(cuts))
     return pa.table([table["block"].take(pa.array(full)), table["bucket"].take(pa.array(full)),
-                     pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-                     pa.array([least[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())],
+                     pa.array([squeeze_keys(keys[cuts[i]:cuts[i + 1]]) for i in full], pa.binary()),
+                     pa.array([squeeze(least[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())],
                     names=["block", "bucket", "keys", "ids"])
 
 
-def shared_keys(blocks: DataFrame, keys_of: Callable[[int, pa.Table, dict], pa.RecordBatch]) -> DataFrame:
+def shared_keys(blocks: DataFrame, keys_of: Callable[[int, pa.Table, dict], pa.RecordBatch],
+                seeded: DataFrame | None = None) -> DataFrame:
     """``blocks`` with ``found``: for each block, which of its keys several documents hold.
 
-    ``keys_of(block, table, row)`` gives a block's lookup rows (``key_rows``);
-    ``answers`` reads ``found``.
+    ``keys_of(block, table, row)`` gives a block's lookup rows (``key_rows``)
+    from its row in ``seeded`` (default: ``blocks``); ``answers`` reads ``found``.
     """
     def ask(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 yield keys_of(row["block"], unpack(row["payload"]), row)
 
-    replies = (blocks.mapInArrow(ask, KEYS).groupBy("bucket").applyInArrow(_shared, KEYS)
+    replies = ((blocks if seeded is None else seeded).mapInArrow(ask, KEYS).groupBy("bucket").applyInArrow(_shared, KEYS)
                .groupBy("block").agg(F.collect_list(F.struct("keys", "ids")).alias("found")))
-    return blocks.drop("found").join(replies, "block", "left")
+    return blocks.join(replies, "block", "left")
 
 
 def answers(found: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
     """A block's shared keys, sorted, and the smallest id that holds each."""
     found = found or []
-    keys = np.frombuffer(b"".join(f["keys"] for f in found), np.uint64)
-    ids = np.frombuffer(b"".join(f["ids"] for f in found), np.int64)
+    keys = np.concatenate([np.zeros(0, np.uint64), *(expand_keys(f["keys"]) for f in found)])
+    ids = np.concatenate([np.zeros(0, np.int64), *(expand(f["ids"], np.int64) for f in found)])
     order = np.argsort(keys)
     return keys[order], ids[order]
 

@@ -1,6 +1,6 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Texts are cut at plain white space, which no token spans.  A block of
+Texts are cut where no token can span.  A block of
 documents is kept as positions in its own word list; the word lists meet by
 hash, each distinct word is encoded once for the whole corpus, and its ids
 return to every position that holds it.
@@ -18,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.blocks import each_block, pack, stored, unpack
-from orderflow.llm.text import byte_set, hash_spans, split_words
+from orderflow.llm.blocks import each_block, expand, pack, squeeze, stored, unpack
+from orderflow.llm.text import TO_LOWER, byte_set, flat_bytes, hash_spans, split_words, words_in
 
 CUTS = byte_set((0x20, 0x09, 0x0A, 0x0D))
+IS_STOP = byte_set(tuple(b".,;:!?"))
+IS_LETTER = byte_set(tuple(range(97, 123)))
 WORD_LIST = "word_bpe_49k.json"
 
 
@@ -42,20 +44,29 @@ def _tokenizer(text: str):
     return tokenizer
 
 
-def _distinct(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
-    """Each text as positions in the list of distinct words, and that list in order of its hashes."""
-    words = split_words(texts, CUTS)
-    keep = ~CUTS[words.data[:int(words.bounds[-1])]]
+def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Words per text, each word's rank by frequency, each rank's place in the word list, and that list.
+
+    Cuts that no token spans keep the list short: white space, and the place
+    between a letter and a stop.  Capitals A-Z become small, as the tokenizer
+    would make them, unless a combining mark follows or a special token's
+    opening stands in the batch.
+    """
+    data, bounds = flat_bytes(texts)
+    if b"<|" not in data.tobytes():
+        after = np.append(data[1:], np.uint8(0))
+        data = np.where((after == 0xCC) | (after == 0xCD), data, TO_LOWER[data])
+    breaks = np.concatenate(([False], IS_STOP[data[1:]] & IS_LETTER[data[:-1]]))
+    words = words_in(data, bounds, CUTS, breaks)
     offsets = np.concatenate(([0], np.cumsum(words.ends - words.starts))).astype(np.int64)
     flat = pa.LargeStringArray.from_buffers(
-        len(words.starts), pa.py_buffer(offsets), pa.py_buffer(words.data[:len(keep)][keep].tobytes()))
+        len(words.starts), pa.py_buffer(offsets), pa.py_buffer(data[:bounds[-1]][~CUTS[data[:bounds[-1]]]].tobytes()))
     coded = flat.dictionary_encode()
-    order = np.argsort(word_hashes(coded.dictionary))
-    place = np.empty(len(order), np.int32)
-    place[order] = np.arange(len(order), dtype=np.int32)
-    codes = place[coded.indices.to_numpy()]
-    return (pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(codes, pa.int32())),
-            coded.dictionary.take(pa.array(order)))
+    codes, size = coded.indices.to_numpy(), len(coded.dictionary)
+    by_hash, by_count = np.argsort(word_hashes(coded.dictionary)), np.argsort(-np.bincount(codes, minlength=size))
+    rank, place = np.empty(size, np.int32), np.empty(size, np.int32)
+    rank[by_count], place[by_hash] = np.arange(size), np.arange(size)
+    return words.counts, rank[codes], place[by_count], coded.dictionary.take(pa.array(by_hash))
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -77,12 +88,14 @@ def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None,
 
     def split(batches):
         for block, table in each_block(batches, len(kept)):
-            codes, words = _distinct(table["__text"])
-            rest = table.select(kept).append_column("__codes", codes)
-            yield pa.RecordBatch.from_pydict({"block": [block], "payload": [pack(rest)],
-                                              "words": [pack(pa.table({"word": words}))]})
-
-    blocks = stored(source.mapInArrow(split, "block long, payload binary, words binary"), "words")
+            counts, codes, places, words = _distinct(table["__text"])
+            rest = table.select(kept).append_column("__count", pa.array(counts, pa.int64()))
+            yield pa.RecordBatch.from_pydict({
+                "block": [block], "payload": [pack(rest)], "codes": [squeeze(codes)], "places": [squeeze(places)],
+                "words": [pack(pa.table({"word": words}))]})
+
+    blocks = stored(source.mapInArrow(split, "block long, payload binary, codes binary, places binary, words binary"),
+                    "words", by="block")
     buckets = blocks.count() + 1
 
     def ask(batches):
@@ -119,17 +132,17 @@ def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None,
                 parts = sorted(row["encoded"] or [], key=lambda x: x["bucket"])
                 ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())),
                                         *(unpack(x["data"])["ids"].combine_chunks() for x in parts)])
-                codes = table["__codes"].combine_chunks()
-                found = ids.take(codes.flatten())
+                places = expand(row["places"], np.int32)
+                found = ids.take(pa.array(places[expand(row["codes"], np.int32)]))
                 ends = np.concatenate(([0], np.cumsum(pc.list_value_length(found).to_numpy())))
+                first = np.concatenate(([0], np.cumsum(table["__count"].to_numpy())))
                 yield pa.RecordBatch.from_arrays(
                     [*(table[c].combine_chunks() for c in kept), pa.ListArray.from_arrays(
-                        pa.array(ends[codes.offsets.to_numpy() - codes.offsets[0].as_py()], pa.int32()),
+                        pa.array(ends[first], pa.int32()),
                         found.flatten())], names=[*kept, tokens])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields[:-1])
-    return blocks.select("block", "payload").join(encoded, "block", "left").select(
-        "payload", "encoded").mapInArrow(place, f"{fields}`{tokens}` array<int>")
+    return blocks.drop("words").join(encoded, "block", "left").mapInArrow(place, f"{fields}`{tokens}` array<int>")
 
 
 def _pieces(spec: str) -> pa.Array:

@@ -18,12 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderflow.llm.blocks import (NO_ID, answers, in_blocks, key_rows, look_up, shared_keys, stored,
-                                  unpack)
+from orderflow.llm.blocks import BLOCK_BYTES, NO_ID, answers, in_blocks, key_rows, look_up, shared_keys, unpack
 from orderflow.llm.text import Words, covered, run_places, runs, split_words
 
 LEAST_WORDS = 13
 ANCHOR_WORDS = 5
+SEED_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # anchors only propose matches, so 48 bits do
 
 
 def _ids(table: pa.Table) -> np.ndarray:
@@ -32,7 +32,7 @@ def _ids(table: pa.Table) -> np.ndarray:
 
 def _anchors(words: Words, hashes: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Start places of all windows, the place of each one's anchor, and the hashes of all anchor runs."""
-    short = runs(hashes, anchor)
+    short = runs(hashes, anchor) & SEED_BITS
     windows = run_places(words.first, length)
     best, at = short[windows].copy(), windows.copy()
     for j in range(1, length - anchor + 1):
@@ -56,7 +56,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     added = ["n_words", "n_removed", "repeats", "kept_text"]
     kept = [c for c in docs.columns if c not in added]
     source = docs.select(*kept, docs[doc_id].cast("long").alias("__id"), docs[text].alias("__text"))
-    blocks = in_blocks(source, "__text")
+    blocks = in_blocks(source, "__text", BLOCK_BYTES // 2)
     buckets = 2 * blocks.count() + 1
 
     def seeds(block, table, row):
@@ -105,8 +105,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                      pa.ListArray.from_arrays(pa.array(offsets), spans), pa.array(texts, pa.string())],
                     names=[*kept, *added])
 
-    seeded = stored(shared_keys(blocks, seeds), "anchors")
+    seeded = shared_keys(blocks, seeds)
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields[:-2])
-    return shared_keys(seeded, extensions).mapInArrow(
+    return shared_keys(blocks, extensions, seeded).mapInArrow(
         remove, fields + "n_words long, n_removed long, "
         "repeats array<struct<first_word: long, n_words: long>>, kept_text string")

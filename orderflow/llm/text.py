@@ -74,11 +74,15 @@ def split_words(texts: pa.Array, separators: np.ndarray = IS_SPACE, lower: bool
     return words_in(data, bounds, separators)
 
 
-def words_in(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = IS_SPACE) -> Words:
+def words_in(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = IS_SPACE,
+             breaks: np.ndarray | None = None) -> Words:
+    """``breaks`` marks further places where a word starts although no separator stands before it."""
     size = int(bounds[-1])
     inside = ~separators[data[:size + 1]]
     inside[size] = False
     edge = np.zeros(size + 1, bool)
+    if breaks is not None:
+        edge[:size] = breaks[:size]
     edge[bounds] = True
     starts = np.flatnonzero(inside[:size] & (edge[:size] | ~np.concatenate(([False], inside[:size - 1]))[:size]))
     ends = np.flatnonzero(inside[:size] & (edge[1:] | ~inside[1:])) + 1
