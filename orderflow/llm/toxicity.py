@@ -1,7 +1,7 @@
 """Toxicity categories, predicted one after another by a chain of linear models.
 
-Each category has a logistic model over the presence of telling words and
-the probabilities of the categories before it.  While training, those
+Each category has a logistic model over the counts of telling words or word
+beginnings (as logarithms) and the probabilities of the categories before it.  While training, those
 probabilities come from models that did not see the row (out-of-fold), so a
 later model learns how far an earlier one can be trusted.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.benchmark import APART
-from orderflow.llm.text import split_words
+from orderflow.llm.text import hash_spans, mix, split_words
 
 #: Bounds of the training sample and of the model, whatever the size of the corpus.
 TRAINING_ROWS, TELLING_WORDS, FOLDS, PENALTY = 8000, 200, 5, 1.0
@@ -25,6 +25,18 @@ INSULTS = ["idiot", "moron", "clown", "scum", "stupid"]
 CONTEMPT = ["trash", "disgusting", "worthless", "garbage", "pathetic"]
 
 
+BEGINNINGS = (4, 6, 7)   # bytes; they stand for words that take many endings
+
+
+def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and word beginnings, and the text each belongs to."""
+    words = split_words(texts, APART, lower=True)
+    found = [words.hashes()]
+    for size in BEGINNINGS:
+        found.append(mix(hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + size))))
+    return np.concatenate(found), np.tile(words.owner(), len(found))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
@@ -52,21 +64,20 @@ class Chain:
     words: np.ndarray                        # sorted hashes of the telling words
     models: list[tuple[str, np.ndarray]]     # in the order of prediction
 
-    def presence(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(texts, APART, lower=True)
-        out = np.zeros((len(texts), len(self.words)))
-        if len(self.words) and len(words.starts):
-            hashes, top = words.hashes(), np.uint64(48)
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        out, top = np.zeros((len(texts), len(self.words))), np.uint64(48)
+        if len(self.words):
+            hashes, owner = marks(texts)
             maybe = np.zeros(1 << 16, bool)
             maybe[self.words >> top] = True
             hit = np.flatnonzero(maybe[hashes >> top])
             at = np.minimum(np.searchsorted(self.words, hashes[hit]), len(self.words) - 1)
             same = self.words[at] == hashes[hit]
-            out[np.searchsorted(words.first, hit[same], side="right") - 1, at[same]] = 1
-        return out
+            np.add.at(out, (owner[hit[same]], at[same]), 1)
+        return np.log1p(out)
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        rows, found = self.presence(texts), []
+        rows, found = self.counts(texts), []
         for _, weights in self.models:
             found.append(predict(rows, weights))
             rows = np.column_stack((rows, found[-1]))
@@ -84,24 +95,27 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
 
     def hashed(batches):
         for batch in batches:
-            words = split_words(batch.column(0), APART, lower=True)
-            hashes = words.hashes()
-            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *batch.columns[1:]],
-                                             names=["words", *categories])
+            hashes, owner = marks(batch.column(0))
+            order = np.argsort(owner, kind="stable")
+            first = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
+            sets = [np.unique(hashes[order[a:b]], return_counts=True) for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x.tobytes() for x, _ in sets], pa.binary()),
+                 pa.array([n.astype(np.int32).tobytes() for _, n in sets], pa.binary()), *batch.columns[1:]],
+                names=["words", "times", *categories])
 
     sample = (kept.orderBy(F.xxhash64(row_id), row_id).limit(most_rows)
               .select(text, *[F.col(c).cast("int") for c in categories])
-              .mapInArrow(hashed, "words binary, " + ", ".join(f"`{c}` int" for c in categories)).collect())
-    labels = np.array([r[1:] for r in sample], float).reshape(len(sample), len(categories))
+              .mapInArrow(hashed, "words binary, times binary, " + ", ".join(f"`{c}` int" for c in categories)).collect())
+    labels = np.array([r[2:] for r in sample], float).reshape(len(sample), len(categories))
     sets = [np.frombuffer(r[0], np.uint64) for r in sample]
     if not len(sample):
         return Chain(np.zeros(0, np.uint64), [(c, np.array([-20.0])) for c in categories])
     words, place = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    score = np.zeros(len(words))
+    score, weight = np.zeros(len(words)), np.log1p(np.concatenate([np.frombuffer(r[1], np.int32) for r in sample]))
     for column in labels.T:
-        with_, without = (np.bincount(place, weights=(column == v)[owner], minlength=len(words)) for v in (1, 0))
+        with_, without = (np.bincount(place, weights=(column == v)[owner] * weight, minlength=len(words)) for v in (1, 0))
         n1, n0 = column.sum(), len(column) - column.sum()
         gap = with_ / max(1, n1) - without / max(1, n0)
         score = np.maximum(score, np.abs(gap) / np.sqrt((with_ + without + 5) / len(sets)))
@@ -110,7 +124,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
     column[chosen] = np.arange(len(chosen))
     rows = np.zeros((len(sets), len(chosen)))
     hit = column[place] >= 0
-    rows[owner[hit], column[place][hit]] = 1
+    rows[owner[hit], column[place][hit]] = weight[hit]
     models, fold = [], np.arange(len(sets)) % FOLDS
     for name, target in zip(categories, labels.T):
         models.append((name, fit_logistic(rows, target)))
