@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.blocks import (BLOCK_BYTES, NO_ID, expand, expand_keys, in_blocks, squeeze, squeeze_keys,
-                                  unpack)
+                                  stored, unpack)
 from orderflow.llm.text import mix, split_words
 
 SIMILARITY = 0.8
 CELLS, SLICES = 1 << 20, 16   # counters that estimate how often a word occurs, in parts
 TOP = np.uint64(44)           # leaves the counter's number of a word's hash
+REST = np.uint64(24)          # bits left out where whole sets are compared with each other
 SLACK = 1e-9
 
 
@@ -42,6 +43,7 @@ class LineSets:
     words: np.ndarray
     first: np.ndarray
     marks: np.ndarray    # parity of the words' hashes, by bit
+    wholes: np.ndarray   # a hash of the whole set
     repeat: np.ndarray   # whether an earlier line of the block has the same set
 
     @property
@@ -56,7 +58,10 @@ def line_sets(table: pa.Table, counts: np.ndarray) -> LineSets:
     line = words.owner() + breaks[words.starts]
     doc = np.repeat(np.arange(table.num_rows), np.diff(breaks[words.bounds]) + 1)
     ids = pc.fill_null(table["__id"], NO_ID).to_numpy()[doc]
-    order = np.lexsort((hashes, counts[hashes >> TOP], line))
+    if len(doc) < 1 << 24:  # line, rarity and hash fit in one number
+        order = np.argsort(line.astype(np.uint64) << np.uint64(40) | counts[hashes >> TOP] | hashes >> np.uint64(32))
+    else:
+        order = np.lexsort((hashes >> np.uint64(32), counts[hashes >> TOP], line))
     line, hashes = line[order], hashes[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
@@ -70,7 +75,7 @@ def line_sets(table: pa.Table, counts: np.ndarray) -> LineSets:
         whole[full] = np.add.reduceat(mix(hashes), first[full])
         order = full[np.lexsort((full, ids[full], whole[full]))]
         repeat[order[1:]] = whole[order[1:]] == whole[order[:-1]]
-    return LineSets(doc, ids, hashes, first, marks, repeat)
+    return LineSets(doc, ids, hashes, first, marks, whole, repeat)
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -87,20 +92,21 @@ def _rows(block: int, buckets: int, keys: np.ndarray, columns: dict[str, np.ndar
         row = {"block": block, "bucket": i, "keys": squeeze_keys(keys[part])}
         row |= {name: squeeze(np.ascontiguousarray(values[part])) for name, values in columns.items()}
         if flat:
-            row["words"] = squeeze(flat[0][_ranges(flat[1][part], flat[2][part])])
+            row["words"] = squeeze(flat[0][_ranges(flat[1][part], flat[2][part])] >> REST)
         out.append(row)
     return out
 
 
 def _joined(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """A bucket's entries by key and then in document order: row, key, id, line, size, mark, place."""
+    """A bucket's entries by key and then in document order: order, row, key, line, size, mark, place, whole."""
     keys = [expand_keys(x) for x in table["keys"].to_pylist()]
     row = np.repeat(np.arange(table.num_rows), [len(k) for k in keys])
     of = lambda name, kind: np.concatenate([expand(x, kind) for x in table[name].to_pylist()])
     keys, ids, line = np.concatenate(keys), of("ids", np.int64), of("lines", np.int32)
     size, mark, place = of("sizes", np.int32).astype(np.int64), of("marks", np.uint64), of("places", np.int32)
+    whole = of("wholes", np.uint32)
     order = np.lexsort((line, table["block"].to_numpy()[row], ids, keys))
-    return order, row[order], keys[order], line[order], size[order], mark[order], place[order]
+    return order, row[order], keys[order], line[order], size[order], mark[order], place[order], whole[order]
 
 
 def _possible(a, b, size, mark, place, similarity: float) -> np.ndarray:
@@ -112,54 +118,69 @@ def _possible(a, b, size, mark, place, similarity: float) -> np.ndarray:
             & (np.bitwise_count(mark[a] ^ mark[b]) <= low + high - 2 * common))
 
 
-def _replies(table: pa.Table, row: np.ndarray, keys: np.ndarray, line: np.ndarray) -> pa.Table:
+def _replies(table: pa.Table, row: np.ndarray, keys: np.ndarray, line: np.ndarray, gone: np.ndarray,
+             hit: np.ndarray) -> pa.Table:
+    """For each of the table's rows its entries in ``hit``, by key, and its lines in ``gone``."""
     order = np.lexsort((keys, row))
-    row, keys, line = row[order], keys[order], line[order]
+    row, keys, line, gone, hit = row[order], keys[order], line[order], gone[order], hit[order]
     cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
-    full = np.flatnonzero(np.diff(cuts)).tolist()
-    return pa.table({"block": table["block"].take(pa.array(full, pa.int64())),
-                     "keys": pa.array([squeeze_keys(keys[cuts[i]:cuts[i + 1]]) for i in full], pa.binary()),
-                     "lines": pa.array([squeeze(line[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())})
+    parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.table({"block": table["block"],
+                     "keys": pa.array([squeeze_keys(keys[p][hit[p]]) for p in parts], pa.binary()),
+                     "lines": pa.array([squeeze(line[p][hit[p]]) for p in parts], pa.binary()),
+                     "gone": pa.array([squeeze(np.unique(line[p][gone[p]])) for p in parts], pa.binary())})
 
 
 def _candidates(similarity: float):
     def find(table: pa.Table) -> pa.Table:
-        """Entries that another entry of the same word may match."""
-        _, row, keys, line, size, mark, place = _joined(table)
+        """Lines whose set an earlier line has; of the rest, entries that another one of the same word may match."""
+        _, row, keys, line, size, mark, place, whole = _joined(table)
+        order = np.lexsort((mark, whole, size, keys))
+        same = [x[order][1:] == x[order][:-1] for x in (mark, whole, size, keys)]
+        gone = np.zeros(len(keys), bool)
+        gone[order[1:][np.logical_and.reduce(same)]] = True
+        rest = np.flatnonzero(~gone)
+        entries, (keys, size, mark, place) = (row, keys, line), (x[rest] for x in (keys, size, mark, place))
         hit, live, step = np.zeros(len(keys), bool), np.arange(len(keys)), 1
         while len(live := live[live + step < len(keys)]) and len(live := live[keys[live] == keys[live + step]]):
             near = live[_possible(live, live + step, size, mark, place, similarity)]
             hit[near] = hit[near + step] = True
             step += 1
-        return _replies(table, row[hit], keys[hit], line[hit])
+        near = np.zeros(len(gone), bool)
+        near[rest[hit]] = True
+        return _replies(table, *entries, gone, near)
     return find
 
 
 def _confirmed(similarity: float):
     def find(table: pa.Table) -> pa.Table:
         """Entries whose set is similar enough to that of an earlier entry of the same word."""
-        order, row, keys, line, size, mark, place = _joined(table)
+        order, row, keys, line, size, mark, place, _ = _joined(table)
         words = np.concatenate([expand(x, np.uint64) for x in table["words"].to_pylist()])
-        sizes = np.empty(len(order), np.int64)
-        sizes[order] = size
+        sent, sizes = size - place, np.empty(len(order), np.int64)
+        sizes[order] = sent
         begin = (np.cumsum(sizes) - sizes)[order]
         gone, live, step = np.zeros(len(keys), bool), np.arange(len(keys)), 1
         while len(live := live[(live >= step) & ~gone[live]]) and len(live := live[keys[live] == keys[live - step]]):
             pair = live[_possible(live - step, live, size, mark, place, similarity)]
             for part in np.array_split(pair, len(pair) // 20_000 + 1):
                 salt = mix(np.arange(len(part), dtype=np.uint64))
-                own, other = size[part], size[part - step]
+                own, other = sent[part], sent[part - step]
                 left = words[_ranges(begin[part], own)] ^ np.repeat(salt, own)
                 right = words[_ranges(begin[part - step], other)] ^ np.repeat(salt, other)
                 common = np.bincount(np.repeat(np.arange(len(part)), own)[np.isin(left, right)], minlength=len(part))
-                gone[part[common >= similarity * (own + other - common) - SLACK]] = True
+                gone[part[common >= similarity * (size[part] + size[part - step] - common) - SLACK]] = True
             step += 1
-        return _replies(table, row[gone], keys[gone], line[gone])
+        return _replies(table, row, keys, line, gone, np.zeros(len(keys), bool))
     return find
 
 
-def _word_counts(blocks: DataFrame) -> np.ndarray:
-    """For each counter, how many words of the corpus fall on it; its size does not depend on the corpus."""
+def _rarity(blocks: DataFrame) -> np.ndarray:
+    """A level from 0 to 255, shifted above a 32-bit hash, for each counter that words fall on.
+
+    The levels follow the logarithm of how many words of the corpus share the
+    counter; their number does not depend on the corpus.
+    """
     def count(batches):
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
@@ -176,10 +197,10 @@ def _word_counts(blocks: DataFrame) -> np.ndarray:
 
     shape = "slice long, counts binary"
     parts = blocks.select("payload").mapInArrow(count, shape).groupBy("slice").applyInArrow(add, shape).collect()
-    out = np.zeros((SLICES, CELLS // SLICES), np.uint32)
+    out = np.zeros((SLICES, CELLS // SLICES))
     for number, data in parts:
-        out[number] = np.minimum(expand(data, np.int64), 0xFFFFFFFF)
-    return out.ravel()
+        out[number] = expand(data, np.int64)
+    return np.minimum(6 * np.log2(1 + out.ravel()), 255).astype(np.uint64) << np.uint64(32)
 
 
 def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -190,21 +211,22 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     (A-Z).  A line goes if a line before it, by document id and then by place,
     reaches the Jaccard similarity, whether or not that line itself stays.
     Lines without a word stay; a null text stays null and has no lines; a null
-    id counts as larger than any other.  Words are compared by 64-bit hashes.
+    id counts as larger than any other.  Words are compared by hashes of 40 bits or more.
     """
     added = ["n_lines", "n_removed"]
     kept = [c for c in docs.columns if c not in (text, *added)]
     source = docs.select(*kept, docs[doc_id].cast("long").alias("__id"), docs[text].alias("__text"))
     blocks = in_blocks(source, "__text", BLOCK_BYTES // 2)
-    counts, buckets = _word_counts(blocks), 2 * blocks.count() + 1
+    counts, buckets = _rarity(blocks), 2 * blocks.count() + 1
 
     def columns(sets: LineSets, line: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
         return {"ids": sets.ids[line], "lines": line.astype(np.int32), "sizes": sets.sizes[line].astype(np.int32),
-                "marks": sets.marks[line], "places": place.astype(np.int32)}
+                "marks": sets.marks[line], "places": place.astype(np.int32),
+                "wholes": sets.wholes[line].astype(np.uint32)}
 
     shape = ("block long, bucket long, keys binary, ids binary, lines binary, sizes binary, marks binary, "
-             "places binary")
-    answer = "block long, keys binary, lines binary"
+             "places binary, wholes binary")
+    answer = "block long, keys binary, lines binary, gone binary"
 
     def ask(batches):
         for batch in batches:
@@ -227,11 +249,14 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 line = np.concatenate([expand(x["lines"], np.int32) for x in row["found"]]).astype(np.int64)
                 order = np.argsort(keys, kind="stable")
                 keys, line = keys[order], line[order]
+                if not len(keys):
+                    continue
                 sizes = sets.sizes[line]
                 at = _ranges(sets.first[line], sizes)
                 place = (at - np.repeat(sets.first[line], sizes))[sets.words[at] == np.repeat(keys, sizes)]
-                yield pa.RecordBatch.from_pylist(_rows(row["block"], buckets, keys, columns(sets, line, place),
-                                                       (sets.words, sets.first[line], sizes)))
+                yield pa.RecordBatch.from_pylist(_rows(
+                    row["block"], buckets, keys, columns(sets, line, place),
+                    (sets.words, sets.first[line] + place, sizes - place)))  # a pair has its first common word as key
 
     def remove(batches):
         for batch in batches:
@@ -240,7 +265,7 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 sets = line_sets(table, counts)
                 gone = sets.repeat.copy()
                 for x in row["found"] or []:
-                    gone[expand(x["lines"], np.int32)] = True
+                    gone[expand(x["gone"], np.int32)] = True
                 first = np.searchsorted(sets.doc, np.arange(table.num_rows + 1))
                 removed = np.bincount(sets.doc[gone], minlength=table.num_rows)
                 texts = table["__text"].to_pylist()
@@ -251,13 +276,15 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                     [*(table[c].combine_chunks() for c in kept), pa.array(texts, pa.string()),
                      pa.array(n_lines, pa.int64()), pa.array(removed, pa.int64())], names=[*kept, text, *added])
 
-    def collected(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("block").agg(F.collect_list(F.struct("keys", "lines")).alias("found"))
+    def collected(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.groupBy("block").agg(F.collect_list(F.struct(*names)).alias("found"))
 
-    possible = blocks.mapInArrow(ask, shape).groupBy("bucket").applyInArrow(_candidates(similarity), answer)
-    similar = (blocks.join(collected(possible), "block").mapInArrow(send, shape + ", words binary")
+    possible = stored(blocks.mapInArrow(ask, shape).groupBy("bucket").applyInArrow(_candidates(similarity), answer),
+                      "candidates")
+    similar = (blocks.join(collected(possible, "keys", "lines"), "block").mapInArrow(send, shape + ", words binary")
                .groupBy("bucket").applyInArrow(_confirmed(similarity), answer))
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields[:-2])
-    return blocks.join(collected(similar), "block", "left").mapInArrow(
+    return blocks.join(collected(possible.select("block", "gone").union(similar.select("block", "gone")), "gone"),
+                       "block", "left").mapInArrow(
         remove, f"{fields}`{text}` string, n_lines long, n_removed long").select(
         *[c for c in docs.columns if c not in added], *added)
