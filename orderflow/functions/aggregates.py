@@ -3,9 +3,10 @@
 A plain double sum changes in its last digits with partitioning and with how
 files were split into micro-batches, so a streamed report would not equal the
 batch one.  ``exact_sum`` adds every finite amount below 1e15 as a
-DECIMAL(25,10) (exact for amounts written with up to ten decimals) and adds
-the remaining values (NaN, infinities, huge magnitudes) as doubles, so NaN
-still makes the sum NaN exactly as a double sum would.  Both halves are plain
+DECIMAL(25,10), which is exact for amounts written with up to ten decimals,
+and adds what lies beyond the tenth decimal and all other values (NaN,
+infinities, larger amounts) as doubles.  No digit is dropped, and NaN still
+makes the sum NaN; only those doubles can change a last digit with the order.  Both halves are plain
 Spark aggregates, so they take part in partial (map-side) aggregation and in
 streaming state.
 """
@@ -33,7 +34,7 @@ def exact_sum_parts(c) -> tuple[Column, Column]:
     x = _col(c)
     exact = F.abs(x) < F.lit(EXACT_LIMIT)
     decimal_part = F.sum(F.when(exact, x).when(x.isNotNull(), F.lit(0.0)).cast(EXACT_TYPE))
-    double_part = F.sum(F.when(exact, F.lit(0.0)).otherwise(x))
+    double_part = F.sum(F.when(exact, x - x.cast(EXACT_TYPE).cast(T.DoubleType())).otherwise(x))
     return decimal_part, double_part
 
 
@@ -45,7 +46,8 @@ def exact_sum(c) -> Column:
     """Sum of the non-null values of a double column.
 
     Null when every value is null; NaN when any value is NaN; otherwise the
-    correctly rounded sum of the values, whatever their order.
+    sum of the values, whatever their order if they have up to ten decimals
+    and are below 1e15.
     """
     return parts_to_double(*exact_sum_parts(c))
 
@@ -72,7 +74,8 @@ def sql_exact_sum(x: str) -> str:
     exact = f"isfinite({x}) AND abs({x}) < 1e15"
     return (f"(CAST(SUM(CAST(CASE WHEN {exact} THEN {x} "
             f"WHEN {x} IS NOT NULL THEN 0 END AS DECIMAL(25,10))) AS DOUBLE) + "
-            f"SUM(CASE WHEN {exact} THEN 0 ELSE {x} END))")
+            f"SUM(CASE WHEN {exact} THEN {x} - CAST(CAST(CASE WHEN {exact} THEN {x} END AS DECIMAL(25,10)) AS DOUBLE) "
+            f"ELSE {x} END))")
 
 
 def sql_exact_mean(x: str) -> str:

@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 from orderflow.layouts import Layout
 
 # One field after its leading comma (the line is read with a comma put in
-# front, so no match is empty): a quoted field that ends at a comma or the end
-# of the line, or else any run of characters up to the next comma.  Possessive quantifiers
+# front, so no match is empty): a quoted part with what follows it up to the
+# next comma, or else any run of characters up to the next comma.  Possessive quantifiers
 # match whole runs without backtracking, so long fields do not deepen the
 # regex engine's recursion.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"

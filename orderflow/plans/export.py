@@ -56,7 +56,11 @@ def csv_lines(orders: DataFrame, layout: Layout, rows_per_file: int) -> DataFram
 
 
 def write_orders_csv(orders: DataFrame, layout: Layout, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    (csv_lines(orders, layout, rows_per_file).write
+    """The rows as CSV files with a header each; no rows give one file with the header alone."""
+    lines = csv_lines(orders, layout, rows_per_file)
+    if orders.isEmpty():
+        lines = orders.sparkSession.createDataFrame([(",".join(layout.columns),)], "value string").coalesce(1)
+    (lines.write
      .option("maxRecordsPerFile", int(rows_per_file))
      .option("lineSep", "\n")
      .mode("errorifexists").text(folder))

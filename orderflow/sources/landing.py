@@ -54,9 +54,9 @@ def _data_lines(lines: DataFrame) -> DataFrame:
             .filter((F.col("line_no") > 1) & (F.col("line") != F.lit(""))))
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Typed order rows from data lines, with their file_id and line_no."""
-    return with_cells(_data_lines(lines)).select(*layout_cells(layout), "file_id", "line_no")
+def parse_lines(lines: DataFrame, layout: Layout, source: str = "file_id") -> DataFrame:
+    """Typed order rows from data lines, with the column that names their file and their line_no."""
+    return with_cells(_data_lines(lines)).select(*layout_cells(layout), source, "line_no")
 
 
 def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -126,14 +126,15 @@ def quarantine(lines: DataFrame, files: DataFrame, layout: Layout) -> tuple[Data
 def file_audit(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per landing file: verdict, line counts and whether the header fits the folder."""
     landing = files.filter(F.col("folder").isin(*LANDING_FOLDERS))
-    expected = F.when(F.col("folder") == "landing1", F.lit(V1.header)).otherwise(F.lit(V2.header))
     line = strip_cr(F.col("text"))
+    has_header = lambda layout: F.bool_or((F.col("line_no") == 1) & (strip_bom(line) == F.lit(layout.header)))
     stats = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if((F.col("line_no") > 1) & (line != F.lit(""))).alias("data_lines"),
-        F.max(F.when(F.col("line_no") == 1, strip_bom(line))).alias("header"))
+        has_header(V1).alias("v1"), has_header(V2).alias("v2"))
     return (file_verdicts(landing).join(stats, "file_id", "left")
             .select("file_id", "folder", "file_name", "verdict",
                     F.coalesce("lines", F.lit(0)).cast(T.LongType()).alias("lines"),
                     F.coalesce("data_lines", F.lit(0)).cast(T.LongType()).alias("data_lines"),
-                    F.coalesce(F.col("header") == expected, F.lit(False)).alias("header_ok")))
+                    F.coalesce(F.when(F.col("folder") == "landing1", F.col("v1")).otherwise(F.col("v2")), F.lit(False))
+                    .alias("header_ok")))

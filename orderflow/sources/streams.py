@@ -12,7 +12,7 @@ keep their source position.  Each file is read whole by one task (Spark's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,10 +37,15 @@ def stream_typed(spark: SparkSession, folder: str, layout: Layout,
     return r.parquet(folder)
 
 
+def file_name(path: str) -> Column:
+    """The plain file name of a path as Spark reports it, URL-encoded (a ``+`` in it is a plus sign)."""
+    return F.url_decode(F.replace(F.regexp_extract(path, r"([^/]*)$", 1), F.lit("+"), F.lit("%2B")))
+
+
 def lines_of_files(files_text: DataFrame) -> DataFrame:
     """(file_name, line_no, text) from a DataFrame of whole files (``value``, ``file_path``)."""
     return (files_text
-            .select(F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
+            .select(file_name("file_path").alias("file_name"),
                     F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "text"))
             .select("file_name", (F.col("pos") + 1).cast(T.IntegerType()).alias("line_no"), "text"))
 

@@ -21,13 +21,14 @@ CSV file again.
 
 from __future__ import annotations
 
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.layouts import Layout, layout_for
 from orderflow.operators import reports as R
-from orderflow.session import join_path
+from orderflow.session import build_session, join_path
 from orderflow.sources.csv_files import QUOTE_ESCAPE, stream_order_csv
 from orderflow.sources.streams import stream_typed
 from orderflow.streaming.queries import BatchHook, start_feed, start_snapshots, state_partitions
@@ -100,12 +101,19 @@ class OrdersApp:
 
     # -- running ------------------------------------------------------------------
     def start(self, trigger: dict | None = None) -> dict[str, StreamingQuery]:
-        """Start the seven queries; ``state_partitions`` applies to a first start only."""
-        with state_partitions(self.spark, self.state_partitions):
-            if self.shared_parse:
-                # Started first: its sink creates the typed table the reports follow.
-                self.queries[self.parse_name] = self._start_parse(trigger)
-            return self._start_all(trigger)
+        """Start the seven queries, or none if one cannot start.
+
+        ``state_partitions`` applies to a first start only.
+        """
+        try:
+            with state_partitions(self.spark, self.state_partitions):
+                if self.shared_parse:
+                    # Started first: its sink creates the typed table the reports follow.
+                    self.queries[self.parse_name] = self._start_parse(trigger)
+                return self._start_all(trigger)
+        except Exception:
+            self.stop()
+            raise
 
     def _start_all(self, trigger: dict | None) -> dict[str, StreamingQuery]:
         for name, (df, mode) in self._report_frames().items():
@@ -144,16 +152,17 @@ class OrdersApp:
 
         A failed query stops every other query and raises ``ReportFailed``.
         """
-        while True:
-            for name, q in self.queries.items():
-                if not q.isActive and q.exception() is not None:
-                    self.stop()
-                    raise ReportFailed(name, q.exception())
-            active = [q for q in self.queries.values() if q.isActive]
-            if not active or (not finish_all and len(active) < len(self.queries)):
-                self.stop()
-                return
-            active[0].awaitTermination(POLL_SECONDS)
+        try:
+            while True:
+                ended = {name: q for name, q in self.queries.items() if not q.isActive}
+                for name, q in ended.items():
+                    if q.exception() is not None:
+                        raise ReportFailed(name, q.exception())
+                if len(ended) == len(self.queries) or (ended and not finish_all):
+                    return
+                time.sleep(POLL_SECONDS)
+        finally:
+            self.stop()
 
     def run_available(self) -> None:
         """Process every file waiting in the folder with all seven queries, then stop.
@@ -165,8 +174,12 @@ class OrdersApp:
         if self.shared_parse:
             self.queries = {self.parse_name: self._start_parse(once)}
             self.await_any(finish_all=True)
-            with state_partitions(self.spark, self.state_partitions):
-                self._start_all(once)
+            try:
+                with state_partitions(self.spark, self.state_partitions):
+                    self._start_all(once)
+            except Exception:
+                self.stop()
+                raise
         else:
             self.start(once)
         self.await_any(finish_all=True)
@@ -213,8 +226,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--once", action="store_true", help="process waiting files, then stop")
     p.add_argument("--trigger", default="10 seconds", help="processing-time trigger interval")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"orderflow-app-{a.layout}").getOrCreate()
-    app = OrdersApp(spark, layout_for(a.layout), a.landing_dir, a.output_dir, console=a.console)
+    spark = build_session(app_name=f"orderflow-app-{a.layout}")
+    app = OrdersApp(spark, layout_for(a.layout), a.landing_dir, a.output_dir, console=a.console, shared_parse=True)
     if a.once:
         app.run_available()
     else:

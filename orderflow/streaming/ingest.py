@@ -1,9 +1,10 @@
 """Landing folder to typed table, exactly once.
 
 The folder is followed as a file stream; each new file is split into numbered
-lines, matched to its entry in the file table by name, parsed with the
-layout (header skipped, blank lines dropped) and appended to a Parquet table
-through Spark's file sink.  The checkpoint records which paths were read, so
+lines, parsed with the layout (header skipped, blank lines dropped) and
+appended with its file name to a Parquet table through Spark's file sink.
+File ids are attached when the table is read, so a file may be registered in
+the file table after it was ingested.  The checkpoint records which paths were read, so
 after a stop the job resumes with the next file and a path is never read
 twice, even if it is rewritten.
 """
@@ -11,6 +12,7 @@ twice, even if it is rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.layouts import Layout, with_position
@@ -19,15 +21,15 @@ from orderflow.sources.streams import stream_landing_lines
 from orderflow.streaming.queries import start_feed
 
 
-def start_ingest(spark: SparkSession, landing_dir: str, layout: Layout, files: DataFrame, table_dir: str,
-                 checkpoint: str, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_ingest(spark: SparkSession, landing_dir: str, layout: Layout, table_dir: str, checkpoint: str,
+                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     lines = stream_landing_lines(spark, landing_dir, max_files_per_trigger)
-    ids = files_read(files, landing_folder(layout)).select("file_name", "file_id")
-    typed = parse_lines(lines.join(ids, "file_name"), layout)
-    return start_feed(typed, table_dir, checkpoint, f"ingest_landing_{layout.name}", trigger)
+    return start_feed(parse_lines(lines, layout, source="file_name"), table_dir, checkpoint, f"ingest_landing_{layout.name}", trigger)
 
 
-def ingested(spark: SparkSession, table_dir: str, layout: Layout) -> DataFrame:
-    """The typed table written so far (only committed files are visible)."""
-    return spark.read.schema(with_position(layout)).parquet(table_dir)
+def ingested(spark: SparkSession, table_dir: str, layout: Layout, files: DataFrame) -> DataFrame:
+    """The typed rows written so far, by committed files; ``file_id`` is null until a file is registered."""
+    position = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    rows = spark.read.schema(T.StructType(layout.schema.fields + position)).parquet(table_dir)
+    ids = files_read(files, landing_folder(layout)).select("file_name", "file_id")
+    return rows.join(ids, "file_name", "left").select(with_position(layout).names)
