@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderflow.llm.blocks import pieces
 from orderflow.llm.text import mix, runs, split_words
 
 LEAST_WORDS = 8          # shorter items are phrases that anyone may write
@@ -165,8 +166,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
         def apply(batches):
             for batch in batches:
-                for start in range(0, batch.num_rows, 2000):
-                    piece = batch.slice(start, 2000)
+                for piece, _ in pieces(batch, 1):
                     found = table.matches(piece.column(1))
                     if found:
                         row, *rest = (pa.array(x, pa.int64()) for x in zip(*found))

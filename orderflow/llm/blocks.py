@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from orderflow.session import work_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20   # text that a task works on at a time
 KEYS = "block long, bucket long, keys binary, ids binary"
 NO_ID = np.iinfo(np.int64).max
 
@@ -75,7 +76,7 @@ def unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def _pieces(batch: pa.RecordBatch, column: int, limit: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, int]]:
     """The batch cut so that each piece holds about ``limit`` bytes of text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     start, done = 0, 0
@@ -90,7 +91,7 @@ def each_block(batches: Iterator[pa.RecordBatch], column: int,
     """The task's rows as tables of about ``limit`` bytes of text, numbered without repeats over all tasks."""
     held, size, number = [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
-        for piece, length in _pieces(batch, column, limit):
+        for piece, length in pieces(batch, column, limit):
             held.append(piece)
             size += length
             if size >= limit:
@@ -111,6 +112,11 @@ def in_blocks(docs: DataFrame, text: str, limit: int = BLOCK_BYTES) -> DataFrame
     return stored(docs.mapInArrow(apply, "block long, payload binary"), "blocks", by="block")
 
 
+def bucket_count(blocks: DataFrame) -> int:
+    """Buckets for lookups between the blocks: each gets about as many keys as eight blocks hold."""
+    return blocks.count() // 8 + 8
+
+
 def key_rows(block: int, keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Lookup rows for a block: for each distinct key its smallest and largest document id."""
     order = np.lexsort((ids, keys))
@@ -143,7 +149,8 @@ def _shared(table: pa.Table) -> pa.Table:
     keys, least, row = keys[hit], first[run[hit]], row[hit]
     order = np.argsort(row, kind="stable")
     keys, least, row = keys[order], least[order], row[order]
-    again = np.concatenate(([False], (keys[1:] == keys[:-1]) & (row[1:] == row[:-1])))
+    again = np.zeros(len(keys), bool)
+    again[1:] = (keys[1:] == keys[:-1]) & (row[1:] == row[:-1])
     keys, least, row = keys[~again], least[~again], row[~again]
     cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
     full = np.flatnonzero(np.diff(cuts))

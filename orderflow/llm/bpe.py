@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.blocks import each_block, expand, pack, squeeze, stored, unpack
+from orderflow.llm.blocks import bucket_count, each_block, expand, pack, squeeze, stored, unpack
 from orderflow.llm.text import TO_LOWER, byte_set, flat_bytes, hash_spans, split_words, words_in
 
 CUTS = byte_set((0x20, 0x09, 0x0A, 0x0D))
 IS_STOP = byte_set(tuple(b".,;:!?"))
 IS_LETTER = byte_set(tuple(range(97, 123)))
+WORDS_AT_ONCE = 10_000
 WORD_LIST = "word_bpe_49k.json"
 
 
@@ -96,7 +97,7 @@ def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None,
 
     blocks = stored(source.mapInArrow(split, "block long, payload binary, codes binary, places binary, words binary"),
                     "words", by="block")
-    buckets = blocks.count() + 1
+    buckets = bucket_count(blocks)
 
     def ask(batches):
         for batch in batches:
@@ -112,8 +113,11 @@ def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None,
     def encode_words(table: pa.Table) -> pa.Table:
         lists = [unpack(data)["word"].combine_chunks() for data in table["data"].to_pylist()]
         coded = pa.concat_arrays(lists).dictionary_encode()
-        found = _tokenizer(spec).encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)
-        ids = pa.array([x.ids for x in found], pa.list_(pa.int32()))
+        words, parts = coded.dictionary, [pa.array([], pa.list_(pa.int32()))]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            found = _tokenizer(spec).encode_batch(words.slice(at, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)
+            parts.append(pa.array([x.ids for x in found], pa.list_(pa.int32())))
+        ids = pa.concat_arrays(parts)
         out, start = [], 0
         for part in lists:
             out.append(pack(pa.table({"ids": ids.take(coded.indices.slice(start, len(part)))})))
@@ -171,8 +175,8 @@ def decode(rows: DataFrame, tokens: str = "tokens", tokenizer: str | None = None
     def apply(batches):
         pieces = _pieces(spec)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 ids = pc.fill_null(part.column(column), pa.scalar([], part.column(column).type))
                 flat = ids.flatten()
                 flat = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces))), flat, None)

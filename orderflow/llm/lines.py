@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.blocks import (BLOCK_BYTES, NO_ID, expand, expand_keys, in_blocks, squeeze, squeeze_keys,
+from orderflow.llm.blocks import (BLOCK_BYTES, NO_ID, bucket_count, expand, expand_keys, in_blocks, squeeze, squeeze_keys,
                                   stored, unpack)
 from orderflow.llm.text import mix, split_words
 
@@ -110,10 +110,14 @@ def _joined(table: pa.Table) -> tuple[np.ndarray, ...]:
 
 
 def _possible(a, b, size, mark, place, similarity: float) -> np.ndarray:
-    """Whether the entries' sets can reach the similarity, by length, position and mark."""
+    """Whether the entries' sets can reach the similarity if this is their first common word.
+
+    Then they share no word before it, so their lengths from here on bound
+    what they share; the marks bound in how many words they differ.
+    """
     low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
     common = np.ceil(similarity / (1 + similarity) * (low + high) - SLACK).astype(np.int64)
-    rest = np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b])
+    rest = np.minimum(size[a] - place[a], size[b] - place[b])
     return ((low >= similarity * high - SLACK) & (rest >= common)
             & (np.bitwise_count(mark[a] ^ mark[b]) <= low + high - 2 * common))
 
@@ -217,7 +221,7 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     kept = [c for c in docs.columns if c not in (text, *added)]
     source = docs.select(*kept, docs[doc_id].cast("long").alias("__id"), docs[text].alias("__text"))
     blocks = in_blocks(source, "__text", BLOCK_BYTES // 2)
-    counts, buckets = _rarity(blocks), 2 * blocks.count() + 1
+    counts, buckets = _rarity(blocks), bucket_count(blocks)
 
     def columns(sets: LineSets, line: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
         return {"ids": sets.ids[line], "lines": line.astype(np.int32), "sizes": sets.sizes[line].astype(np.int32),

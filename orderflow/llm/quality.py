@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderflow.llm.blocks import pieces
 from orderflow.llm.text import (byte_set, covered, hash_spans, mix, run_places, runs, split_words,
                                 sums)
 
@@ -102,10 +103,10 @@ def quality_rules(docs: DataFrame, text: str = "text", keep: list[str] | None =
 
     def apply(batches):
         for batch in batches:
-            if batch.num_rows:
-                found = measure(batch.column(len(kept)))
+            for part, _ in pieces(batch, len(kept)):
+                found = measure(part.column(len(kept)))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(kept)], *(pa.array(found[n]) for n in names)], names=[*kept, *names])
+                    [*part.columns[:len(kept)], *(pa.array(found[n]) for n in names)], names=[*kept, *names])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
     return source.mapInArrow(apply, f"{fields}, {SCHEMA}" if fields else SCHEMA)

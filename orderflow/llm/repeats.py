@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderflow.llm.blocks import BLOCK_BYTES, NO_ID, answers, in_blocks, key_rows, look_up, shared_keys, unpack
+from orderflow.llm.blocks import BLOCK_BYTES, NO_ID, answers, bucket_count, in_blocks, key_rows, look_up, shared_keys, unpack
 from orderflow.llm.text import Words, covered, run_places, runs, split_words
 
 LEAST_WORDS = 13
@@ -57,7 +57,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     kept = [c for c in docs.columns if c not in added]
     source = docs.select(*kept, docs[doc_id].cast("long").alias("__id"), docs[text].alias("__text"))
     blocks = in_blocks(source, "__text", BLOCK_BYTES // 2)
-    buckets = 2 * blocks.count() + 1
+    buckets = bucket_count(blocks)
 
     def seeds(block, table, row):
         words = split_words(table["__text"])

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.blocks import stored
+from orderflow.llm.blocks import pieces, stored
 from orderflow.llm.components import components, forest
 from orderflow.llm.text import IS_SPACE, split_words
 
@@ -115,8 +115,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     def apply(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for part, _ in pieces(batch, 1):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(fingerprints(part.column(1), shingle))], names=["doc_id", "print"])
 

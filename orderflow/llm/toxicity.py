@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.benchmark import APART
+from orderflow.llm.blocks import pieces
 from orderflow.llm.text import hash_spans, mix, split_words
 
 #: Bounds of the training sample and of the model, whatever the size of the corpus.
@@ -94,7 +95,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
     kept = labelled.where(" and ".join(f"`{c}` is not null" for c in categories))
 
     def hashed(batches):
-        for batch in batches:
+        for batch, _ in (x for whole in batches for x in pieces(whole, 0)):
             hashes, owner = marks(batch.column(0))
             order = np.argsort(owner, kind="stable")
             first = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
@@ -153,8 +154,7 @@ def toxicity(docs: DataFrame, chain: Chain, doc_id: str = "doc_id", text: str =
 
     def apply(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
+            for part, _ in pieces(batch, 1):
                 yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(p) for p in chain(part.column(1)))],
                                                  names=["doc_id", *names])
 
