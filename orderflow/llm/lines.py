@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.blocks import (BLOCK_BYTES, NO_ID, bucket_count, expand, expand_keys, in_blocks, squeeze, squeeze_keys,
                                   stored, unpack)
-from orderflow.llm.text import mix, split_words
+from orderflow.llm.text import flat_bytes, hash_spans, mix, split_words, sums
 
 SIMILARITY = 0.8
 CELLS, SLICES = 1 << 20, 16   # counters that estimate how often a word occurs, in parts
@@ -51,11 +51,17 @@ class LineSets:
         return np.diff(self.first)
 
 
-def line_sets(table: pa.Table, counts: np.ndarray) -> LineSets:
+def line_sets(table: pa.Table, counts: np.ndarray, only: np.ndarray | None = None) -> LineSets:
+    """The block's lines; with ``only``, lines that are not in it get no words."""
     words = split_words(table["__text"], lower=True)
-    size, hashes = int(words.bounds[-1]), words.hashes()
-    breaks = np.concatenate(([0], np.cumsum(words.data[:size] == 0x0A)))
-    line = words.owner() + breaks[words.starts]
+    breaks = np.concatenate(([0], np.cumsum(words.data[:int(words.bounds[-1])] == 0x0A)))
+    line, starts, ends = words.owner() + breaks[words.starts], words.starts, words.ends
+    if only is not None:
+        wanted = np.zeros(table.num_rows + int(breaks[-1]), bool)
+        wanted[only] = True
+        inside = wanted[line]
+        line, starts, ends = line[inside], starts[inside], ends[inside]
+    hashes = hash_spans(words.data, starts, ends)
     doc = np.repeat(np.arange(table.num_rows), np.diff(breaks[words.bounds]) + 1)
     ids = pc.fill_null(table["__id"], NO_ID).to_numpy()[doc]
     if len(doc) < 1 << 24:  # line, rarity and hash fit in one number
@@ -124,15 +130,17 @@ def _possible(a, b, size, mark, place, similarity: float) -> np.ndarray:
 
 def _replies(table: pa.Table, row: np.ndarray, keys: np.ndarray, line: np.ndarray, gone: np.ndarray,
              hit: np.ndarray) -> pa.Table:
-    """For each of the table's rows its entries in ``hit``, by key, and its lines in ``gone``."""
+    """For each of the table's rows its entries in ``hit``, by key, and its lines in ``gone`` or known as repeats."""
     order = np.lexsort((keys, row))
     row, keys, line, gone, hit = row[order], keys[order], line[order], gone[order], hit[order]
     cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
     parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    known = table["repeats"].to_pylist() if "repeats" in table.column_names else [None] * len(parts)
+    known = [expand(x, np.int32) if x else line[:0] for x in known]
     return pa.table({"block": table["block"],
                      "keys": pa.array([squeeze_keys(keys[p][hit[p]]) for p in parts], pa.binary()),
                      "lines": pa.array([squeeze(line[p][hit[p]]) for p in parts], pa.binary()),
-                     "gone": pa.array([squeeze(np.unique(line[p][gone[p]])) for p in parts], pa.binary())})
+                     "gone": pa.array([squeeze(np.union1d(line[p][gone[p]], x)) for p, x in zip(parts, known)], pa.binary())})
 
 
 def _candidates(similarity: float):
@@ -242,19 +250,20 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 order = np.argsort(sets.words[at], kind="stable")
                 at, line = at[order], line[order]
                 rows = _rows(row["block"], buckets, sets.words[at], columns(sets, line, at - sets.first[line]))
-                if rows:
+                if rows:  # a block with a repeat has a line that it repeats, and so a row
+                    rows[0]["repeats"] = squeeze(np.flatnonzero(sets.repeat).astype(np.int32))
                     yield pa.RecordBatch.from_pylist(rows)
 
     def send(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                sets = line_sets(unpack(row["payload"]), counts)
                 keys = np.concatenate([expand_keys(x["keys"]) for x in row["found"]])
                 line = np.concatenate([expand(x["lines"], np.int32) for x in row["found"]]).astype(np.int64)
-                order = np.argsort(keys, kind="stable")
-                keys, line = keys[order], line[order]
                 if not len(keys):
                     continue
+                order = np.argsort(keys, kind="stable")
+                keys, line = keys[order], line[order]
+                sets = line_sets(unpack(row["payload"]), counts, line)
                 sizes = sets.sizes[line]
                 at = _ranges(sets.first[line], sizes)
                 place = (at - np.repeat(sets.first[line], sizes))[sets.words[at] == np.repeat(keys, sizes)]
@@ -266,24 +275,26 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         for batch in batches:
             for row in batch.to_pylist():
                 table = unpack(row["payload"])
-                sets = line_sets(table, counts)
-                gone = sets.repeat.copy()
+                texts = table["__text"].combine_chunks()
+                data, bounds = flat_bytes(texts)
+                first = np.arange(len(bounds)) + np.searchsorted(np.flatnonzero(data[:bounds[-1]] == 0x0A), bounds)
+                gone = np.zeros(first[-1], bool)
                 for x in row["found"] or []:
                     gone[expand(x["gone"], np.int32)] = True
-                first = np.searchsorted(sets.doc, np.arange(table.num_rows + 1))
-                removed = np.bincount(sets.doc[gone], minlength=table.num_rows)
-                texts = table["__text"].to_pylist()
-                for i in np.flatnonzero(removed):
-                    texts[i] = "\n".join(x for x, out in zip(texts[i].split("\n"), gone[first[i]:first[i + 1]]) if not out)
-                n_lines = np.where(table["__text"].is_null().to_numpy(), 0, np.diff(first))
+                removed = sums(gone, first)
+                n_lines = np.where(texts.is_null().to_numpy(zero_copy_only=False), 0, np.diff(first))
+                cut = np.flatnonzero(removed)
+                left = ["\n".join(x for x, out in zip(whole.split("\n"), gone[first[i]:first[i + 1]]) if not out)
+                        for i, whole in zip(cut, texts.take(pa.array(cut)).to_pylist())]
+                texts = pc.replace_with_mask(texts, pa.array(removed > 0), pa.array(left, texts.type))
                 yield pa.RecordBatch.from_arrays(
-                    [*(table[c].combine_chunks() for c in kept), pa.array(texts, pa.string()),
+                    [*(table[c].combine_chunks() for c in kept), texts.cast(pa.string()),
                      pa.array(n_lines, pa.int64()), pa.array(removed, pa.int64())], names=[*kept, text, *added])
 
     def collected(rows: DataFrame, *names: str) -> DataFrame:
         return rows.groupBy("block").agg(F.collect_list(F.struct(*names)).alias("found"))
 
-    possible = stored(blocks.mapInArrow(ask, shape).groupBy("bucket").applyInArrow(_candidates(similarity), answer),
+    possible = stored(blocks.mapInArrow(ask, shape + ", repeats binary").groupBy("bucket").applyInArrow(_candidates(similarity), answer),
                       "candidates")
     similar = (blocks.join(collected(possible, "keys", "lines"), "block").mapInArrow(send, shape + ", words binary")
                .groupBy("bucket").applyInArrow(_confirmed(similarity), answer))
