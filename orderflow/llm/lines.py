@@ -3,9 +3,9 @@
 An exact set-similarity join over the lines' word sets.  Words are ordered by
 rarity over the whole corpus, so two lines above the similarity threshold
 share one of their first, rarest words.  Lines meet on those words; length,
-position and a 64-bit summary of the set rule out most pairs, and the Jaccard
-similarity of the rest is computed exactly.  Blocks send each distinct word
-set once, and get back only which of their lines to remove.
+position and a 64-bit summary of the words that follow rule out most pairs,
+and the Jaccard similarity of the rest is computed exactly.  Blocks send each
+distinct word set once, and get back only which of their lines to remove.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ class LineSets:
     ids: np.ndarray      # document id of each line
     words: np.ndarray
     first: np.ndarray
-    marks: np.ndarray    # parity of the words' hashes, by bit
+    marks: np.ndarray    # parity of the hashes of all words before each place, by bit
     wholes: np.ndarray   # a hash of the whole set
     repeat: np.ndarray   # whether an earlier line of the block has the same set
 
@@ -50,6 +50,10 @@ class LineSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def marks_from(self, line: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Parity of the hashes of the lines' words from the place on, by bit."""
+        return self.marks[self.first[line + 1]] ^ self.marks[self.first[line] + place]
+
 
 def line_sets(table: pa.Table, counts: np.ndarray, only: np.ndarray | None = None) -> LineSets:
     """The block's lines; with ``only``, lines that are not in it get no words."""
@@ -74,10 +78,9 @@ def line_sets(table: pa.Table, counts: np.ndarray, only: np.ndarray | None = Non
     line, hashes = line[new], hashes[new]
     first = np.searchsorted(line, np.arange(len(doc) + 1))
     full = np.flatnonzero(np.diff(first))
-    marks, whole = np.zeros(len(doc), np.uint64), np.zeros(len(doc), np.uint64)
-    repeat = np.zeros(len(doc), bool)
+    marks = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << (hashes & np.uint64(63)))))
+    whole, repeat = np.zeros(len(doc), np.uint64), np.zeros(len(doc), bool)
     if len(full):
-        marks[full] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), first[full])
         whole[full] = np.add.reduceat(mix(hashes), first[full])
         order = full[np.lexsort((full, ids[full], whole[full]))]
         repeat[order[1:]] = whole[order[1:]] == whole[order[:-1]]
@@ -118,14 +121,15 @@ def _joined(table: pa.Table) -> tuple[np.ndarray, ...]:
 def _possible(a, b, size, mark, place, similarity: float) -> np.ndarray:
     """Whether the entries' sets can reach the similarity if this is their first common word.
 
-    Then they share no word before it, so their lengths from here on bound
-    what they share; the marks bound in how many words they differ.
+    Then they share no word before it: all those words count as differences,
+    and their lengths from here on bound what they share.  The marks bound in
+    how many words they differ from here on.
     """
     low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
     common = np.ceil(similarity / (1 + similarity) * (low + high) - SLACK).astype(np.int64)
     rest = np.minimum(size[a] - place[a], size[b] - place[b])
     return ((low >= similarity * high - SLACK) & (rest >= common)
-            & (np.bitwise_count(mark[a] ^ mark[b]) <= low + high - 2 * common))
+            & (np.bitwise_count(mark[a] ^ mark[b]) <= low + high - 2 * common - place[a] - place[b]))
 
 
 def _replies(table: pa.Table, row: np.ndarray, keys: np.ndarray, line: np.ndarray, gone: np.ndarray,
@@ -233,7 +237,7 @@ def unrepeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     def columns(sets: LineSets, line: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
         return {"ids": sets.ids[line], "lines": line.astype(np.int32), "sizes": sets.sizes[line].astype(np.int32),
-                "marks": sets.marks[line], "places": place.astype(np.int32),
+                "marks": sets.marks_from(line, place), "places": place.astype(np.int32),
                 "wholes": sets.wholes[line].astype(np.uint32)}
 
     shape = ("block long, bucket long, keys binary, ids binary, lines binary, sizes binary, marks binary, "

@@ -94,7 +94,7 @@ def test_repeated_passages(docs, texts):
         assert r.n_removed == len(gone) == sum(x.n_words for x in r.repeats)
 
 
-def test_repeated_lines(docs, texts):
+def check_lines(docs, texts):
     got, seen = {r.doc_id: r for r in unrepeated_lines(docs).collect()}, []
     for i in sorted(texts):
         kept = []
@@ -105,6 +105,25 @@ def test_repeated_lines(docs, texts):
             if own:
                 seen.append(own)
         assert got[i].text == (None if texts[i] is None else "\n".join(kept))
+    return sum(r.n_removed for r in got.values())
+
+
+def test_repeated_lines(docs, texts):
+    assert check_lines(docs, texts)
+
+
+def test_long_lines_with_edits_on_both_sides_of_the_threshold(spark):
+    rng, texts = random.Random(11), {}
+    words = [f"w{i}" for i in range(3000)]
+    for base in range(40):
+        line = [words[int(len(words) * rng.random() ** 3)] for _ in range(rng.randint(5, 400))]
+        for _ in range(6):
+            copy, share = list(line), rng.uniform(0, 0.16)
+            for at in rng.sample(range(len(copy)), int(share * len(copy))):
+                copy[at] = rng.choice(words)
+            texts[len(texts)] = " ".join(copy)
+    removed = check_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7), texts)
+    assert 60 < removed < 200
 
 
 def test_near_copies_have_all_links(docs, texts):
