@@ -21,6 +21,7 @@ from orderflow.llm.text import hash_spans, mix, split_words
 
 #: Bounds of the training sample and of the model, whatever the size of the corpus.
 TRAINING_ROWS, TELLING_WORDS, FOLDS, PENALTY = 8000, 200, 5, 1.0
+ROWS_AT_ONCE = 500   # of the sample, while words are counted
 #: Words that tell the kinds of toxic text apart.
 INSULTS = ["idiot", "moron", "clown", "scum", "stupid"]
 CONTEMPT = ["trash", "disgusting", "worthless", "garbage", "pathetic"]
@@ -110,22 +111,36 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
               .mapInArrow(hashed, "words binary, times binary, " + ", ".join(f"`{c}` int" for c in categories)).collect())
     labels = np.array([r[2:] for r in sample], float).reshape(len(sample), len(categories))
     sets = [np.frombuffer(r[0], np.uint64) for r in sample]
+
+    def flat(a: int, b: int) -> tuple[np.ndarray, ...]:
+        """The words of some rows, their weights and the row of each."""
+        times = np.concatenate([np.frombuffer(r[1], np.int32) for r in sample[a:b]])
+        return (np.concatenate(sets[a:b]), np.log1p(times, dtype=np.float32),
+                np.repeat(np.arange(a, a + len(sets[a:b])), [len(x) for x in sets[a:b]]))
+
     if not len(sample):
         return Chain(np.zeros(0, np.uint64), [(c, np.array([-20.0])) for c in categories])
-    words, place = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    score, weight = np.zeros(len(words)), np.log1p(np.concatenate([np.frombuffer(r[1], np.int32) for r in sample]))
-    for column in labels.T:
-        with_, without = (np.bincount(place, weights=(column == v)[owner] * weight, minlength=len(words)) for v in (1, 0))
-        n1, n0 = column.sum(), len(column) - column.sum()
-        gap = with_ / max(1, n1) - without / max(1, n0)
-        score = np.maximum(score, np.abs(gap) / np.sqrt((with_ + without + 5) / len(sets)))
-    chosen = np.sort(np.argsort(-score, kind="stable")[:TELLING_WORDS])
-    column = np.full(len(words), -1)
-    column[chosen] = np.arange(len(chosen))
-    rows = np.zeros((len(sets), len(chosen)))
-    hit = column[place] >= 0
-    rows[owner[hit], column[place][hit]] = weight[hit]
+    words, size = np.unique(np.concatenate(sets)), len(sets)
+    with_ = np.zeros((len(categories), len(words)), np.float32)
+    total = np.zeros(len(words), np.float32)
+    for a in range(0, size, ROWS_AT_ONCE):
+        place, weight, owner = flat(a, a + ROWS_AT_ONCE)
+        place = np.searchsorted(words, place)
+        np.add.at(total, place, weight)
+        for sums, column in zip(with_, labels.T):
+            hit = column[owner] == 1
+            np.add.at(sums, place[hit], weight[hit])
+    score = np.zeros(len(words), np.float32)
+    for sums, column in zip(with_, labels.T):
+        gap = sums / max(1, column.sum()) - (total - sums) / max(1, size - column.sum())
+        score = np.maximum(score, np.abs(gap) / np.sqrt((total + 5) / size))
+    chosen = np.sort(words[np.argsort(-score, kind="stable")[:TELLING_WORDS]])
+    rows = np.zeros((size, len(chosen)))
+    for a in range(0, size if len(chosen) else 0, ROWS_AT_ONCE):
+        found, weight, owner = flat(a, a + ROWS_AT_ONCE)
+        at = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
+        hit = chosen[at] == found
+        rows[owner[hit], at[hit]] = weight[hit]
     models, fold = [], np.arange(len(sets)) % FOLDS
     for name, target in zip(categories, labels.T):
         models.append((name, fit_logistic(rows, target)))
@@ -134,7 +149,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
             if (fold == f).any():
                 unseen[fold == f] = predict(rows[fold == f], fit_logistic(rows[fold != f], target[fold != f]))
         rows = np.column_stack((rows, unseen))
-    return Chain(words[chosen], models)
+    return Chain(chosen, models)
 
 
 def toxicity_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
