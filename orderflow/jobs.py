@@ -20,6 +20,7 @@ from orderflow.operators import quality as Q
 from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
 from orderflow.plans.batch_reports import write_reports
+from orderflow.plans.checked_load import loaded_orders, write_checked_landing
 from orderflow.plans.export import read_orders_csv_export, write_orders_csv
 from orderflow.session import join_path, work_dir
 from orderflow.sources import landing as L
@@ -243,6 +244,13 @@ def _quarantine(spark: SparkSession, tables_dir: str, layout) -> DataFrame:
     return L.quarantined(spark, out)
 
 
+def load_checked_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both landing folders as one order table, without the files that lack their folder's header."""
+    out = work_dir(spark, "checked_landing")
+    write_checked_landing(file_lines(spark, tables_dir), order_files(spark, tables_dir), out)
+    return loaded_orders(spark, out)
+
+
 # -- tables written by batch jobs ------------------------------------------------
 
 def batch_reports_v2(spark: SparkSession, tables_dir: str) -> DataFrame:

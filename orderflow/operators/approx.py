@@ -7,9 +7,8 @@
 * heavy-hitter products: units per product are summed map-side (the groups
   are products, not rows) and only products at or above one percent of all
   units are kept, the total coming from a scalar subquery;
-* distinct clients per day: HyperLogLog++ per day, then an exact count for the
-  days whose estimate is small, where a sketch's few-unit error would be a
-  large relative error.
+* distinct clients per day: one theta sketch a day, which is exact until it is
+  full and has a relative standard error of 0.8% from there on.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_SHARE = 0.01
-EXACT_BELOW = 1_000
+SKETCH_LOG_ENTRIES = 14
 
 
 def approx_distinct_clients(rows: DataFrame) -> DataFrame:
@@ -47,18 +46,10 @@ def heavy_products(rows: DataFrame, key: str = "product_id", share: float = HEAV
     return units.filter(F.col("units") >= total * F.lit(share))
 
 
-def daily_distinct_clients(rows: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct clients per ISO order day; exact where the estimate is small."""
-    dated = rows.select(iso_day("order_date").alias("order_day"), "client_id").filter(
-        F.col("order_day").isNotNull())
-    estimate = dated.groupBy("order_day").agg(
-        F.approx_count_distinct("client_id", DISTINCT_RSD).cast(T.LongType()).alias("estimate"))
-    small_days = estimate.filter(F.col("estimate") < exact_below).select("order_day")
-    exact = (dated.join(small_days, "order_day", "left_semi")
-             .filter(F.col("client_id").isNotNull())
-             .select("order_day", "client_id").distinct()
-             .groupBy("order_day").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimate.join(exact, "order_day", "left")
-            .select("order_day",
-                    F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0)))
-                    .otherwise(F.col("estimate")).cast(T.LongType()).alias("clients")))
+def daily_distinct_clients(rows: DataFrame) -> DataFrame:
+    """Estimated distinct non-null clients per ISO order day."""
+    client = F.concat(F.lit("="), "client_id")  # a sketch skips empty strings
+    return (rows.select(iso_day("order_date").alias("order_day"), client.alias("client"))
+            .filter(F.col("order_day").isNotNull())
+            .groupBy("order_day")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("client", SKETCH_LOG_ENTRIES)).alias("clients")))

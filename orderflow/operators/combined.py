@@ -18,23 +18,23 @@ COMMON_COLUMNS = ["layout", "order_id", "client_id", "client_name", "product_id"
                   "quantity", "unit_price", "total_amount", "order_date", "status"]
 
 
-def v1_as_common(v1: DataFrame) -> DataFrame:
+def v1_as_common(v1: DataFrame, *more: str) -> DataFrame:
     return v1.select(F.lit("v1").alias("layout"), "order_id", "client_id", "client_name",
                      F.lit(None).cast(T.StringType()).alias("product_id"),
                      F.col("product").alias("product_name"), "quantity",
                      F.col("price").alias("unit_price"), F.col("total").alias("total_amount"),
-                     "order_date", "status")
+                     "order_date", "status", *more)
 
 
-def v2_as_common(v2: DataFrame) -> DataFrame:
+def v2_as_common(v2: DataFrame, *more: str) -> DataFrame:
     return v2.select(F.lit("v2").alias("layout"), "order_id", "client_id",
                      F.lit(None).cast(T.StringType()).alias("client_name"), "product_id",
-                     "product_name", "quantity", "unit_price", "total_amount", "order_date", "status")
+                     "product_name", "quantity", "unit_price", "total_amount", "order_date", "status", *more)
 
 
-def union_layouts(v1: DataFrame, v2: DataFrame) -> DataFrame:
-    """Every V1 and V2 row in the common layout, tagged with its layout."""
-    return v1_as_common(v1).unionByName(v2_as_common(v2))
+def union_layouts(v1: DataFrame, v2: DataFrame, *more: str) -> DataFrame:
+    """Every V1 and V2 row in the common layout, tagged with its layout; ``more`` names further columns of both."""
+    return v1_as_common(v1, *more).unionByName(v2_as_common(v2, *more))
 
 
 def sales_by_client_all_layouts(common: DataFrame, sort: bool = True) -> DataFrame:

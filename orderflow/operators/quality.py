@@ -31,15 +31,15 @@ def repeated_orders(rows: DataFrame, version_cols: list[str]) -> DataFrame:
     """Order ids found in two or more rows: copies, distinct files and distinct versions.
 
     A version is one combination of the other columns; nulls equal nulls and
-    NaN equals NaN, as in any Spark grouping.  The distinct counts are planned
-    as an expanded aggregation, combined map-side, with no per-order lists.
+    NaN equals NaN, as in any Spark grouping.  Ids are counted first, so only
+    the rows of repeated ids go through the distinct counts.
     """
-    return (rows.filter(F.col("order_id").isNotNull())
+    again = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2 and order_id is not null")
+    return (rows.join(again, "order_id", "left_semi")
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("file_id").alias("files"),
-                 F.count_distinct(F.struct(*version_cols)).alias("versions"))
-            .filter(F.col("row_count") >= 2))
+                 F.count_distinct(F.struct(*version_cols)).alias("versions")))
 
 
 def amount_mismatch(rows: DataFrame, amount: str, price: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from orderflow import jobs
+from orderflow.operators.approx import daily_distinct_clients
 from tests.helpers import duck
 
 
@@ -52,3 +53,11 @@ def test_daily_distinct_clients(spark, sf001):
             assert got[day] == n
         else:
             assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_daily_distinct_clients_on_odd_rows(spark):
+    rows = [("2025-01-01", "a"), ("2025-01-01", ""), ("2025-01-01", None), ("2025-01-01", "a"), ("2025-01-01", "A"),
+            ("2025-01-02", None), ("soon", "a"), (None, "a")]
+    rows += [("2025-01-03", f"c{i}") for i in range(99)]
+    got = daily_distinct_clients(spark.createDataFrame(rows, "order_date string, client_id string")).collect()
+    assert {str(r.order_day): r.clients for r in got} == {"2025-01-01": 3, "2025-01-02": 0, "2025-01-03": 99}
