@@ -1,13 +1,16 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-The words of a few licence templates form the index.  For each text its
-licence words with the highest IDF over the corpus are looked up; postings
-that agree on where the template would start support a match, and the
-template's key phrase must stand there word for word.
+The words of a few licence templates form the index.  In each text the word
+with the highest IDF of every template's key phrase is looked up, which gives
+the places where the template would start.  The key phrase must stand there
+word for word, and all words of the template that stand in their places
+support the match.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,6 @@ TEMPLATES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms"),
 ]
-RARE_WORDS = 6
 LEAST_SCORE = 0.5
 
 
@@ -44,19 +46,34 @@ def _spaced(phrase: str) -> str:
     return " " + phrase.replace(" ", "  ") + " "
 
 
+def _score(notice: list[str], key: list[str], idf: dict[str, float]) -> Column:
+    """The largest share of a notice's weight that stands in ``words`` around its key phrase; null without the phrase."""
+    if not idf.keys() >= set(key):
+        return F.lit(None).cast("double")
+    key_at = next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
+    rarest = max(range(len(key)), key=lambda i: idf[key[i]])
+    stands = lambda start, at: F.coalesce(F.get("words", start + at) == notice[at], F.lit(False))
+    starts = F.array_compact(F.transform("words", lambda w, i: F.when(w == key[rarest], i - key_at - rarest)))
+    whole = sum(idf.get(w, 0.0) for w in set(notice))
+
+    def share(start: Column) -> Column:
+        places = {w: [at for at, x in enumerate(notice) if x == w] for w in sorted(idf.keys() & set(notice))}
+        return F.least(F.lit(1.0), sum((F.when(reduce(Column.__or__, [stands(start, at) for at in ats]), idf[w]).otherwise(0.0)
+                                        for w, ats in places.items()), F.lit(0.0)) / whole)
+
+    found = F.filter(starts, lambda s: reduce(Column.__and__, [stands(s, key_at + i) for i in range(len(key))]))
+    return F.when(F.array_contains("words", key[rarest]), F.array_max(F.transform(found, share)))
+
+
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score) for every row.
 
     Words are runs of a-z, 0-9 and characters beyond ASCII, after A-Z became
     small.  ``labels`` holds the phrases' labels and those of the templates
     found; ``score`` is the largest share of a found template's weight that
-    supports it, 0 without one.  Null texts have no words; rows that share an
-    id share what the templates find for it.
+    supports it, 0 without one.  Null texts have no words.
     """
-    spark = docs.sparkSession
-    index = [(number, label, word, place) for number, (label, notice, _) in enumerate(TEMPLATES)
-             for place, word in enumerate(notice.split())]
-    vocabulary = F.array(*[F.lit(w) for w in sorted({x[2] for x in index})])
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})])
     plain = F.trim(F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN, " "))
     rows = docs.select(docs[doc_id].alias("doc_id"), plain.alias("plain"))
     spaced = F.when(F.col("plain") == "", "").otherwise(
@@ -83,32 +100,14 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                F.split("plain", " ")).alias("words")), "notices")
 
     total = found.count()
-    weights = (found.select(F.explode("present").alias("word")).groupBy("word").count()
-               .select("word", F.log((F.lit(total) + 1) / F.col("count")).alias("idf")))
-    postings = F.broadcast(stored(spark.createDataFrame(
-        index, "template int, label string, word string, at int").join(weights, "word"), "postings"))
-    whole = postings.select("template", "word", "idf").distinct().groupBy("template").agg(F.sum("idf").alias("whole"))
-    keys = spark.createDataFrame(
-        [(n, key.split(), len(notice[:notice.index(key)].split()))
-         for n, (_, notice, key) in enumerate(TEMPLATES)], "template int, key array<string>, key_at int")
-    words = found.where("words is not null")
-    idf = postings.select("word", "idf").distinct()
-    rare = (words.select("doc_id", F.explode("present").alias("word")).distinct().join(F.broadcast(idf), "word")
-            .groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("idf", "word")), asc=False),
-                                           1, RARE_WORDS).word.alias("rare")))
-    places = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("place"), w.alias("word"))),
-                      lambda x: F.array_contains("rare", x.word))
-    starts = (words.join(rare, "doc_id").select("doc_id", F.inline(places)).join(postings, "word")
-              .groupBy("doc_id", "template", "label", (F.col("place") - F.col("at")).alias("start"), "word")
-              .agg(F.first("idf").alias("idf"))
-              .groupBy("doc_id", "template", "label", "start").agg(F.sum("idf").alias("weight")))
-    start = F.col("start") + F.col("key_at")
-    matched = (starts.join(F.broadcast(keys), "template").join(F.broadcast(whole), "template")
-               .withColumn("score", F.least(F.lit(1.0), F.col("weight") / F.col("whole")))
-               .where(F.col("score") >= LEAST_SCORE).join(words.select("doc_id", "words"), "doc_id")
-               .where((start >= 0) & (F.when(start >= 0, F.slice("words", start + 1, F.size("key"))) == F.col("key")))
-               .groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("score").alias("score")))
-    joined = F.array_join(F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>")))), ",")
-    return found.drop("words", "present").join(matched, "doc_id", "left").select(
+    idf = {r.word: r.idf for r in found.select(F.explode("present").alias("word")).groupBy("word").count()
+           .select("word", F.log((F.lit(total) + 1) / F.col("count")).alias("idf")).collect()}
+    scores = [_score(notice.split(), key.split(), idf) for _, notice, key in TEMPLATES]
+    found = found.withColumn("scores", F.when(F.col("words").isNotNull(), F.array(*scores)))
+    more = F.array_compact(F.array(*[F.when(F.col("scores")[n] >= LEAST_SCORE, label)
+                                     for n, (label, _, _) in enumerate(TEMPLATES)]))
+    score = F.array_max(F.filter("scores", lambda x: x >= LEAST_SCORE))
+    joined = F.array_join(F.array_sort(F.array_union("base", more)), ",")
+    return found.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
-        joined.alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))
+        joined.alias("labels"), F.coalesce(score, F.lit(0.0)).alias("score"))
