@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summary table tbody td "
-             "tfoot th thead title tr ul".split())
-UNSEEN = set("head script style noscript template iframe object svg select button textarea".split())
+             "tfoot th thead tr ul".split())
+UNSEEN = set("title script style noscript template iframe object svg select button textarea".split())
 #: Elements that end an open element of the same kind when they start.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
@@ -55,21 +55,27 @@ class Node:
 
 
 class Tree(HTMLParser):
-    """Block elements of a page; inline elements leave their text in the block around them."""
+    """Block elements of a page; inline elements leave their text in the block around them.
+
+    A head ends at its end tag, at ``<body>`` or at the first element that cannot stand in it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", "", None)
-        self.open, self.links, self.unseen = [("html", self.root)], 0, []
+        self.open, self.links, self.unseen, self.in_head = [("html", self.root)], 0, [], False
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._end_head()
         if self.unseen:
             self.unseen += [tag] * (tag == self.unseen[-1])
             return
-        if tag == "body" and self.open[-1][0] == "head":
-            self.open.pop()
+        if tag == "head":
+            self.in_head = True
+            return
         if tag in UNSEEN:
             self.unseen = [tag]
             return
@@ -78,6 +84,7 @@ class Tree(HTMLParser):
             top.parts.append(" ")
         if tag in VOID or tag == "html":
             return
+        self.in_head = False
         for i in range(len(self.open) - 1, 0, -1):
             kind = self.open[i][0]
             if kind in CLOSES.get(tag, ()) or kind == "p" and tag in BLOCKS:
@@ -98,10 +105,18 @@ class Tree(HTMLParser):
         self.links += tag == "a"
         self.open.append((tag, top))
 
+    def _end_head(self):
+        if self.in_head:   # with whatever was left open in it
+            self.unseen, self.in_head = [], False
+
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
+        if tag not in UNSEEN:   # one that closes itself hides nothing
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if tag == "head":
+            self._end_head()
+            return
         if self.unseen:
             self.unseen = self.unseen[:-1] if tag == self.unseen[-1] else self.unseen
             return
