@@ -35,7 +35,7 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
 
     Of equal payloads of at least ``least_shared`` bytes the one with the
     largest id is a response and the others revisit it.  Rows that share an id
-    share its record name and type; control characters in a URL are dropped.
+    share its record name; control characters in a URL are dropped.
     """
     rows = pages.where(pages[page_id].isNotNull()).select(
         pages[page_id].cast("long").alias("id"), F.regexp_replace(url, "[\\x00-\\x20]", "").alias("url"),
@@ -44,7 +44,7 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
     large = rows.where(F.col("size") >= least_shared).select("id", "digest")
     shared = large.groupBy("digest").agg(F.max("id").alias("original"), F.min("id").alias("least")).where(
         "least < original").drop("least")
-    revisits = stored(large.join(shared, "digest").where("id < original").select("id", "original").distinct(),
+    revisits = stored(large.join(shared, "digest").where("id < original").select("id", "digest", "original").distinct(),
                       "revisits")
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(END))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"),
@@ -61,7 +61,7 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.lit(f"Content-Type: application/http;msgtype=response{END}"),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit(END), block)
-    (rows.join(revisits, "id", "left").select(record.alias("value")).write
+    (rows.join(revisits, ["id", "digest"], "left").select(record.alias("value")).write
      .option("lineSep", END * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
