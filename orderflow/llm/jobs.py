@@ -86,9 +86,8 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each document is toxic, with the probability of each toxicity category."""
+    """Whether each document is toxic, with the probabilities that it is and that it is of good quality."""
     docs = _table(spark, tables_dir, "documents")
-    chain = fit_chain(toxicity_labels(docs, _table(spark, tables_dir, "labels")), ["insult", "contempt", "toxic"])
+    chain = fit_chain(toxicity_labels(docs, _table(spark, tables_dir, "labels")), ["quality", "toxic"])
     return toxicity(docs, chain).select("doc_id", (F.col("toxic") >= 0.5).alias("toxic"),
-                                        F.col("toxic").alias("p_toxic"), F.col("insult").alias("p_insult"),
-                                        F.col("contempt").alias("p_contempt"))
+                                        F.col("toxic").alias("p_toxic"), F.col("quality").alias("p_quality"))

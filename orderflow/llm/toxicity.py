@@ -1,4 +1,4 @@
-"""Toxicity categories, predicted one after another by a chain of linear models.
+"""Labels of texts such as toxicity, predicted one after another by a chain of linear models.
 
 Each category has a logistic model over the counts of telling words or word
 beginnings (as logarithms) and the probabilities of the categories before it.  While training, those
@@ -22,11 +22,6 @@ from orderflow.llm.text import hash_spans, mix, split_words
 #: Bounds of the training sample and of the model, whatever the size of the corpus.
 TRAINING_ROWS, TELLING_WORDS, FOLDS, PENALTY = 8000, 200, 5, 1.0
 ROWS_AT_ONCE = 500   # of the sample, while words are counted
-#: Words that tell the kinds of toxic text apart.
-INSULTS = ["idiot", "moron", "clown", "scum", "stupid"]
-CONTEMPT = ["trash", "disgusting", "worthless", "garbage", "pathetic"]
-
-
 BEGINNINGS = (4, 6, 7)   # bytes; they stand for words that take many endings
 
 
@@ -153,13 +148,11 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
 
 
 def toxicity_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents with ``insult``, ``contempt`` and ``toxic``: the first two are kinds of toxic text."""
-    kind = lambda words: (F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(words)})\b")
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    """Documents that have both labels, ``quality`` and ``toxic``; of several labels for a document the largest counts."""
+    known = labels.where("quality is not null and toxic is not null and doc_id is not null").groupBy("doc_id").agg(
+        F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    return rows.select("doc_id", "text", F.coalesce(kind(INSULTS), F.lit(False)).cast("int").alias("insult"),
-                       F.coalesce(kind(CONTEMPT), F.lit(False)).cast("int").alias("contempt"), "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
 
 def toxicity(docs: DataFrame, chain: Chain, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

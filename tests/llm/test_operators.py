@@ -204,7 +204,7 @@ def test_page_text(spark):
 
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
-    chain = tox.fit_chain(tox.toxicity_labels(docs, labels.where("doc_id % 4 <> 0")), ["insult", "contempt", "toxic"])
+    chain = tox.fit_chain(tox.toxicity_labels(docs, labels.where("doc_id % 4 <> 0")), ["quality", "toxic"])
     known = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
     rows = tox.toxicity(docs, chain).join(known.select("doc_id", "toxic").withColumnRenamed("toxic", "label"), "doc_id").collect()
     assert np.mean([(r.toxic >= 0.5) == (r.label == 1) for r in rows]) > 0.93
