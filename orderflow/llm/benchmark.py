@@ -1,17 +1,19 @@
 """Benchmark passages in documents, found although some of their words were edited.
 
-Windows as long as a benchmark item are embedded by CGK random walks, which
-turn word edits into Hamming distance; samples of the embedding are looked up
-in hash tables of the items, often enough to reach the target recall, and the
-edit distance of each candidate is then computed exactly.  Only windows that
-hold some unedited run of an item's words are embedded: an item within the
+Long items are looked up in parts: if a passage is within the allowed share of
+edits, so is at least one of its parts.  Windows as long as a part are embedded
+by CGK random walks, which turn word edits into Hamming distance; samples of
+the embedding are looked up in hash tables of the parts, with as many walks as
+the part's length and allowed edits need to reach the target recall, and the
+edit distance of each candidate item is then computed exactly.  Only windows
+that hold some unedited run of a part's words are embedded: a part within the
 allowed distance always leaves such a run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import islice
 
 import numpy as np
@@ -23,7 +25,9 @@ from orderflow.llm.text import mix, runs, split_words
 
 LEAST_WORDS = 8          # shorter items are phrases that anyone may write
 EDITS = 0.2              # allowed edits as a share of an item's words
-WALKS, SAMPLES, SAMPLED = 4, 8, 3
+PART_WORDS = 20          # parts have this many words or up to twice as many
+TARGET_RECALL, TRIALS = 0.99, 300   # of parts with all the edits allowed, for each kind of edit
+SAMPLES, SAMPLED = 8, 3  # per walk
 ITEMS_PER_PASS = 20_000
 OUTPUT = "item_id long, first_word long, n_words long, distance long"
 APART = np.ones(256, bool)
@@ -31,11 +35,19 @@ APART[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = Fal
 END, TOP = np.uint64(0), np.uint64(44)
 
 
-def walk_keys(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, n: int) -> np.ndarray:
-    """For each window, one key per walk and sample; windows of n symbols that end at ``stops`` at the latest."""
-    random = np.random.default_rng(n)
-    out = np.full((WALKS * SAMPLES, len(starts)), np.uint64(n))
-    for w in range(WALKS):
+def allowed_edits(n: int) -> int:
+    return int(n * EDITS) if n >= LEAST_WORDS else 0
+
+
+def walk_keys(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, n: int, walks: range) -> np.ndarray:
+    """For each window, one key per walk and sample; windows of n symbols that end at ``stops`` at the latest.
+
+    A sample that reaches beyond its window says little and has the key 0, which matches nothing.
+    """
+    out = np.full((len(walks) * SAMPLES, len(starts)), np.uint64(n))
+    beyond = np.zeros(out.shape, bool)
+    for i, w in enumerate(walks):
+        random = np.random.default_rng((n, w))
         taken = [random.choice(2 * n, SAMPLED, replace=False) for _ in range(SAMPLES)]
         at, last = starts.copy(), np.minimum(starts + n, stops)
         for step in range(max(map(max, taken)) + 1):
@@ -43,10 +55,45 @@ def walk_keys(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, n: int
             symbol = np.where(inside, symbols[np.minimum(at, len(symbols) - 1)], END)
             for s, places in enumerate(taken):
                 if step in places:
-                    row = out[w * SAMPLES + s]
+                    row = out[i * SAMPLES + s]
                     row[:] = mix(row ^ symbol)
-            at += (mix(symbol + np.uint64(step * WALKS + w + 1)) >> np.uint64(63)).astype(np.int64)
-    return mix(out + np.arange(len(out), dtype=np.uint64)[:, None])
+                    beyond[i * SAMPLES + s] |= ~inside
+            at += (mix(symbol + (np.uint64(step) << np.uint64(32)) + np.uint64(w + 1)) >> np.uint64(63)).astype(np.int64)
+    out = mix(out + np.arange(walks.start * SAMPLES, walks.stop * SAMPLES, dtype=np.uint64)[:, None])
+    out[beyond] = 0
+    return out
+
+
+@lru_cache(maxsize=None)
+def walks_needed(n: int) -> int:
+    """Walks that find the target share of made-up passages of n words with all allowed edits, whatever their kind."""
+    edits, random, size = allowed_edits(n), np.random.default_rng(n), 0
+    run = n // (edits + 1)
+    item, gap, texts, windows, owner = np.arange(1, n + 1), np.zeros(n, np.int64), [], [], []
+    for trial in range(3 * TRIALS):
+        places = random.choice(n, edits, replace=False)
+        passage = (np.where(np.isin(item - 1, places), 0, item), np.insert(item, places, 0),
+                   np.delete(item, places))[trial // TRIALS]
+        text = np.concatenate((gap, passage, gap))
+        joined = np.lib.stride_tricks.sliding_window_view((np.diff(text) == 1) & (text[:-1] > 0), run - 1).all(axis=1)
+        at = np.flatnonzero(joined)
+        starts = np.unique(at - text[at] + 1)
+        texts.append(text)
+        windows.append(starts + size)
+        owner.append(np.full(len(starts), trial))
+        size += len(text)
+    text, windows, owner = (np.concatenate(x) for x in (texts, windows, owner))
+    other = text == 0
+    text[other] = n + 1 + np.arange(other.sum())
+    words, text = mix(item.astype(np.uint64)), mix(text.astype(np.uint64))
+    found, walks = np.zeros(3 * TRIALS, bool), 0
+    while found.reshape(3, TRIALS).mean(axis=1).min() < TARGET_RECALL:
+        walk = range(walks, walks + 1)
+        own = walk_keys(words, np.zeros(1, np.int64), np.array([n]), n, walk)
+        asked = walk_keys(text, windows, np.full(len(windows), size), n, walk)
+        found[owner[((asked == own) & (own > 0)).any(axis=0)]] = True
+        walks += 1
+    return walks
 
 
 def closest(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -67,37 +114,42 @@ def closest(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 
 class Items:
-    """Benchmark items as hashed words, with their run and sample tables."""
+    """Benchmark items as hashed words, with the run and sample tables of their parts."""
 
     def __init__(self, rows: list[tuple[int, str]]):
         words = split_words(pa.array([text for _, text in rows], pa.string()), APART, lower=True)
         hashes = words.hashes()
-        self.ids, self.words = [], []
+        self.ids, self.words, parts = [], [], []
         for i, (number, _) in enumerate(rows):
-            if words.counts[i] >= LEAST_WORDS:
+            if (n := int(words.counts[i])) >= LEAST_WORDS:
+                cuts = np.linspace(0, n, max(1, n // PART_WORDS) + 1).astype(np.int64)
+                parts += [(len(self.ids), a, b - a) for a, b in zip(cuts[:-1], cuts[1:])]
                 self.ids.append(number)
                 self.words.append(hashes[words.first[i]:words.first[i + 1]])
-        self.sizes = np.array([len(x) for x in self.words], np.int64)
-        self.edits = (self.sizes * EDITS).astype(np.int64)
+        self.edits = [allowed_edits(len(x)) for x in self.words]
+        self.item, self.offset, self.sizes = np.array(parts, np.int64).reshape(-1, 3).T
+        part_words = [self.words[i][a:a + n] for i, a, n in parts]
         self.runs = {}
-        lengths = self.sizes // (self.edits + 1)
+        lengths = np.array([n // (allowed_edits(n) + 1) for n in self.sizes.tolist()], np.int64)
         for k in np.unique(lengths).tolist():
-            parts = [(runs(self.words[i], k), i) for i in np.flatnonzero(lengths == k)]
-            keys = np.concatenate([x for x, _ in parts])
-            item = np.concatenate([np.full(len(x), i) for x, i in parts])
-            place = np.concatenate([np.arange(len(x)) for x, _ in parts])
+            found = [(runs(part_words[i], k), i) for i in np.flatnonzero(lengths == k)]
+            keys = np.concatenate([x for x, _ in found])
+            part = np.concatenate([np.full(len(x), i) for x, i in found])
+            place = np.concatenate([np.arange(len(x)) for x, _ in found])
             order = np.argsort(keys, kind="stable")
             maybe = np.zeros(1 << 20, bool)
             maybe[keys >> TOP] = True
-            self.runs[k] = keys[order], item[order], place[order], maybe
+            self.runs[k] = keys[order], part[order], place[order], maybe
         self.tables = {}
-        for n in np.unique(self.sizes).tolist():
-            items = np.flatnonzero(self.sizes == n)
-            flat = np.concatenate([self.words[i] for i in items])
-            starts = np.arange(len(items)) * n
-            keys = walk_keys(flat, starts, starts + n, n).ravel()
+        for n in np.unique(self.sizes[self.sizes >= LEAST_WORDS]).tolist():
+            # of the sizes up to the next multiple of five, that one allows the largest share of edits
+            own, walks = np.flatnonzero(self.sizes == n), range(walks_needed(-(-n // 5) * 5))
+            flat = np.concatenate([part_words[i] for i in own])
+            starts = np.arange(len(own)) * n
+            keys = walk_keys(flat, starts, starts + n, n, walks).ravel()
             order = np.argsort(keys, kind="stable")
-            self.tables[n] = keys[order], np.tile(items, WALKS * SAMPLES)[order]
+            order = order[np.searchsorted(keys[order], 1):]
+            self.tables[n] = keys[order], np.tile(own, len(walks) * SAMPLES)[order], walks
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """(row, item id, first word, words, distance): the closest stretch for each text and item found in it."""
@@ -105,35 +157,46 @@ class Items:
         if not len(words.starts) or not self.ids:
             return []
         symbols, owner = words.hashes(), words.owner()
-        windows = []
-        for k, (keys, item, place, maybe) in self.runs.items():
+        windows, pairs = [], [np.zeros((2, 0), np.int64)]
+        for k, (keys, part, place, maybe) in self.runs.items():
             found = runs(symbols, k)
             hit = np.flatnonzero(maybe[found >> TOP])
             low, high = np.searchsorted(keys, found[hit]), np.searchsorted(keys, found[hit], side="right")
             entry, at = _ranges(low, high - low), np.repeat(hit, high - low)
-            windows.append(np.stack((np.maximum(at - place[entry], words.first[owner[at]]), self.sizes[item[entry]])))
+            whole = self.sizes[part[entry]] == k   # short items, for which the run is all there is
+            pairs.append(np.stack((at[whole], part[entry[whole]])))
+            entry, at = entry[~whole], at[~whole]
+            windows.append(np.stack((np.maximum(at - place[entry], words.first[owner[at]]), self.sizes[part[entry]])))
         starts, sizes = np.unique(np.concatenate(windows, axis=1), axis=1)
-        pairs = []
         for n in np.unique(sizes).tolist():
-            own, (keys, items) = starts[sizes == n], self.tables[n]
-            asked = walk_keys(symbols, own, words.first[owner[own] + 1], n)
-            for row in asked:
+            own, (keys, parts, walks) = starts[sizes == n], self.tables[n]
+            for row in walk_keys(symbols, own, words.first[owner[own] + 1], n, walks):
                 low, high = np.searchsorted(keys, row), np.searchsorted(keys, row, side="right")
                 hit = np.flatnonzero(high > low)
                 pairs.append(np.stack((np.repeat(own[hit], (high - low)[hit]),
-                                       items[_ranges(low[hit], (high - low)[hit])])))
-        best = {}
-        for start, i in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist() if pairs else []:
-            text, slack = int(owner[start]), int(self.edits[i])
-            if best.get((text, i), (1,))[0] == 0:
-                continue
+                                       parts[_ranges(low[hit], (high - low)[hit])])))
+        stretches = {}   # of each text and item, those that overlap joined
+        start, part = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        for text, i, start in sorted(zip(owner[start].tolist(), self.item[part].tolist(),
+                                         (start - self.offset[part]).tolist())):
+            slack, known = self.edits[i], stretches.setdefault((text, i), [])
             a = max(int(words.first[text]), start - slack)
-            b = min(int(words.first[text + 1]), start + int(self.sizes[i]) + 2 * slack)
-            distance, begin, stop = closest(self.words[i], symbols[a:b])
-            if distance <= slack:
-                found = (distance, a + begin - int(words.first[text]), stop - begin)
-                best[text, i] = min(best.get((text, i), found), found)
-        return [(text, self.ids[i], first, size, distance) for (text, i), (distance, first, size) in best.items()]
+            b = min(int(words.first[text + 1]), start + len(self.words[i]) + 2 * slack)
+            if known and a < known[-1][1]:
+                known[-1][1] = max(b, known[-1][1])
+            else:
+                known.append([a, b])
+        out = []
+        for (text, i), known in stretches.items():
+            best = (self.edits[i] + 1, 0, 0)
+            for a, b in known:
+                distance, begin, stop = closest(self.words[i], symbols[a:b])
+                best = min(best, (distance, a + begin - int(words.first[text]), stop - begin))
+                if not best[0]:
+                    break
+            if best[0] <= self.edits[i]:
+                out.append((text, self.ids[i], best[1], best[2], best[0]))
+        return out
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
