@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderflow.llm.blocks import pieces
-from orderflow.llm.text import mix, runs, split_words
+from orderflow.llm.text import TO_LOWER, Words, flat_bytes, mix, runs, words_in
 
-LEAST_WORDS = 8          # shorter items are phrases that anyone may write
+LEAST_WORDS = 8          # shorter items must stand word for word
 EDITS = 0.2              # allowed edits as a share of an item's words
 PART_WORDS = 20          # parts have this many words or up to twice as many
 TARGET_RECALL, TRIALS = 0.99, 300   # of parts with all the edits allowed, for each kind of edit
@@ -35,6 +35,31 @@ APART[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = Fal
 END, TOP = np.uint64(0), np.uint64(44)
 
 
+#: Code points of scripts written without spaces, whose characters count as words, and of their punctuation.
+UNSPACED = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3021, 0x302F), (0x3031, 0x30FF),
+            (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)]
+WIDE_MARKS = [(0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20),
+              (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+
+
+def passage_words(texts: pa.Array) -> Words:
+    """The texts' words in lower case; characters of scripts without spaces are words of their own."""
+    data, bounds = flat_bytes(texts)
+    data = TO_LOWER[data]
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return words_in(data, bounds, APART)
+    first, second, third = (data[lead + i].astype(np.int64) for i in range(3))
+    code = np.where(first < 0xF0, (first & 15) << 12 | (second & 63) << 6 | third & 63, 0)
+    among = lambda ranges: reduce(np.logical_or, [(code >= a) & (code <= b) for a, b in ranges])
+    alone, mark = among(UNSPACED) | (first == 0xF0) & (second >= 0xA0), lead[among(WIDE_MARKS)]
+    breaks = np.zeros(len(data), bool)
+    breaks[lead[alone]] = breaks[lead[alone] + 3 + (first[alone] >= 0xF0)] = True
+    for i in range(3):
+        data[mark + i] = 0x20
+    return words_in(data, bounds, APART, breaks)
+
+
 def allowed_edits(n: int) -> int:
     return int(n * EDITS) if n >= LEAST_WORDS else 0
 
@@ -117,11 +142,11 @@ class Items:
     """Benchmark items as hashed words, with the run and sample tables of their parts."""
 
     def __init__(self, rows: list[tuple[int, str]]):
-        words = split_words(pa.array([text for _, text in rows], pa.string()), APART, lower=True)
+        words = passage_words(pa.array([text for _, text in rows], pa.string()))
         hashes = words.hashes()
         self.ids, self.words, parts = [], [], []
         for i, (number, _) in enumerate(rows):
-            if (n := int(words.counts[i])) >= LEAST_WORDS:
+            if n := int(words.counts[i]):
                 cuts = np.linspace(0, n, max(1, n // PART_WORDS) + 1).astype(np.int64)
                 parts += [(len(self.ids), a, b - a) for a, b in zip(cuts[:-1], cuts[1:])]
                 self.ids.append(number)
@@ -153,7 +178,7 @@ class Items:
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """(row, item id, first word, words, distance): the closest stretch for each text and item found in it."""
-        words = split_words(texts, APART, lower=True)
+        words = passage_words(texts)
         if not len(words.starts) or not self.ids:
             return []
         symbols, owner = words.hashes(), words.owner()
@@ -216,10 +241,11 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     """(doc_id, item_id, first_word, n_words, distance): the closest passage for each document and item in it.
 
     Words are runs of letters, digits and characters beyond ASCII, in lower
-    case.  An item counts as found if at most a fifth of its words were
-    edited.  Items are the query set: they are taken in passes of bounded
-    size, each over all documents.  Null texts and items hold nothing, items
-    under ``LEAST_WORDS`` words are left out, repeated rows are all reported.
+    case; in scripts without spaces each character is a word.  An item counts
+    as found if at most a fifth of its words were edited, one under
+    ``LEAST_WORDS`` words only if none was.  Items are the query set: they are taken in passes of bounded
+    size, each over all documents.  Null texts and items hold nothing, repeated
+    rows are all reported.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -24,3 +24,15 @@ def test_passages_with_all_allowed_edits_reach_the_target_recall(kind, size):
         texts.append(" ".join([word() for _ in range(30)] + words + [word() for _ in range(30)]))
     found = {(row, item) for row, item, *_ in Items([(i, " ".join(x)) for i, x in items]).matches(pa.array(texts))}
     assert found <= {(i, i) for i in range(200)} and len(found) >= (TARGET_RECALL - 0.01) * 200
+
+
+def test_short_items_are_found_word_for_word():
+    items = Items([(1, "Who wrote Hamlet?"), (2, "Why?"), (3, "..."), (4, "Name the capital of France")])
+    assert sorted(items.matches(pa.array(["So: who wrote hamlet", "who wrote", "name the capital of Spain", "Why not"]))) == [
+        (0, 1, 1, 3, 0), (3, 2, 0, 1, 0)]
+
+
+def test_scripts_without_spaces_are_cut_into_characters():
+    items = Items([(1, "水在标准大气压下的沸点是多少摄氏度？"), (2, "日本の首都は？")])
+    texts = ["问题：水在标准大气压下的沸点为多少摄氏度。答案", "Q1日本の首都は、東京です", "日本の首相は"]
+    assert sorted(items.matches(pa.array(texts))) == [(0, 1, 2, 17, 1), (1, 2, 1, 6, 0)]
