@@ -1,12 +1,12 @@
-"""Removal of passages that repeat across documents, by seed and extend.
+"""Removal of passages that repeat across documents, proposed by shared anchors.
 
 Every document gives winnowed anchors: of all short word runs inside a window
 of the least passage length, the one with the smallest hash.  Two documents
-that share a passage of that length share an anchor in it.  Documents are
-joined on their anchors; around each shared anchor the match is extended both
-ways, as far as full-length windows still occur elsewhere, and the union of
-these windows is the maximal repeat.  The copy in the document with the
-smallest id stays.
+that share a passage of that length share an anchor in it.  Only windows
+of that length around a shared anchor are looked up as a whole.  What is
+removed is the union of the windows that an earlier document holds; its
+neighbouring windows may come from different documents.  The copy in the
+document with the smallest id stays.
 """
 
 from __future__ import annotations
