@@ -14,6 +14,7 @@ from orderflow.llm.quality import quality_rules
 from orderflow.llm.repeats import repeated_passages
 from orderflow.llm.simhash import near_duplicates
 from orderflow.llm.toxicity import fit_chain, toxicity, toxicity_labels
+from orderflow.llm.vectors import near_vectors
 from orderflow.llm.warc import read_warc, write_warc
 from orderflow.session import work_dir
 
@@ -91,3 +92,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain = fit_chain(toxicity_labels(docs, _table(spark, tables_dir, "labels")), ["quality", "toxic"])
     return toxicity(docs, chain).select("doc_id", (F.col("toxic") >= 0.5).alias("toxic"),
                                         F.col("toxic").alias("p_toxic"), F.col("quality").alias("p_quality"))
+
+
+def vector_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's links to near copies of the same label, and the group they form."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
