@@ -11,20 +11,27 @@ notebook calls; the operators they wire together live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.layouts import V1, V2
 from orderflow.operators import approx as A
+from orderflow.operators import clients as CL
 from orderflow.operators import combined as C
 from orderflow.operators import history as H
 from orderflow.operators import quality as Q
 from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
+from orderflow.operators import versions as V
+from orderflow.operators.baskets import DEFAULT_COMPANIONS, also_bought
 from orderflow.plans.batch_reports import write_reports
 from orderflow.plans.checked_load import loaded_orders, write_checked_landing
+from orderflow.plans import migrate as M
 from orderflow.plans.export import read_orders_csv_export, write_orders_csv
+from orderflow.plans.refresh import StoredOrders, daily_change
 from orderflow.session import join_path, work_dir
 from orderflow.sources import landing as L
-from orderflow.sources.tables import file_lines, order_files, orders
+from orderflow.sources.multiline import read_multiline
+from orderflow.sources.tables import file_lines, order_files, orders, read_table
 
 
 # -- the seven reports and the statistics, V1 --------------------------------
@@ -197,6 +204,45 @@ def unparsable_dates_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.unparsable_dates(orders(spark, tables_dir, V2))
 
 
+# -- versions of orders, and the two archives side by side -----------------------
+
+def _arrived(spark: SparkSession, tables_dir: str, layout) -> DataFrame:
+    return H.with_arrival(orders(spark, tables_dir, layout, positions=True), order_files(spark, tables_dir))
+
+
+def order_history_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.order_history(_arrived(spark, tables_dir, V2), V2)
+
+
+def reconcile_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.reconcile(_arrived(spark, tables_dir, V1), _arrived(spark, tables_dir, V2))
+
+
+def migrate_v1_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every V1 order in the V2 layout; orders without a clear product id are set aside."""
+    out = work_dir(spark, "migrated_v1")
+    M.write_migrated(orders(spark, tables_dir, V1, positions=True), orders(spark, tables_dir, V2), out)
+    return M.all_orders(spark, out)
+
+
+# -- products and clients -----------------------------------------------------------
+
+def also_bought_products_v2(spark: SparkSession, tables_dir: str, k: int = DEFAULT_COMPANIONS) -> DataFrame:
+    return also_bought(orders(spark, tables_dir, V2), k)
+
+
+def client_value_scores_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.client_value_scores(H.current_orders(_arrived(spark, tables_dir, V2), V2))
+
+
+def client_retention_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.client_retention(orders(spark, tables_dir, V2))
+
+
+def client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.client_directory(orders(spark, tables_dir, V1), orders(spark, tables_dir, V2))
+
+
 # -- approximate answers -------------------------------------------------------
 
 def approx_distinct_clients_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +297,20 @@ def load_checked_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_orders(spark, out)
 
 
+def load_multiline_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_multiline(read_table(spark, tables_dir, "multiline_files"), V2)
+
+
+def nightly_refresh_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the checked landing files into the stored orders; return what that changed, day by day."""
+    stored = StoredOrders(work_dir(spark, "current_orders_v2"), V2)
+    stored.merge(_arrived(spark, tables_dir, V2))
+    before = stored.read(spark)
+    landed = load_checked_landing(spark, tables_dir).filter(F.col("layout") == V2.name)
+    stored.merge(H.with_arrival(landed, order_files(spark, tables_dir)))
+    return daily_change(before, stored.read(spark))
+
+
 # -- tables written by batch jobs ------------------------------------------------
 
 def batch_reports_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
