@@ -98,6 +98,11 @@ def with_position(layout: Layout) -> T.StructType:
     return T.StructType(list(layout.schema.fields) + POSITION_FIELDS)
 
 
+def with_arrival_time(layout: Layout) -> T.StructType:
+    """The layout's columns with their source position and when that file arrived."""
+    return with_position(layout).add("arrived_at", T.TimestampType())
+
+
 def layout_for(version) -> Layout:
     """Return the layout for ``1``/``"v1"`` or ``2``/``"v2"``.
 

@@ -17,13 +17,9 @@ class ReplacedTable:
     def __init__(self, path: str):
         self.log = BatchLog(path)
 
-    def versions(self, spark: SparkSession) -> list[tuple[int, str]]:
-        return self.log.committed(spark)
-
     def replace(self, df: DataFrame) -> str:
-        done = self.versions(df.sparkSession)
-        version = done[-1][0] + 1 if done else 0
-        return self.log.write(df, version)
+        last = self.log.newest(df.sparkSession)
+        return self.log.write(df, last[0] + 1 if last else 0)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return self.log.latest_snapshot(spark, schema)

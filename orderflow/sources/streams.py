@@ -1,28 +1,28 @@
 """Streams of order rows: typed archive files as they arrive, and landing lines with positions.
 
 ``stream_archive`` follows a folder of Parquet files holding typed rows (the
-layout's columns plus ``file_id`` and ``line_no``); new files are read in the
-order of their modification time.
+layout's columns plus ``file_id``, ``line_no`` and ``arrived_at``); new files
+are read in the order of their modification time.
 
-``stream_landing_lines`` follows a landing folder of raw CSV files and gives
-one row per line with its file name and 1-based line number, so the typed rows
-keep their source position.  Each file is read whole by one task (Spark's
-``wholetext`` mode), which bounds a single landing file at about 1 GB.
+``stream_landing_lines`` follows a landing folder of raw CSV files line by line.
+Large files are split over tasks; ``numbered`` then gives every line of a
+micro-batch its file name and 1-based line number, so the typed rows keep
+their source position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.layouts import Layout, with_position
+from orderflow.layouts import Layout, with_arrival_time
 from orderflow.sources.csv_files import SEEN_PATHS_MAX_AGE
 
 
 def stream_archive(spark: SparkSession, folder: str, layout: Layout,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    r = spark.readStream.schema(with_position(layout)).option("maxFileAge", SEEN_PATHS_MAX_AGE)
+    r = spark.readStream.schema(with_arrival_time(layout)).option("maxFileAge", SEEN_PATHS_MAX_AGE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return r.parquet(folder)
@@ -42,20 +42,33 @@ def file_name(path: str) -> Column:
     return F.url_decode(F.replace(F.regexp_extract(path, r"([^/]*)$", 1), F.lit("+"), F.lit("%2B")))
 
 
-def lines_of_files(files_text: DataFrame) -> DataFrame:
-    """(file_name, line_no, text) from a DataFrame of whole files (``value``, ``file_path``)."""
-    return (files_text
-            .select(file_name("file_path").alias("file_name"),
-                    F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "text"))
-            .select("file_name", (F.col("pos") + 1).cast(T.IntegerType()).alias("line_no"), "text"))
-
-
 def stream_landing_lines(spark: SparkSession, folder: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    # format("text").load(), not .text(): the latter resets wholetext to false.
-    r = (spark.readStream.format("text").option("wholetext", "true")
+    """(text, file_path, block): the lines of a watched folder, read in blocks by many tasks.
+
+    ``block`` is where the block starts in its file; ``numbered`` turns it
+    into line numbers.
+    """
+    r = (spark.readStream.format("text").option("lineSep", "\n")
          .option("maxFileAge", SEEN_PATHS_MAX_AGE))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    whole = r.load(folder).select("value", F.col("_metadata.file_path").alias("file_path"))
-    return lines_of_files(whole)
+    return r.load(folder).select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file_path"),
+                                 F.col("_metadata.file_block_start").alias("block"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, text) for one batch of landing lines.
+
+    Lines are numbered within their block, and what a file's earlier blocks
+    hold is added.  The lines must come as the file scan gives them, a block's
+    lines in order.
+    """
+    place = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("_order"))
+    counts = lines.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("file_path", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return (lines.withColumn("_order", F.monotonically_increasing_id()).withColumn("place", place)
+            .join(before, ["file_path", "block"])
+            .select(file_name("file_path").alias("file_name"), (F.col("before") + F.col("place")).cast(T.IntegerType()).alias("line_no"),
+                    "text"))

@@ -31,7 +31,7 @@ from orderflow.layouts import Layout
 from orderflow.operators import combined as C
 from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
-from orderflow.operators.history import ARRIVAL, with_arrival
+from orderflow.operators.history import ARRIVAL
 from orderflow.session import join_path
 from orderflow.streaming.queries import (query_conf, start_changes, start_feed, start_increments,
                                          start_snapshots, state_partitions)
@@ -167,7 +167,7 @@ def client_changes(layout: Layout) -> LiveReport:
                       keys=list(layout.client_keys))
 
 
-def first_arrivals(layout: Layout, files: DataFrame) -> LiveReport:
+def first_arrivals(layout: Layout) -> LiveReport:
     """The first row of every order id (null is one id), whatever the batching.
 
     State per order id holds its earliest row by arrival (``min_by`` over
@@ -175,15 +175,14 @@ def first_arrivals(layout: Layout, files: DataFrame) -> LiveReport:
     later batch never replaces it; update mode writes the ids a batch touched.
     """
     def build(s: DataFrame) -> DataFrame:
-        arrived = with_arrival(s, files)
         key = F.struct(*[F.col(c) for c in ARRIVAL])
-        return (arrived.groupBy("order_id").agg(F.min_by(F.struct(*layout.columns), key).alias("row"))
+        return (s.groupBy("order_id").agg(F.min_by(F.struct(*layout.columns), key).alias("row"))
                 .select("row.*"))
 
     return LiveReport(f"stream_dedup_orders_{layout.name}", build, "changes", keys=["order_id"])
 
 
-def current_orders(layout: Layout, files: DataFrame) -> LiveReport:
+def current_orders(layout: Layout) -> LiveReport:
     """The table of current orders, kept live: each arriving version of an order id replaces the last.
 
     State per order id holds its latest row by arrival (``max_by``), so a
@@ -191,9 +190,8 @@ def current_orders(layout: Layout, files: DataFrame) -> LiveReport:
     rows without an order id are not merged.
     """
     def build(s: DataFrame) -> DataFrame:
-        arrived = with_arrival(s, files).filter(F.col("order_id").isNotNull())
         key = F.struct(*[F.col(c) for c in ARRIVAL])
-        return (arrived.groupBy("order_id").agg(F.max_by(F.struct(*layout.columns), key).alias("row"))
+        return (s.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max_by(F.struct(*layout.columns), key).alias("row"))
                 .select("row.*"))
 
     return LiveReport(f"stream_upsert_orders_{layout.name}", build, "changes", keys=["order_id"])
@@ -224,11 +222,8 @@ def daily_sales_watermarked(layout: Layout, delay: str = WATERMARK_DELAY) -> Liv
                       conf=dict(CURRENT_WATERMARK_FOR_LATE_ROWS))
 
 
-def per_file_increments(layout: Layout, files: DataFrame) -> LiveReport:
+def per_file_increments(layout: Layout) -> LiveReport:
     """Rows, orders and revenue each batch added per file; summed per file when read."""
-    def build(s: DataFrame) -> DataFrame:
-        return with_arrival(s, files)
-
     def per_batch(batch: DataFrame) -> DataFrame:
         dec, dbl = exact_sum_parts(layout.amount)
         return batch.groupBy("file_id", "arrived_at").agg(
@@ -241,7 +236,7 @@ def per_file_increments(layout: Layout, files: DataFrame) -> LiveReport:
             F.sum("order_count").cast(T.LongType()).alias("order_count"),
             parts_to_double(F.sum("revenue_exact"), F.sum("revenue_other")).alias("revenue"))
 
-    return LiveReport(f"stream_sales_per_file_{layout.name}", build, "increments",
+    return LiveReport(f"stream_sales_per_file_{layout.name}", lambda s: s, "increments",
                       per_batch=per_batch, combine=combine)
 
 

@@ -1,7 +1,7 @@
 """Durable sinks for streaming results.
 
 ``BatchLog`` keeps one folder per micro-batch output plus a manifest that
-lists the finished folders.  A batch is written to a fresh folder first and
+names the finished folders.  A batch is written to a fresh folder first and
 recorded in the manifest only after the write succeeded, so a reader that
 goes through the manifest never sees a half-written batch; a replayed batch
 (after a failure) writes a new folder and its newer manifest entry wins.
@@ -32,7 +32,9 @@ from orderflow.session import join_path
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                 T.StructField("folder", T.StringType()),
-                                T.StructField("written_at", T.TimestampType())])
+                                T.StructField("written_at", T.TimestampType()),
+                                T.StructField("merged", T.BooleanType())])
+MERGE_EVERY = 100  # batches of changes between two merged copies of a keyed table
 
 
 class BatchLog:
@@ -40,31 +42,43 @@ class BatchLog:
         self.path = path.rstrip("/")
         self.manifest = join_path(self.path, "manifest")
 
-    def write(self, df: DataFrame, batch_id: int) -> str:
+    def write(self, df: DataFrame, batch_id: int, merged: bool = False) -> str:
+        """Write a batch, or with ``merged`` what all batches up to it come to."""
         spark = df.sparkSession
-        folder = join_path(self.path, "batches", f"batch-{int(batch_id):012d}-{uuid.uuid4().hex[:12]}")
+        folder = join_path(self.path, "merged" if merged else "batches",
+                           f"batch-{int(batch_id):012d}-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(folder)
-        entry = spark.createDataFrame([(int(batch_id), folder, _dt.datetime.now(_dt.timezone.utc))],
+        entry = spark.createDataFrame([(int(batch_id), folder, _dt.datetime.now(_dt.timezone.utc), merged)],
                                       MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.manifest)
         return folder
 
-    def committed(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """(batch_id, folder) of every finished batch, the newest attempt of each."""
+    def _entries(self, spark: SparkSession, merged: bool = False) -> DataFrame:
+        """The manifest: (batch_id, folder, written_at) of every finished write."""
         try:
             m = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
         except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":  # no batch has finished yet
-                return []
-            raise
-        newest = m.groupBy("batch_id").agg(F.max_by("folder", "written_at").alias("folder"))
-        return sorted((r["batch_id"], r["folder"]) for r in newest.collect())
+            if e.getCondition() != "PATH_NOT_FOUND":  # else no batch has finished yet
+                raise
+            m = spark.createDataFrame([], MANIFEST_SCHEMA)
+        return m.filter(F.coalesce("merged", F.lit(False)) == merged).drop("merged")
+
+    def _finished(self, spark: SparkSession) -> DataFrame:
+        """(batch_id, folder): the newest attempt of each batch."""
+        return self._entries(spark).groupBy("batch_id").agg(F.max_by("folder", "written_at").alias("folder"))
+
+    def newest(self, spark: SparkSession, merged: bool = False) -> tuple[int, str] | None:
+        """(batch_id, folder) of the last finished batch, or of the last merged copy."""
+        last = self._entries(spark, merged).agg(F.max(F.struct("batch_id", "written_at", "folder")).alias("last")).first()["last"]
+        return last and (last["batch_id"], last["folder"])
+
+    def committed(self, spark: SparkSession, after: int = -1) -> list[tuple[int, str]]:
+        """(batch_id, folder) of the finished batches after the given one."""
+        return sorted((r["batch_id"], r["folder"]) for r in self._finished(spark).filter(F.col("batch_id") > after).collect())
 
     def latest_snapshot(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        done = self.committed(spark)
-        if not done:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(done[-1][1])
+        last = self.newest(spark)
+        return spark.read.schema(schema).parquet(last[1]) if last else spark.createDataFrame([], schema)
 
     def all_batches(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Every finished batch's rows with a ``batch_id`` column.
@@ -72,32 +86,43 @@ class BatchLog:
         All batch folders are read with one glob; a join with the manifest's
         finished folders drops unfinished and superseded attempts.
         """
-        done = self.committed(spark)
-        out_schema = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        if not done:
-            return spark.createDataFrame([], out_schema)
-        finished = spark.createDataFrame([(b, f.rstrip("/").rsplit("/", 1)[-1]) for b, f in done],
-                                         "batch_id long, folder_name string")
-        rows = spark.read.schema(schema).parquet(join_path(self.path, "batches", "batch-*"))
-        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(batch-[^/]+)/[^/]*$", 1)
-        return (rows.select(*schema.fieldNames(), folder.alias("folder_name"))
-                .join(finished, "folder_name").select(*schema.fieldNames(), "batch_id"))
+        if self.newest(spark) is None:
+            return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+        return self._with_batch(spark.read.schema(schema).parquet(join_path(self.path, "batches", "batch-*")),
+                                self._finished(spark), schema)
+
+    def _with_batch(self, rows: DataFrame, finished: DataFrame, schema: T.StructType) -> DataFrame:
+        name = lambda path: F.regexp_extract(path, r"/(batch-[^/]+)(?:/[^/]*)?$", 1).alias("folder_name")
+        return (rows.select(*schema.fieldNames(), name("_metadata.file_path"))
+                .join(finished.select("batch_id", name("folder")), "folder_name").select(*schema.fieldNames(), "batch_id"))
 
 
 class KeyedTable:
-    """A table keyed by some columns, kept as a log of per-batch changed rows."""
+    """A table keyed by some columns, kept as a log of per-batch changed rows.
+
+    Every ``merge_every`` batches the log is merged into one copy of the whole
+    table, so a read touches the newest copy and the few batches after it.
+    """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], merge_every: int = MERGE_EVERY):
         self.log = BatchLog(path)
-        self.keys = list(keys)
+        self.keys, self.merge_every = list(keys), merge_every
 
     def write_changes(self, changes: DataFrame, batch_id: int) -> None:
         self.log.write(changes, batch_id)
+        merged = self.log.newest(changes.sparkSession, merged=True)
+        if batch_id - (merged[0] if merged else -1) >= self.merge_every:
+            self.log.write(self.current(changes.sparkSession, changes.schema), batch_id, merged=True)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Per key, the row of the newest batch that changed it (null keys included)."""
-        rows = self.log.all_batches(spark, schema)
-        cols = schema.fieldNames()
-        return (rows.groupBy(*self.keys)
-                .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("row"))
-                .select("row.*"))
+        merged, cols = self.log.newest(spark, merged=True), schema.fieldNames()
+        later = self.log.committed(spark, merged[0] if merged else -1)
+        rows = [spark.read.schema(schema).parquet(merged[1]).withColumn("batch_id", F.lit(merged[0]).cast("long"))] if merged else []
+        if later:
+            finished = spark.createDataFrame(later, "batch_id long, folder string")
+            rows.append(self.log._with_batch(spark.read.schema(schema).parquet(*[f for _, f in later]), finished, schema))
+        if not rows:
+            return spark.createDataFrame([], schema)
+        both = rows[0].unionByName(rows[1]) if len(rows) > 1 else rows[0]
+        return (both.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("row")).select("row.*"))

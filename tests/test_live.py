@@ -14,7 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.layouts import V2, with_position
+from orderflow.layouts import V2, with_arrival_time
 from orderflow.operators import history as H
 from orderflow.operators import reports as R
 from orderflow.sources.streams import stream_archive
@@ -34,22 +34,21 @@ FILES = {
 
 
 def _rows(file_id):
-    return [(*r[:2], r[2], f"name-{r[2]}", *r[3:], file_id, i + 2) for i, r in enumerate(FILES[file_id][1])]
+    return [(*r[:2], r[2], f"name-{r[2]}", *r[3:], file_id, i + 2, FILES[file_id][0])
+            for i, r in enumerate(FILES[file_id][1])]
 
 
 @pytest.fixture()
 def setup(spark):
     work = tempfile.mkdtemp(prefix="orderflow-live-")
     incoming = os.path.join(work, "incoming")
-    files = spark.createDataFrame([(fid, "orders2", f"f{fid}.csv", FILES[fid][0]) for fid in FILES],
-                                  "file_id long, folder string, file_name string, arrived_at timestamp")
-    everything = spark.createDataFrame([r for fid in FILES for r in _rows(fid)], with_position(V2))
-    return work, incoming, files, everything
+    everything = spark.createDataFrame([r for fid in FILES for r in _rows(fid)], with_arrival_time(V2))
+    return work, incoming, everything
 
 
 def _stage(spark, incoming, file_id):
     path = os.path.join(incoming, f"{file_id:04d}.parquet")
-    spark.createDataFrame(_rows(file_id), with_position(V2)).coalesce(1).write.parquet(path)
+    spark.createDataFrame(_rows(file_id), with_arrival_time(V2)).coalesce(1).write.parquet(path)
     stamp = 1_700_000_000 + 10 * file_id
     for name in os.listdir(path):
         os.utime(os.path.join(path, name), (stamp, stamp))
@@ -60,7 +59,7 @@ def _run_in_two_parts(spark, report, incoming, out, first, second, per_trigger=1
         for fid in ids:
             _stage(spark, incoming, fid)
         report.run(stream_archive(spark, incoming + "/*", V2, per_trigger), out, {"availableNow": True}, 2)
-    return report.result(spark, out, with_position(V2))
+    return report.result(spark, out, with_arrival_time(V2))
 
 
 def _canon(df):
@@ -72,23 +71,23 @@ def _canon(df):
 
 
 @pytest.mark.parametrize("make,batch", [
-    (lambda files: live.product_summary(V2), lambda rows, files: R.sales_by_product(rows, V2)),
-    (lambda files: live.client_changes(V2), lambda rows, files: R.sales_by_client(rows, V2)),
-    (lambda files: live.statistics(V2), lambda rows, files: R.order_statistics(rows, V2)),
-    (lambda files: live.high_value_feed(V2, 8), lambda rows, files: R.high_value_orders(rows, V2, 8)),
-    (lambda files: live.first_arrivals(V2, files),
-     lambda rows, files: H.first_arrival(H.with_arrival(rows, files), V2.columns)),
-    (lambda files: live.current_orders(V2, files),
-     lambda rows, files: H.current_orders(H.with_arrival(rows, files), V2)),
+    (lambda: live.product_summary(V2), lambda rows: R.sales_by_product(rows, V2)),
+    (lambda: live.client_changes(V2), lambda rows: R.sales_by_client(rows, V2)),
+    (lambda: live.statistics(V2), lambda rows: R.order_statistics(rows, V2)),
+    (lambda: live.high_value_feed(V2, 8), lambda rows: R.high_value_orders(rows, V2, 8)),
+    (lambda: live.first_arrivals(V2),
+     lambda rows: H.first_arrival(rows, V2.columns)),
+    (lambda: live.current_orders(V2),
+     lambda rows: H.current_orders(rows, V2)),
 ], ids=["products", "client_changes", "statistics", "feed", "first_arrivals", "current_orders"])
 def test_live_equals_batch(spark, setup, make, batch):
-    work, incoming, files, everything = setup
-    got = _run_in_two_parts(spark, make(files), incoming, os.path.join(work, "out"), [1, 2], [3])
-    assert _canon(got) == _canon(batch(everything, files))
+    work, incoming, everything = setup
+    got = _run_in_two_parts(spark, make(), incoming, os.path.join(work, "out"), [1, 2], [3])
+    assert _canon(got) == _canon(batch(everything))
 
 
 def test_watermark_drops_late_days(spark, setup):
-    work, incoming, files, everything = setup
+    work, incoming, everything = setup
     got = _run_in_two_parts(spark, live.daily_sales_watermarked(V2), incoming, os.path.join(work, "out"),
                             [1, 2], [3])
     # File 3 comes after days up to 2026-01-20, so its watermark is 2026-01-17:
@@ -101,8 +100,8 @@ def test_watermark_drops_late_days(spark, setup):
 
 
 def test_per_file_increments(spark, setup):
-    work, incoming, files, everything = setup
-    report = live.per_file_increments(V2, files)
+    work, incoming, everything = setup
+    report = live.per_file_increments(V2)
     got = _run_in_two_parts(spark, report, incoming, os.path.join(work, "out"), [1, 2], [3], per_trigger=2)
     by_file = {r["file_id"]: r for r in got.collect()}
     assert {f: r["row_count"] for f, r in by_file.items()} == {1: 3, 2: 2, 3: 3}

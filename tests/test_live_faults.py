@@ -64,3 +64,19 @@ def test_sums_keep_small_and_large_amounts(spark):
     assert total(3e15, 0.25).s == 3e15 + 0.25
     assert total(0.1, 0.2, -0.3).s == 0.0
     assert total(None, 4.0).m == 4.0
+
+
+def test_several_tasks_number_the_lines_of_one_file(spark, tmp_path):
+    landing, table = tmp_path / "landing2", str(tmp_path / "table")
+    put(landing, "large.csv", *range(3000))
+    put(landing, "small.csv", 9000)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    try:
+        start_ingest(spark, str(landing), V2, table, str(tmp_path / "checkpoint"), ONCE).awaitTermination()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    rows = ingested(spark, table, V2, registered(spark, "large.csv", "small.csv")).collect()
+    assert sorted((r.file_id, r.line_no, r.order_id) for r in rows) == [*((0, i + 2, i) for i in range(3000)), (1, 2, 9000)]

@@ -76,3 +76,14 @@ def test_upsert_is_idempotent(spark):
     want = [(1, "Completed"), (2, "Pending")]
     for df in (once, twice, again):
         assert sorted((r["order_id"], r["status"]) for r in df.collect()) == want
+
+
+def test_reading_a_keyed_table_touches_only_its_newest_copy_and_later_batches(spark):
+    table = KeyedTable(tempfile.mkdtemp(prefix="orderflow-keyed-"), ["k"], merge_every=4)
+    for batch in range(11):
+        table.write_changes(_df(spark, [("a", batch), (f"k{batch % 3}", batch)]), batch)
+    table.write_changes(_df(spark, [("a", 100), ("k1", 10)]), 10)  # the last batch again, after a failure
+    current = table.current(spark, SCHEMA)
+    assert _sorted(current) == [("a", 100), ("k0", 9), ("k1", 10), ("k2", 8)]
+    touched = {path.rsplit("/", 2)[-2][:18] for path in current.inputFiles()}
+    assert touched == {"batch-000000000007", *(f"batch-{i:012d}" for i in (8, 9, 10))}
