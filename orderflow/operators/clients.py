@@ -62,7 +62,7 @@ def client_retention(orders: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "clients", "cohort_size", (F.col("clients") / F.col("cohort_size")).alias("retention"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def composed(names: pd.Series) -> pd.Series:
     """Names in composed Unicode form (NFC), for which Spark has no function."""
     return names.map(lambda x: unicodedata.normalize("NFC", x), na_action="ignore")
