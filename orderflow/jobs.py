@@ -10,6 +10,8 @@ notebook calls; the operators they wire together live in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
 from orderflow.operators import versions as V
 from orderflow.operators.baskets import DEFAULT_COMPANIONS, also_bought
+from orderflow.operators.demand import FIRST_DAY, forecast_demand
 from orderflow.plans.batch_reports import write_reports
 from orderflow.plans.checked_load import loaded_orders, write_checked_landing
 from orderflow.plans import migrate as M
@@ -231,6 +234,10 @@ def also_bought_products_v2(spark: SparkSession, tables_dir: str, k: int = DEFAU
     return also_bought(orders(spark, tables_dir, V2), k)
 
 
+def forecast_product_demand_v2(spark: SparkSession, tables_dir: str, first_day: dt.date = FIRST_DAY) -> DataFrame:
+    return forecast_demand(orders(spark, tables_dir, V2), first_day)
+
+
 def client_value_scores_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.client_value_scores(H.current_orders(_arrived(spark, tables_dir, V2), V2))
 
