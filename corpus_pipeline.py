@@ -8,6 +8,7 @@ all but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.llm.benchmark import benchmark_passages
 from orderflow.llm.blocks import stored
@@ -17,34 +18,54 @@ from orderflow.llm.quality import quality_rules
 from orderflow.llm.simhash import near_duplicates
 
 
+LEAST_LEAKED_WORDS = 8  # a shorter benchmark passage says nothing about the document it stands in
+
+
+def _set_apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The columns under names that no operator uses for its own results, and these names."""
+    names = {c: f"_in_{c}" for c in docs.columns}
+    return docs.withColumnsRenamed(names), names
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the repetition rules."""
-    return quality_rules(docs).where("kept").select(*docs.columns)
+    """Documents that pass the repetition rules; those with a null or blank text do not."""
+    rows, names = _set_apart(docs)
+    return quality_rules(rows, text=names["text"]).where("kept").select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines of earlier ones; one that has no words left goes."""
-    lines = unrepeated_lines(docs).where(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    return lines.selectExpr(*[f"cast(char_length(text) as bigint) as {c}" if c == "n_chars" else f"`{c}`"
-                              for c in docs.columns])
+    """Documents without the lines of earlier ones; one that has no words left goes.
+
+    ``n_chars`` is counted anew.  Null texts stay; documents that share an id
+    take lines from each other in the order the operator states.
+    """
+    rows, names = _set_apart(docs)
+    text = F.col(names["text"])
+    lines = unrepeated_lines(rows, names["doc_id"], names["text"]).where(
+        (F.col("n_removed") == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
+    return lines.select(*[(F.char_length(text).cast("long") if c == "n_chars" else F.col(n)).alias(c) for c, n in names.items()])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Rows that share that id all stay, and so do rows without an id.
+    """
     groups = near_duplicates(docs)
     return docs.join(groups.where("doc_id <> component").select("doc_id").distinct(), "doc_id", "left_anti").select(
         *docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
+    """Documents that hold no benchmark passage of ``LEAST_LEAKED_WORDS`` words or more; null texts hold none."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    leaks = stored(benchmark_passages(docs, items).select("doc_id").distinct(), "leaks")
+    leaks = benchmark_passages(docs, items).where(F.col("n_words") >= LEAST_LEAKED_WORDS)
+    leaks = stored(leaks.select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's token ids in place of its text."""
+    """Each document's token ids in place of its text; none for a null text."""
     return encode(docs)
 
 

@@ -50,13 +50,13 @@ def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.A
 
     Cuts that no token spans keep the list short: white space, and the place
     between a letter and a stop.  Capitals A-Z become small, as the tokenizer
-    would make them, unless a combining mark follows or a special token's
-    opening stands in the batch.
+    would make them, unless a character beyond ASCII follows, which may be a
+    combining mark, or a special token's opening stands in the batch.
     """
     data, bounds = flat_bytes(texts)
     if b"<|" not in data.tobytes():
         after = np.append(data[1:], np.uint8(0))
-        data = np.where((after == 0xCC) | (after == 0xCD), data, TO_LOWER[data])
+        data = np.where(after >= 0x80, data, TO_LOWER[data])
     breaks = np.concatenate(([False], IS_STOP[data[1:]] & IS_LETTER[data[:-1]]))
     words = words_in(data, bounds, CUTS, breaks)
     offsets = np.concatenate(([0], np.cumsum(words.ends - words.starts))).astype(np.int64)

@@ -19,6 +19,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.llm.blocks import pieces
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summary table tbody td "
@@ -42,7 +44,8 @@ TOKENS = {
     "comment": ["comment", "comments", "reply", "discussion", "disqus"],
     "form": ["form", "search", "login", "signup"],
 }
-TRAINING_PAGES, TREES, DEPTH, SEED = 400, 16, 4, 11
+TRAINING_PAGES, TREES, DEPTH, SEED = 600, 24, 5, 11
+LEAVE = 1.0  # how much the odds must speak against an element for it to be left out of the article around it
 
 
 class Node:
@@ -170,12 +173,18 @@ def features(nodes: list[Node]) -> np.ndarray:
 
 
 def _layout(rng: random.Random) -> str:
-    """A generated page; elements marked ``data-k`` with 1 are article, with 0 are not."""
+    """A generated page; elements marked ``data-k`` with 1 are article, with 0 are not.
+
+    Many articles have no element or name that tells them: they stand in a
+    plain ``div``, in a table cell or right in the body, some of them inside a
+    form around the whole page.
+    """
     word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(rng.randint(2, 9)))
     text = lambda a, b: " ".join(word() for _ in range(rng.randint(a, b)))
     links = lambda: "".join(f"<li><a href='/{word()}'>{text(1, 3)}</a></li>" for _ in range(rng.randint(2, 9)))
+    plain = lambda: rng.choice(["", f" class='{word()}'", f" id='{word()}-{word()}'"])
 
-    def other(kind: str) -> str:
+    def other(kind: str, inside: str = "") -> str:
         tag = {"menu": "nav", "edge": rng.choice(["header", "footer"]), "side": "aside", "form": "form"}.get(kind, "div")
         names = f" class='{rng.choice(TOKENS[kind])}'"
         if tag != "div" and rng.random() < 0.5:
@@ -184,22 +193,37 @@ def _layout(rng: random.Random) -> str:
             tag = "div"
         inner = {"menu": f"<ul>{links()}</ul>", "form": f"<p>{text(1, 5)}</p>"}.get(
             kind, rng.choice([f"<p>{text(3, 60)}</p>" * rng.randint(1, 4), text(3, 40), f"<ul>{links()}</ul>"]))
-        return f"<{tag}{names} data-k='0'>{inner}</{tag}>"
+        if kind == "menu" and rng.random() < 0.3:   # only its links tell it
+            tag, names, inner = "div", plain(), rng.choice([inner, inner.replace("li>", "span>").replace("ul>", "p>")])
+        return f"<{tag}{names} data-k='0'>{inside or inner}</{tag}>"
 
     kinds = [k for k in TOKENS if k != "article"]
     some = lambda chance: "".join(other(k) for k in kinds if rng.random() < chance)
     body = [f"<h1>{text(2, 12)}</h1>"] if rng.random() < 0.8 else []
-    for _ in range(rng.choice([1, 1, 2, 3, 5, 9, 20])):
-        body.append(rng.choice([f"<p>{text(1, 120)}</p>"] * 6 + [
+    for _ in range(rng.choice([1, 1, 2, 3, 5, 9, 20, 40])):
+        body.append(rng.choice([f"<p>{text(1, rng.choice([4, 30, 120]))}</p>"] * 6 + [
             f"<ul><li>{text(2, 20)}</li><li>{text(2, 20)}</li></ul>", f"<blockquote>{text(5, 40)}</blockquote>",
-            f"<h2>{text(1, 8)}</h2>", f"<div>{text(5, 60)}</div>"]))
+            f"<h2>{text(1, 8)}</h2>", f"<div{plain()}>{text(5, 60)}</div>"]))
         if rng.random() < 0.04:
             body.append(other(rng.choice(["advert", "side", "notice"])))
-    tag = rng.choice(["article", "article", "main", "section", "div"])
-    names = f" class='{rng.choice(TOKENS['article'])}'" if tag in ("div", "section") or rng.random() < 0.3 else ""
-    page = f"{some(0.4)}<{tag}{names} data-k='1'>{''.join(body)}</{tag}>{some(0.4)}"
-    for _ in range(rng.randint(0, 2)):
+    if rng.random() < 0.2:
+        body.append(other(rng.choice(["menu", "edge", "form"]), rng.choice(["", "", text(1, 6)])))
+    place = rng.choice(["named"] * 4 + ["plain", "plain", "cell", "body"])
+    if place == "named":
+        tag = rng.choice(["article", "article", "main", "section", "div"])
+        names = f" class='{rng.choice(TOKENS['article'])}'" if tag in ("div", "section") or rng.random() < 0.3 else ""
+        page = f"{some(0.4)}<{tag}{names} data-k='1'>{''.join(body)}</{tag}>{some(0.4)}"
+    elif place == "plain":
+        page = f"{some(0.3)}<div{plain()} data-k='1'>{''.join(body)}</div>{some(0.3)}"
+    elif place == "cell":
+        page = f"{some(0.2)}<table><tr><td>{some(0.2)}</td><td data-k='1'>{''.join(body)}</td></tr></table>{some(0.2)}"
+    else:
+        marked = "".join(x if "data-k" in x else x.replace(">", " data-k='1'>", 1) for x in body)
+        page = f"{some(0.3)}{marked}{some(0.3)}"
+    for _ in range(0 if place == "body" and rng.random() < 0.7 else rng.randint(0, 2)):
         page = f"<div class='{rng.choice(['wrapper', 'page', 'container', word()])}'>{page}</div>"
+    if rng.random() < 0.12:
+        page = f"<form{plain()} action='/'>{page}</form>"
     return f"<html><body>{page}</body></html>"
 
 
@@ -276,6 +300,7 @@ def chosen(nodes: list[Node], odds: np.ndarray) -> set[int]:
 
     A node is a frame around the article, part of it, or dropped.  Frames may
     hold anything, article parts no frames, and dropped nodes only dropped ones.
+    Most of what an article holds belongs to it, so dropping it needs clear odds.
     """
     yes, no = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
     best = {}
@@ -283,11 +308,13 @@ def chosen(nodes: list[Node], odds: np.ndarray) -> set[int]:
         below = [best[id(c)] for c in nodes[i].children]
         best[id(nodes[i])] = (
             min(yes[i], no[i]) + sum(max(b) for b in below) if below else -np.inf,
-            yes[i] + sum(max(b[1:]) for b in below), no[i] + sum(b[2] for b in below))
+            yes[i] + sum(max(b[1], b[2] - LEAVE) for b in below), no[i] + sum(b[2] for b in below))
     state, kept = {}, set()
     for n in nodes:
         least = state[id(n.parent)] if n.parent else 0
-        scores = best[id(n)][least:]
+        scores = [*best[id(n)][least:]]
+        if least == 1:
+            scores[1] -= LEAVE
         state[id(n)] = least + scores.index(max(scores))
         if state[id(n)] == 1:
             kept.add(id(n))
@@ -332,8 +359,7 @@ def page_texts(pages: DataFrame, html: str = "html", text: str = "text") -> Data
     def apply(batches):
         trees = _arrays(model)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for part, _ in pieces(batch, len(kept)):
                 texts = [main_text(x, trees) for x in part.column(len(kept)).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], pa.array(texts, pa.string())],
                                                  names=[*kept, text])

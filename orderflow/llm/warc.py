@@ -8,6 +8,7 @@ the blocks of records that nobody asked for.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ SCHEMA = ("record_id string, record_type string, target_uri string, refers_to st
 HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
            "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
 END = "\r\n"
+GZIP = b"\x1f\x8b"
 
 
 def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
@@ -114,20 +116,24 @@ class WarcReader(DataSourceReader):
         return all(row[name] is not None and (row[name].startswith(values[0]) if how == "prefix"
                                               else row[name] in values) for name, how, values in self.wanted)
 
-    def _records(self, stream: io.BufferedReader) -> Iterator[dict]:
+    def _records(self, stream: io.BufferedIOBase) -> Iterator[dict]:
         while (line := stream.readline()):
-            if not line.startswith(b"WARC/"):
+            if not line.strip():
                 continue
-            headers = read_headers(stream)
+            headers = read_headers(stream) if line.startswith(b"WARC/") else {}
+            if "content-length" not in headers:
+                raise ValueError(f"no WARC record where one should start: {line[:60]!r}")
             length = int(headers["content-length"])
             row = {name: headers.get(header) for name, header in HEADERS.items()}
             if not self._passes(row):
                 stream.seek(length, io.SEEK_CUR)
                 continue
             stop = stream.tell() + length
-            http = read_headers(stream)
-            row["payload_bytes"] = int(http["content-length"])
-            row["payload"] = stream.read(stop - stream.tell()) if self.payload and row["record_type"] == "response" else None
+            http = read_headers(stream, stop) if headers.get("content-type", "").startswith("application/http") else {}
+            left, stated = stop - stream.tell(), http.get("content-length", "")
+            revisit = row["record_type"] == "revisit"  # its payload is in another record
+            row["payload_bytes"] = left if not revisit else int(stated) if stated.isdecimal() else None
+            row["payload"] = stream.read(left) if self.payload and not revisit else None
             stream.seek(stop)
             yield row
 
@@ -136,7 +142,8 @@ class WarcReader(DataSourceReader):
         system, rows, size = _system(self.path)[0], [], 0
         for path in partition.paths:
             with system.open_input_file(path) as file:
-                for row in self._records(io.BufferedReader(file, 1 << 16)):
+                stream = io.BufferedReader(file, 1 << 16)
+                for row in self._records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == GZIP else stream):
                     rows.append(row)
                     size += 500 + len(row["payload"] or b"")
                     if size > BATCH_BYTES:
@@ -146,10 +153,10 @@ class WarcReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_headers(stream: io.BufferedReader) -> dict[str, str]:
-    """Header fields up to the empty line, by lower-case name; a line without a colon is skipped."""
+def read_headers(stream: io.BufferedIOBase, stop: int | None = None) -> dict[str, str]:
+    """Header fields up to the empty line or ``stop``, by lower-case name; a line without a colon is skipped."""
     out = {}
-    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
+    while (line := stream.readline(-1 if stop is None else stop - stream.tell())) not in (b"\r\n", b"\n", b""):
         name, colon, value = line.decode("utf-8", "replace").partition(":")
         if colon:
             out[name.strip().lower()] = value.strip()
@@ -169,7 +176,13 @@ class WarcSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records below ``path``; filters on header columns are applied before a payload is read."""
+    """The records below ``path``, plain or gzipped; filters on header columns are applied before a payload is read.
+
+    Records of all types are returned.  The payload of an HTTP record is what
+    follows its HTTP header, as stored; other records are payload as a whole.
+    A revisit has none, and its size is the one stated, if any.  A file that
+    isn't a sequence of WARC records fails the read.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
