@@ -1,9 +1,10 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-The words of a few licence templates form the index.  In each text the word
-with the highest IDF of every template's key phrase is looked up, which gives
-the places where the template would start.  The key phrase must stand there
-word for word, and all words of the template that stand in their places
+The words of the licence templates form the index.  In each text that holds
+the words of a template's key phrase, the two of them with the highest IDF are
+looked up.  Each of their places says where the template would start, and
+where both agree the template is a candidate.  The key phrase must then stand
+there word for word, and all words of the template that stand in their places
 support the match.
 """
 
@@ -34,6 +35,17 @@ TEMPLATES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms"),
 ]
+#: Standard notices and identifiers that are their own key phrase.
+TEMPLATES += [(label, notice, notice) for label, notice in [
+    *((f"{short}-{n}.0", f"gnu {name}general public license as published by the free software foundation either version {n} of the license")
+      for short, name, numbers in (("gpl", "", (2, 3)), ("agpl", "affero ", (3,)), ("lgpl", "lesser ", (3,))) for n in numbers),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2.0", "made available under the terms of the eclipse public license 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("mit", "spdx license identifier mit"), ("apache-2.0", "spdx license identifier apache 2 0"),
+    ("gpl-2.0", "spdx license identifier gpl 2 0"), ("gpl-3.0", "spdx license identifier gpl 3 0"),
+    ("mpl-2.0", "spdx license identifier mpl 2 0"), ("bsd", "spdx license identifier bsd"),
+]]
 LEAST_SCORE = 0.5
 
 
@@ -46,14 +58,23 @@ def _spaced(phrase: str) -> str:
     return " " + phrase.replace(" ", "  ") + " "
 
 
+def _holds(present: Column, key: list[str]) -> Column:
+    """Whether all words of a key phrase are among a text's licence words."""
+    return F.size(F.array_except(F.array(*[F.lit(w) for w in sorted(set(key))]), present)) == 0
+
+
 def _score(notice: list[str], key: list[str], idf: dict[str, float]) -> Column:
     """The largest share of a notice's weight that stands in ``words`` around its key phrase; null without the phrase."""
     if not idf.keys() >= set(key):
         return F.lit(None).cast("double")
     key_at = next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
-    rarest = max(range(len(key)), key=lambda i: idf[key[i]])
+    rare = sorted(range(len(key)), key=lambda i: (-idf[key[i]], i))[:2]
     stands = lambda start, at: F.coalesce(F.get("words", start + at) == notice[at], F.lit(False))
-    starts = F.array_compact(F.transform("words", lambda w, i: F.when(w == key[rarest], i - key_at - rarest)))
+
+    def starts_by(at: int) -> Column:
+        return F.array_compact(F.transform("words", lambda w, i: F.when(w == key[at], i - key_at - at)))
+
+    starts = reduce(F.array_intersect, map(starts_by, rare))
     whole = sum(idf.get(w, 0.0) for w in set(notice))
 
     def share(start: Column) -> Column:
@@ -62,7 +83,7 @@ def _score(notice: list[str], key: list[str], idf: dict[str, float]) -> Column:
                                         for w, ats in places.items()), F.lit(0.0)) / whole)
 
     found = F.filter(starts, lambda s: reduce(Column.__and__, [stands(s, key_at + i) for i in range(len(key))]))
-    return F.when(F.array_contains("words", key[rarest]), F.array_max(F.transform(found, share)))
+    return F.when(_holds(F.col("present"), key), F.array_max(F.transform(found, share)))
 
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,13 +112,13 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         firsts.append(F.when(here, _count(F.substring_index("spaced", key, 1))))
         lasts.append(F.when(here, F.col("n_words") - _count(F.substring_index("spaced", key, -1)) - size))
         labels.append(F.when(here, label))
+    rows = rows.withColumn("present", F.array_intersect(F.split("plain", " "), vocabulary))
     found = stored(rows.select(
         "doc_id", "n_words", places.cast("long").alias("n_base"), F.least(*firsts).cast("long").alias("first_word"),
         F.greatest(*lasts).cast("long").alias("last_word"),
         F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("base"),
-        F.array_intersect(F.split("plain", " "), vocabulary).alias("present"),
-        F.when(F.expr(" or ".join(f"contains(plain, '{key}')" for _, _, key in TEMPLATES)),
-               F.split("plain", " ")).alias("words")), "notices")
+        "present", F.when(reduce(Column.__or__, [_holds(F.col("present"), key.split()) for _, _, key in TEMPLATES]),
+                          F.split("plain", " ")).alias("words")), "notices")
 
     total = found.count()
     idf = {r.word: r.idf for r in found.select(F.explode("present").alias("word")).groupBy("word").count()

@@ -19,3 +19,24 @@ def test_every_notice_of_a_text_is_found(spark):
         1: "apache,apache-2.0,gpl,gpl-3.0", 2: "apache,apache-2.0",
         3: "apache,apache-2.0,cc-by,cc-by-sa-4.0,gpl,gpl-3.0,mit"}
     assert all(score == pytest.approx(1) for _, score in got.values())
+
+
+NOTICES = {
+    "gpl,gpl-3.0": "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+                   "version 3 of the License, or (at your option) any later version.",
+    "lgpl-3.0": "under the terms of the GNU Lesser General Public License as published by\n * the Free Software Foundation, either\n"
+                " * version 3 of the License",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mit": "// SPDX-License-Identifier: MIT",
+    "apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+    "gpl-2.0": "/* SPDX-License-Identifier: GPL-2.0-or-later */",
+    "": "The identifier of this license: SPDX says MIT. Version 3 of the general terms, either published or not, is free.",
+}
+
+
+def test_standard_notices_are_found(spark):
+    rows = [(labels, f"int a = 1; {text} int b = 2;") for labels, text in NOTICES.items()] + [("", "plain words")] * 20
+    got = license_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == len(rows)
+    assert [(r.labels, r.score) for r in got if r.labels != r.doc_id] == []
+    assert all(r.score == pytest.approx(1 if r.labels else 0) for r in got)
