@@ -25,7 +25,10 @@ from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
 from orderflow.operators import versions as V
 from orderflow.operators.baskets import DEFAULT_COMPANIONS, also_bought
+from orderflow.operators.closings import month_end_restatements
+from orderflow.operators.cube import sales_cube
 from orderflow.operators.demand import FIRST_DAY, forecast_demand
+from orderflow.operators.doubles import suspected_double_orders
 from orderflow.plans.batch_reports import write_reports
 from orderflow.plans.checked_load import loaded_orders, write_checked_landing
 from orderflow.plans import migrate as M
@@ -242,6 +245,18 @@ def client_value_scores_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.client_value_scores(H.current_orders(_arrived(spark, tables_dir, V2), V2))
 
 
+def suspected_double_orders_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suspected_double_orders(H.current_orders(_arrived(spark, tables_dir, V2), V2))
+
+
+def sales_cube_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_cube(orders(spark, tables_dir, V2))
+
+
+def month_end_restatements_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return month_end_restatements(_arrived(spark, tables_dir, V2))
+
+
 def client_retention_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.client_retention(orders(spark, tables_dir, V2))
 

@@ -16,6 +16,9 @@ from orderflow import jobs
 from orderflow.functions.ranks import smaller_counts
 from orderflow.layouts import V2, with_arrival_time
 from orderflow.operators import baskets, clients, history, versions
+from orderflow.operators.closings import MONTH_END_RESTATEMENTS_V2_SQL
+from orderflow.operators.cube import SALES_CUBE_V2_SQL
+from orderflow.operators.doubles import SUSPECTED_DOUBLE_ORDERS_V2_SQL
 from orderflow.plans import migrate
 from orderflow.plans.refresh import StoredOrders, daily_change
 from orderflow.sources.multiline import read_multiline
@@ -26,7 +29,8 @@ CASES = [
     ("also_bought_products_v2", baskets.ALSO_BOUGHT_V2_SQL), ("order_history_v2", versions.ORDER_HISTORY_V2_SQL),
     ("reconcile_layouts", versions.RECONCILE_LAYOUTS_SQL), ("migrate_v1_archive", migrate.MIGRATE_V1_ARCHIVE_SQL),
     ("client_value_scores_v2", clients.CLIENT_VALUE_SCORES_V2_SQL), ("client_retention_v2", clients.CLIENT_RETENTION_V2_SQL),
-    ("client_directory", clients.CLIENT_DIRECTORY_SQL),
+    ("client_directory", clients.CLIENT_DIRECTORY_SQL), ("sales_cube_v2", SALES_CUBE_V2_SQL),
+    ("suspected_double_orders_v2", SUSPECTED_DOUBLE_ORDERS_V2_SQL), ("month_end_restatements_v2", MONTH_END_RESTATEMENTS_V2_SQL),
 ]
 
 
