@@ -18,6 +18,7 @@ from orderflow.llm.quality import quality_rules
 from orderflow.llm.simhash import near_duplicates
 
 
+TOKEN_BLOCK_BYTES = 2 << 20  # of text; half the usual, as workers still hold memory of earlier stages
 LEAST_LEAKED_WORDS = 8  # a shorter benchmark passage says nothing about the document it stands in
 
 
@@ -66,7 +67,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's token ids in place of its text; none for a null text."""
-    return encode(docs)
+    return encode(docs, block_bytes=TOKEN_BLOCK_BYTES)
 
 
 STAGES = [

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.blocks import bucket_count, each_block, expand, pack, squeeze, stored, unpack
+from orderflow.llm.blocks import BLOCK_BYTES, bucket_count, each_block, expand, pack, squeeze, stored, unpack
 from orderflow.llm.text import TO_LOWER, byte_set, flat_bytes, hash_spans, split_words, words_in
 
 CUTS = byte_set((0x20, 0x09, 0x0A, 0x0D))
@@ -76,19 +76,21 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 
 
 def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None,
-           tokens: str = "tokens") -> DataFrame:
+           tokens: str = "tokens", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """All rows with their columns but ``text``, plus the token ids as an array.
 
     ``tokenizer`` is the content of a tokenizers file (see ``tokenizer_text``)
     whose tokens do not span white space; no special tokens are added.  A null
-    or blank text gives an empty array; repeated rows are all returned.
+    or blank text gives an empty array; repeated rows are all returned.  Tasks
+    work on ``block_bytes`` of text at a time; smaller blocks take less memory
+    and send common words more often.
     """
     spec = tokenizer or tokenizer_text()
     kept = [c for c in docs.columns if c not in (text, tokens)]
     source = docs.select(*kept, docs[text].alias("__text"))
 
     def split(batches):
-        for block, table in each_block(batches, len(kept)):
+        for block, table in each_block(batches, len(kept), block_bytes):
             counts, codes, places, words = _distinct(table["__text"])
             rest = table.select(kept).append_column("__count", pa.array(counts, pa.int64()))
             yield pa.RecordBatch.from_pydict({
