@@ -9,6 +9,7 @@ generated from common layouts, whose elements are known.
 
 from __future__ import annotations
 
+import math
 import random
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -278,31 +279,37 @@ def trained_trees(pages: int = TRAINING_PAGES) -> list[tuple[float, list[tuple]]
     return trees
 
 
-def _arrays(trees):
-    return [(w, *(np.array(c) for c in zip(*nodes))) for w, nodes in trees]
+def _arrays(trees) -> tuple[np.ndarray, ...]:
+    """The trees side by side: weights, and a row per tree for each of a node's values."""
+    size = max(len(nodes) for _, nodes in trees)
+    padded = np.array([nodes + [nodes[-1]] * (size - len(nodes)) for _, nodes in trees])
+    feature, left, right = (padded[:, :, i].astype(np.int64) for i in (0, 2, 3))
+    return np.array([w for w, _ in trees]), feature, padded[:, :, 1], left, right, padded[:, :, 4]
 
 
-def article_odds(rows: np.ndarray, trees: list) -> np.ndarray:
+def article_odds(rows: np.ndarray, trees: tuple[np.ndarray, ...]) -> np.ndarray:
     """The log-odds that each node belongs to the article."""
-    total = np.zeros(len(rows))
-    for weight, feature, threshold, left, right, value in trees:
+    weights, *tables = trees
+    total, every = np.zeros(len(rows)), np.arange(len(rows))
+    for weight, feature, threshold, left, right, value in zip(weights, *tables):
         at = np.zeros(len(rows), np.int64)
         for _ in range(DEPTH):
             f = feature[at]
-            down = np.where(rows[np.arange(len(rows)), f] <= threshold[at], left[at], right[at])
+            down = np.where(rows[every, f] <= threshold[at], left[at], right[at])
             at = np.where(f < 0, at, down)
         total += weight * value[at]
     return 2 * total
 
 
-def chosen(nodes: list[Node], odds: np.ndarray) -> set[int]:
+def chosen(nodes: list[Node], odds: list[float]) -> set[int]:
     """Ids of the article's nodes in the most likely consistent choice.
 
     A node is a frame around the article, part of it, or dropped.  Frames may
     hold anything, article parts no frames, and dropped nodes only dropped ones.
     Most of what an article holds belongs to it, so dropping it needs clear odds.
     """
-    yes, no = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
+    yes = [-math.log1p(math.exp(-x)) for x in odds]
+    no = [y - x for x, y in zip(odds, yes)]
     best = {}
     for i in range(len(nodes) - 1, -1, -1):
         below = [best[id(c)] for c in nodes[i].children]
@@ -341,9 +348,13 @@ def _blocks(root: Node, kept: set[int]) -> list[str]:
     return [x for x in out if x]
 
 
-def main_text(html: str | None, trees: list) -> str:
-    nodes = nodes_of((tree := Tree(html or "")).root)
-    return " ".join(_blocks(tree.root, chosen(nodes, article_odds(features(nodes), trees))))
+def main_texts(pages: list[str | None], trees: tuple[np.ndarray, ...]) -> list[str]:
+    """Each page's main text; the trees judge the nodes of all pages at once."""
+    roots = [Tree(html or "").root for html in pages]
+    nodes = [nodes_of(root) for root in roots]
+    odds = article_odds(np.concatenate([features(n) for n in nodes]), trees)
+    cuts = np.cumsum([len(n) for n in nodes])[:-1]
+    return [" ".join(_blocks(root, chosen(n, own.tolist()))) for root, n, own in zip(roots, nodes, np.split(odds, cuts))]
 
 
 def page_texts(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
@@ -360,7 +371,7 @@ def page_texts(pages: DataFrame, html: str = "html", text: str = "text") -> Data
         trees = _arrays(model)
         for batch in batches:
             for part, _ in pieces(batch, len(kept)):
-                texts = [main_text(x, trees) for x in part.column(len(kept)).to_pylist()]
+                texts = main_texts(part.column(len(kept)).to_pylist(), trees)
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], pa.array(texts, pa.string())],
                                                  names=[*kept, text])
 
