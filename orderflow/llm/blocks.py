@@ -11,6 +11,7 @@ bucket, whose number grows with the corpus.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,6 +77,14 @@ def unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
+def give_back() -> None:
+    """Return freed memory to the system, since Python workers live on into later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, int]]:
     """The batch cut so that each piece holds about ``limit`` bytes of text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -84,6 +93,7 @@ def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
         yield batch.slice(start, stop - start), int(ends[stop - 1]) - done
         start, done = stop, int(ends[stop - 1])
+    give_back()
 
 
 def each_block(batches: Iterator[pa.RecordBatch], column: int,
@@ -171,6 +181,7 @@ def shared_keys(blocks: DataFrame, keys_of: Callable[[int, pa.Table, dict], pa.R
         for batch in batches:
             for row in batch.to_pylist():
                 yield keys_of(row["block"], unpack(row["payload"]), row)
+        give_back()
 
     replies = ((blocks if seeded is None else seeded).mapInArrow(ask, KEYS).groupBy("bucket").applyInArrow(_shared, KEYS)
                .groupBy("block").agg(F.collect_list(F.struct("keys", "ids")).alias("found")))
