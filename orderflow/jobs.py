@@ -11,6 +11,7 @@ notebook calls; the operators they wire together live in
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,14 @@ from orderflow.operators.closings import month_end_restatements
 from orderflow.operators.cube import sales_cube
 from orderflow.operators.demand import FIRST_DAY, forecast_demand
 from orderflow.operators.doubles import suspected_double_orders
+from orderflow.operators.returning import returning_clients
 from orderflow.plans.batch_reports import write_reports
 from orderflow.plans.checked_load import loaded_orders, write_checked_landing
 from orderflow.plans import migrate as M
+from orderflow.plans.erase import DEFAULT_CLIENTS, erasure_report, write_without_clients
 from orderflow.plans.export import read_orders_csv_export, write_orders_csv
 from orderflow.plans.refresh import StoredOrders, daily_change
+from orderflow.plans.rescue import rescued_orders, write_rescued
 from orderflow.session import join_path, work_dir
 from orderflow.sources import landing as L
 from orderflow.sources.multiline import read_multiline
@@ -261,6 +265,17 @@ def client_retention_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.client_retention(orders(spark, tables_dir, V2))
 
 
+def predict_returning_clients_v2(spark: SparkSession, tables_dir: str, first_day: dt.date = FIRST_DAY) -> DataFrame:
+    return returning_clients(orders(spark, tables_dir, V2), first_day)
+
+
+def erase_clients(spark: SparkSession, tables_dir: str, clients: Sequence[str] = DEFAULT_CLIENTS) -> DataFrame:
+    """Write all order tables without the clients' records; return how many each file lost and kept."""
+    out = work_dir(spark, "erased_clients")
+    write_without_clients(spark, tables_dir, out, clients)
+    return erasure_report(spark, tables_dir, out)
+
+
 def client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.client_directory(orders(spark, tables_dir, V1), orders(spark, tables_dir, V2))
 
@@ -319,6 +334,13 @@ def load_checked_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_orders(spark, out)
 
 
+def rescue_landing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable landed order, also from files in the wrong folder, with mended cells."""
+    out = work_dir(spark, "rescued_landing")
+    write_rescued(file_lines(spark, tables_dir), order_files(spark, tables_dir), out)
+    return rescued_orders(spark, out)
+
+
 def load_multiline_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_multiline(read_table(spark, tables_dir, "multiline_files"), V2)
 

@@ -10,7 +10,7 @@ the first time it appears, line 1 is a header, blank lines give nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,15 +48,19 @@ def files_read(files: DataFrame, folder: str) -> DataFrame:
             .select("file_id", "folder", "file_name", "arrived_at"))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Lines after the header that hold something once the carriage return is gone."""
-    return (lines.withColumn("line", strip_cr(F.col("text")))
-            .filter((F.col("line_no") > 1) & (F.col("line") != F.lit(""))))
+def is_data_line() -> Column:
+    """True for a line after the header that holds something once the carriage return is gone."""
+    return (F.col("line_no") > 1) & (strip_cr(F.col("text")) != F.lit(""))
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The data lines, with ``line``, their text without the carriage return."""
+    return lines.filter(is_data_line()).withColumn("line", strip_cr(F.col("text")))
 
 
 def parse_lines(lines: DataFrame, layout: Layout, source: str = "file_id") -> DataFrame:
     """Typed order rows from data lines, with the column that names their file and their line_no."""
-    return with_cells(_data_lines(lines)).select(*layout_cells(layout), source, "line_no")
+    return with_cells(data_lines(lines)).select(*layout_cells(layout), source, "line_no")
 
 
 def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every data line with its ``reason`` (null for a good line) and its typed cells."""
     reason = (F.when(F.col("_field_count") != F.lit(EXPECTED_FIELDS), F.lit("field_count"))
               .when(bad_number_check(layout), F.lit("bad_number")))
-    return with_cells(_data_lines(lines)).select("file_id", "line_no", "text", reason.alias("reason"),
+    return with_cells(data_lines(lines)).select("file_id", "line_no", "text", reason.alias("reason"),
                                                  *layout_cells(layout))
 
 

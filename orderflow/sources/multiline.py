@@ -25,6 +25,11 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 1)
 
 
+def record_texts(content: Column) -> Column:
+    """The same records with their line feeds: joined, they are the file's text again."""
+    return F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0)
+
+
 def read_multiline(files: DataFrame, layout: Layout, content: str = "content", source: str = "file_id") -> DataFrame:
     """Typed order rows from whole files, with the column that names their file.
 
