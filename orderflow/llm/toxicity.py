@@ -86,7 +86,8 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
     """A chain over 0/1 ``categories`` in their order, trained on at most ``most_rows`` labelled rows.
 
     Rows with a null label are left out.  The telling words are those whose
-    presence differs most between rows with and without some category.
+    presence differs most between rows with and without some category.  For
+    the out-of-fold probabilities they are chosen anew from the other folds.
     """
     kept = labelled.where(" and ".join(f"`{c}` is not null" for c in categories))
 
@@ -115,35 +116,49 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ro
 
     if not len(sample):
         return Chain(np.zeros(0, np.uint64), [(c, np.array([-20.0])) for c in categories])
-    words, size = np.unique(np.concatenate(sets)), len(sets)
-    with_ = np.zeros((len(categories), len(words)), np.float32)
-    total = np.zeros(len(words), np.float32)
-    for a in range(0, size, ROWS_AT_ONCE):
-        place, weight, owner = flat(a, a + ROWS_AT_ONCE)
-        place = np.searchsorted(words, place)
-        np.add.at(total, place, weight)
-        for sums, column in zip(with_, labels.T):
-            hit = column[owner] == 1
-            np.add.at(sums, place[hit], weight[hit])
-    score = np.zeros(len(words), np.float32)
-    for sums, column in zip(with_, labels.T):
-        gap = sums / max(1, column.sum()) - (total - sums) / max(1, size - column.sum())
-        score = np.maximum(score, np.abs(gap) / np.sqrt((total + 5) / size))
-    chosen = np.sort(words[np.argsort(-score, kind="stable")[:TELLING_WORDS]])
-    rows = np.zeros((size, len(chosen)))
-    for a in range(0, size if len(chosen) else 0, ROWS_AT_ONCE):
-        found, weight, owner = flat(a, a + ROWS_AT_ONCE)
-        at = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
-        hit = chosen[at] == found
-        rows[owner[hit], at[hit]] = weight[hit]
-    models, fold = [], np.arange(len(sets)) % FOLDS
+    vocabulary, size = np.unique(np.concatenate(sets)), len(sets)
+
+    def telling(used: np.ndarray) -> np.ndarray:
+        """The telling words of the rows in ``used``."""
+        with_ = np.zeros((len(categories), len(vocabulary)), np.float32)
+        total = np.zeros(len(vocabulary), np.float32)
+        for a in range(0, size, ROWS_AT_ONCE):
+            place, weight, owner = flat(a, a + ROWS_AT_ONCE)
+            place, weight, owner = (x[used[owner]] for x in (place, weight, owner))
+            place = np.searchsorted(vocabulary, place)
+            np.add.at(total, place, weight)
+            for sums, column in zip(with_, labels.T):
+                hit = column[owner] == 1
+                np.add.at(sums, place[hit], weight[hit])
+        score, rows = np.zeros(len(vocabulary), np.float32), used.sum()
+        for sums, column in zip(with_, labels[used].T):
+            gap = sums / max(1, column.sum()) - (total - sums) / max(1, rows - column.sum())
+            score = np.maximum(score, np.abs(gap) / np.sqrt((total + 5) / rows))
+        return np.sort(vocabulary[np.argsort(-score, kind="stable")[:TELLING_WORDS]])
+
+    def counted(chosen: np.ndarray) -> np.ndarray:
+        """How often each row has each of the words, as in ``Chain.counts``."""
+        rows = np.zeros((size, len(chosen)))
+        for a in range(0, size if len(chosen) else 0, ROWS_AT_ONCE):
+            found, weight, owner = flat(a, a + ROWS_AT_ONCE)
+            at = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
+            hit = chosen[at] == found
+            rows[owner[hit], at[hit]] = weight[hit]
+        return rows
+
+    fold = np.arange(size) % FOLDS
+    chosen = telling(np.ones(size, bool))
+    rows, before = counted(chosen), np.zeros((size, 0))
+    # Each fold is judged by words and models that know nothing of it.
+    folds = [(fold == f, counted(telling(fold != f))) for f in range(FOLDS) if 0 < (fold == f).sum() < size]
+    models = []
     for name, target in zip(categories, labels.T):
-        models.append((name, fit_logistic(rows, target)))
-        unseen = np.zeros(len(target))
-        for f in range(FOLDS):
-            if (fold == f).any():
-                unseen[fold == f] = predict(rows[fold == f], fit_logistic(rows[fold != f], target[fold != f]))
-        rows = np.column_stack((rows, unseen))
+        models.append((name, fit_logistic(np.column_stack((rows, before)), target)))
+        unseen = np.full(size, target.mean())
+        for out, own in folds:
+            own = np.column_stack((own, before))
+            unseen[out] = predict(own[out], fit_logistic(own[~out], target[~out]))
+        before = np.column_stack((before, unseen))
     return Chain(chosen, models)
 
 
