@@ -19,10 +19,11 @@ from orderflow.functions.dates import iso_day
 from orderflow.operators.demand import FIRST_DAY, PERIOD_DAYS
 
 YEAR_DAYS = 13 * PERIOD_DAYS
-HELD_BACK = 3       # earlier periods that the shares are learned from
+HELD_BACK = 13      # earlier periods that the shares are learned from: a year, since single ones vary a lot
 LEAN = 20           # clients' worth of the overall share that every group starts with
 RECENCY_STEPS = (3, 7, 14, 21, 28, 42, 56, 84, 126, 182, 273, 364)  # days since the last order
 ORDER_DAY_STEPS = (1, 2, 3, 4, 6, 8, 12, 18, 26, 40, 70, 120)       # days with an order in a year
+KINDS = (len(RECENCY_STEPS) + 1) * (len(ORDER_DAY_STEPS) + 1)
 
 
 def _step(value: Column, steps: tuple[int, ...]) -> Column:
@@ -34,7 +35,8 @@ def client_periods(orders: DataFrame, first_day: dt.date) -> DataFrame:
     """(client_id, periods): what was known of the client at the start of each period, and if it came back in it.
 
     The first period is the one to predict, the others are those before it.
-    ``recency`` is null in periods that start before the client's first order.
+    ``since`` (days since the last order) is null in periods that start
+    before the client's first order.
     """
     days = (orders.select(client_key().alias("client_id"), iso_day().alias("day"))
             .filter(F.col("client_id").isNotNull() & F.col("day").isNotNull()).distinct())
@@ -42,23 +44,28 @@ def client_periods(orders: DataFrame, first_day: dt.date) -> DataFrame:
     def period(i: int) -> Column:
         start = F.lit(first_day - dt.timedelta(days=i * PERIOD_DAYS))
         since = F.datediff(start, "day")  # above 0 before the period
-        last = F.min(F.when(since > 0, since))
-        return F.struct(_step(last, RECENCY_STEPS).alias("recency"), last.isNotNull().alias("known"),
-                        _step(F.count_if((since > 0) & (since <= YEAR_DAYS)), ORDER_DAY_STEPS).alias("order_days"),
+        return F.struct(F.min(F.when(since > 0, since)).alias("since"),
+                        F.count_if((since > 0) & (since <= YEAR_DAYS)).alias("order_days"),
                         F.coalesce(F.bool_or((since <= 0) & (since > -PERIOD_DAYS)), F.lit(False)).alias("returned"))
 
     return days.groupBy("client_id").agg(F.array(*[period(i) for i in range(HELD_BACK + 1)]).alias("periods"))
 
 
-def learned_chances(periods: DataFrame) -> tuple[dict[tuple[int, int], float], float]:
-    """The chance of each kind of client, and that of all, from the periods held back.
+def _kinds(periods: DataFrame) -> DataFrame:
+    """Periods whose start the client was known at, with the number of its ``kind``."""
+    kind = _step(F.col("since"), RECENCY_STEPS) * (len(ORDER_DAY_STEPS) + 1) + _step(F.col("order_days"), ORDER_DAY_STEPS)
+    return periods.filter(F.col("since").isNotNull()).withColumn("kind", kind)
 
-    There are at most 169 kinds, so only that many sums reach the driver.
+
+def learned_chances(periods: DataFrame) -> list[float]:
+    """The chance of each kind of client, from the periods held back.
+
+    There are KINDS kinds, so only that many sums reach the driver.
     """
-    past = periods.select(F.explode(F.slice("periods", 2, HELD_BACK)).alias("p")).select("p.*").filter("known")
-    kinds = past.groupBy("recency", "order_days").agg(F.count(F.lit(1)).alias("n"), F.count_if("returned").alias("back")).collect()
-    overall = (sum(k.back for k in kinds) + 1) / (sum(k.n for k in kinds) + 2)
-    return {(k.recency, k.order_days): (k.back + LEAN * overall) / (k.n + LEAN) for k in kinds}, overall
+    past = _kinds(periods.select(F.explode(F.slice("periods", 2, HELD_BACK)).alias("p")).select("p.*"))
+    sums = {k.kind: k for k in past.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.count_if("returned").alias("back")).collect()}
+    overall = (sum(k.back for k in sums.values()) + 1) / (sum(k.n for k in sums.values()) + 2)
+    return [(sums[i].back + LEAN * overall) / (sums[i].n + LEAN) if i in sums else overall for i in range(KINDS)]
 
 
 def returning_clients(orders: DataFrame, first_day: dt.date = FIRST_DAY) -> DataFrame:
@@ -68,8 +75,5 @@ def returning_clients(orders: DataFrame, first_day: dt.date = FIRST_DAY) -> Data
     what happened in the four weeks from it.
     """
     periods = client_periods(orders, first_day)
-    chances, overall = learned_chances(periods)
-    now = periods.select("client_id", F.col("periods")[0].alias("now")).select("client_id", "now.*").filter("known")
-    kind = F.col("recency") * (len(ORDER_DAY_STEPS) + 1) + F.col("order_days")
-    table = [chances.get((r, d), overall) for r in range(len(RECENCY_STEPS) + 1) for d in range(len(ORDER_DAY_STEPS) + 1)]
-    return now.select("client_id", F.get(F.lit(table), kind).alias("chance"), "returned")
+    now = _kinds(periods.select("client_id", F.col("periods")[0].alias("now")).select("client_id", "now.*"))
+    return now.select("client_id", F.get(F.lit(learned_chances(periods)), F.col("kind")).alias("chance"), "returned")
