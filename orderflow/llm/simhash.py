@@ -95,7 +95,8 @@ def near_links(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
     full = keyed.groupBy("bucket").count().where("count > 1")
     tiles = F.ceil(F.col("count") / TILE)
     own = F.pmod(F.xxhash64("print"), tiles)
-    members = keyed.join(full, "bucket").select(
+    # Each node stands here once per table; the planner takes them for no more than the nodes' own file and would broadcast them.
+    members = keyed.join(full.hint("merge"), "bucket").select(
         "node", "print", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
     members = members.select("node", "print", F.xxhash64(
         "bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))

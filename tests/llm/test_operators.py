@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from orderflow.llm import html_text, toxicity as tox
 from orderflow.llm.benchmark import Items, benchmark_passages
@@ -20,7 +21,7 @@ from orderflow.llm.licenses import license_notices
 from orderflow.llm.lines import unrepeated_lines
 from orderflow.llm.quality import quality_rules
 from orderflow.llm.repeats import repeated_passages
-from orderflow.llm.simhash import covering_masks, near_duplicates
+from orderflow.llm.simhash import covering_masks, near_duplicates, near_links
 from orderflow.llm.warc import read_warc, write_warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -215,3 +216,10 @@ def test_empty_tables(docs):
     for rows in (quality_rules(none), encode(none), repeated_passages(none), unrepeated_lines(none), near_duplicates(none),
                  license_notices(none)):
         assert rows.count() == 0
+
+
+def test_near_links_do_not_broadcast_the_tables_of_a_small_file(spark, tmp_path, capsys):
+    spark.range(2000).select(F.xxhash64("id").alias("print"), F.col("id").alias("node")).write.parquet(str(tmp_path / "nodes"))
+    near_links(spark.read.parquet(str(tmp_path / "nodes"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
