@@ -39,9 +39,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         down = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(down, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = (large.join(down.hint("merge"), "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(down.select("a", F.col("m").alias("b"))).where("a != b").distinct())
         links = stored(small, "links")
         state = links.agg(F.count("*"), F.expr("sum(cast(xxhash64(a, b) as decimal(38, 0)))")).first()
