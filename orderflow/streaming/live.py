@@ -8,7 +8,8 @@ result is kept:
 * ``changes``    update mode, only changed keys per batch, read back as a
                  keyed table (summaries over very many keys, event-time
                  windows);
-* ``increments`` stateless per-batch aggregates, summed when read.
+* ``increments`` stateless per-batch aggregates, summed when read; with
+                 ``follow`` a batch also sees what the one before it wrote.
 
 ``start`` runs the report with a checkpoint under ``out_dir``; calling it
 again with the same ``out_dir`` resumes from the checkpoint.  ``result``
@@ -38,9 +39,6 @@ from orderflow.streaming.queries import (query_conf, start_changes, start_feed,
 from orderflow.streaming.sinks import BatchLog, KeyedTable
 
 WATERMARK_DELAY = "3 days"
-# With a single stateful operator, judge late rows against the watermark of
-# the current batch (every earlier batch's events) rather than the previous one.
-CURRENT_WATERMARK_FOR_LATE_ROWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 @dataclass
@@ -51,6 +49,7 @@ class LiveReport:
     keys: list[str] = field(default_factory=list)
     finish: Callable[[DataFrame], DataFrame] | None = None
     per_batch: Callable[[DataFrame], DataFrame] | None = None
+    follow: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
     order: list | None = None
     conf: dict[str, str] = field(default_factory=dict)
@@ -78,7 +77,7 @@ class LiveReport:
         if self.sink == "changes":
             return start_changes(df, KeyedTable(data, self.keys), cp, self.name, trigger)
         if self.sink == "increments":
-            return start_increments(df, BatchLog(data), self.per_batch, cp, self.name, trigger)
+            return start_increments(df, BatchLog(data), self.per_batch, cp, self.name, trigger, follow=self.follow)
         raise ValueError(f"unknown sink {self.sink!r}")
 
     def run(self, stream: DataFrame, out_dir: str, trigger: dict | None = None,
@@ -93,6 +92,8 @@ class LiveReport:
             out = self.finish(out)
         if self.per_batch is not None:
             out = self.per_batch(out)
+        if self.follow is not None:
+            out = self.follow(out, None)
         return out.schema
 
     def result(self, spark: SparkSession, out_dir: str, input_schema: T.StructType) -> DataFrame:
@@ -198,28 +199,39 @@ def current_orders(layout: Layout) -> LiveReport:
 
 
 def daily_sales_watermarked(layout: Layout, delay: str = WATERMARK_DELAY) -> LiveReport:
-    """Revenue per order day in one-day event-time windows behind a watermark.
-
-    A row is late, and dropped, when its day is before the watermark (the
-    latest day seen in earlier batches less ``delay``); windows behind the
-    watermark are closed and their state is dropped.  Spark's default judges
-    late rows against the previous batch's watermark, one batch behind; the
-    query runs with the current batch's watermark instead.
+    """Revenue per order day behind a watermark that moves with every file.
+
+    A row is late, and dropped, when its day is before its file's watermark:
+    the latest day seen in all earlier files less ``delay``.  Spark's own
+    watermark moves once per batch, so it would need a batch for each file.
+    Here a batch of any size works out the watermark of each of its files and
+    writes what it adds per day, with the latest day seen so far for the next
+    batch.  Files must be read in the order they arrived.
     """
-    def build(s: DataFrame) -> DataFrame:
-        day = iso_day("order_date")
-        ts = F.timestamp_seconds(F.unix_date(day).cast(T.LongType()) * 86400)
-        timed = s.select(ts.alias("event_time"), "order_id", layout.amount).filter(F.col("event_time").isNotNull())
-        windows = (timed.withWatermark("event_time", delay)
-                   .groupBy(F.window("event_time", "1 day"))
-                   .agg(*[c.alias(n) for c, n in zip(exact_sum_parts(layout.amount), ("_dec", "_dbl"))],
-                        order_count().alias("order_count")))
-        start = F.unix_seconds(F.col("window.start"))
-        return windows.select(F.date_from_unix_date((start / 86400).cast(T.IntegerType())).alias("order_day"),
-                              parts_to_double("_dec", "_dbl").alias("revenue"), "order_count")
-
-    return LiveReport(f"stream_daily_sales_{layout.name}", build, "changes", keys=["order_day"],
-                      conf=dict(CURRENT_WATERMARK_FOR_LATE_ROWS))
+    def per_batch(batch: DataFrame) -> DataFrame:
+        dec, dbl = exact_sum_parts(layout.amount)
+        return (batch.withColumn("order_day", iso_day("order_date")).filter(F.col("order_day").isNotNull())
+                .groupBy("file_id", "order_day").agg(F.min("arrived_at").alias("arrived_at"), dec.alias("revenue_exact"),
+                                                     dbl.alias("revenue_other"), order_count().alias("order_count")))
+
+    def follow(days: DataFrame, before: DataFrame | None) -> DataFrame:
+        latest = before and before.agg(F.max("latest_day")).first()[0]
+        earlier = Window.orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+        files = days.groupBy("file_id").agg(F.min("arrived_at").alias("arrived_at"), F.max("order_day").alias("newest"))
+        seen = F.greatest(F.max("newest").over(earlier), F.lit(latest).cast("date"))
+        marks = files.select("file_id", (seen - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        kept = days.join(marks, "file_id").filter(F.coalesce(F.col("order_day") >= F.col("watermark"), F.lit(True)))
+        sums = kept.groupBy("order_day").agg(*[F.sum(c).alias(c) for c in ("revenue_exact", "revenue_other", "order_count")])
+        newest = days.agg(F.greatest(F.max("order_day"), F.lit(latest).cast("date")).alias("latest_day"))
+        return sums.unionByName(newest, allowMissingColumns=True)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("order_day").isNotNull()).groupBy("order_day").agg(
+            parts_to_double(F.sum("revenue_exact"), F.sum("revenue_other")).alias("revenue"),
+            F.sum("order_count").cast(T.LongType()).alias("order_count"))
+
+    return LiveReport(f"stream_daily_sales_{layout.name}", lambda s: s, "increments",
+                      per_batch=per_batch, follow=follow, combine=combine)
 
 
 def per_file_increments(layout: Layout) -> LiveReport:

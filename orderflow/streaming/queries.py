@@ -103,9 +103,23 @@ def start_changes(df: DataFrame, table: KeyedTable, checkpoint: str, name: str,
 
 
 def start_increments(df: DataFrame, log: BatchLog, per_batch: Callable[[DataFrame], DataFrame],
-                     checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append mode without state: write ``per_batch`` of each micro-batch's new rows."""
+                     checkpoint: str, name: str, trigger: dict | None = None,
+                     follow: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None) -> StreamingQuery:
+    """Append mode without state: write ``per_batch`` of each micro-batch's new rows.
+
+    With ``follow`` its result is first completed from what the batch before
+    wrote (None for the first), which is the same when a batch is repeated.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(per_batch(batch), batch_id)
+        own = per_batch(batch)
+        if follow is None:
+            log.write(own, batch_id)
+            return
+        last = log.newest(batch.sparkSession, before=batch_id)
+        own.persist()
+        try:
+            log.write(follow(own, batch.sparkSession.read.parquet(last[1]) if last else None), batch_id)
+        finally:
+            own.unpersist()
 
     return _writer(df, name, checkpoint, "append", trigger).foreachBatch(write).start()

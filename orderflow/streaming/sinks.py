@@ -67,9 +67,12 @@ class BatchLog:
         """(batch_id, folder): the newest attempt of each batch."""
         return self._entries(spark).groupBy("batch_id").agg(F.max_by("folder", "written_at").alias("folder"))
 
-    def newest(self, spark: SparkSession, merged: bool = False) -> tuple[int, str] | None:
-        """(batch_id, folder) of the last finished batch, or of the last merged copy."""
-        last = self._entries(spark, merged).agg(F.max(F.struct("batch_id", "written_at", "folder")).alias("last")).first()["last"]
+    def newest(self, spark: SparkSession, merged: bool = False, before: int | None = None) -> tuple[int, str] | None:
+        """(batch_id, folder) of the last finished batch (before the given one), or of the last merged copy."""
+        entries = self._entries(spark, merged)
+        if before is not None:
+            entries = entries.filter(F.col("batch_id") < before)
+        last = entries.agg(F.max(F.struct("batch_id", "written_at", "folder")).alias("last")).first()["last"]
         return last and (last["batch_id"], last["folder"])
 
     def committed(self, spark: SparkSession, after: int = -1) -> list[tuple[int, str]]:

@@ -99,6 +99,13 @@ def test_watermark_drops_late_days(spark, setup):
     assert days[dt.date(2026, 1, 10)]["order_count"] == 2
 
 
+def test_each_file_has_its_own_watermark_in_a_shared_batch(spark, setup):
+    work, incoming, _ = setup
+    got = _run_in_two_parts(spark, live.daily_sales_watermarked(V2), incoming, os.path.join(work, "out"),
+                            [1, 2, 3], [], per_trigger=3)
+    assert sorted(r["order_day"] for r in got.collect()) == [dt.date(2026, 1, d) for d in (10, 11, 18, 20)]
+
+
 def test_per_file_increments(spark, setup):
     work, incoming, everything = setup
     report = live.per_file_increments(V2)
