@@ -31,7 +31,7 @@ from orderflow.operators import reports as R
 from orderflow.session import build_session, join_path
 from orderflow.sources.csv_files import QUOTE_ESCAPE, stream_order_csv
 from orderflow.sources.streams import stream_typed
-from orderflow.streaming.queries import BatchHook, start_feed, start_snapshots, state_partitions
+from orderflow.streaming.queries import BatchHook, few_listing_tasks, start_feed, start_snapshots, state_partitions
 from orderflow.streaming.sinks import BatchLog
 
 POLL_SECONDS = 0.25
@@ -153,14 +153,15 @@ class OrdersApp:
         A failed query stops every other query and raises ``ReportFailed``.
         """
         try:
-            while True:
-                ended = {name: q for name, q in self.queries.items() if not q.isActive}
-                for name, q in ended.items():
-                    if q.exception() is not None:
-                        raise ReportFailed(name, q.exception())
-                if len(ended) == len(self.queries) or (ended and not finish_all):
-                    return
-                time.sleep(POLL_SECONDS)
+            with few_listing_tasks(self.spark):
+                while True:
+                    ended = {name: q for name, q in self.queries.items() if not q.isActive}
+                    for name, q in ended.items():
+                        if q.exception() is not None:
+                            raise ReportFailed(name, q.exception())
+                    if len(ended) == len(self.queries) or (ended and not finish_all):
+                        return
+                    time.sleep(POLL_SECONDS)
         finally:
             self.stop()
 
@@ -171,18 +172,19 @@ class OrdersApp:
         see every file it committed.
         """
         once = {"availableNow": True}
-        if self.shared_parse:
-            self.queries = {self.parse_name: self._start_parse(once)}
+        with few_listing_tasks(self.spark):
+            if self.shared_parse:
+                self.queries = {self.parse_name: self._start_parse(once)}
+                self.await_any(finish_all=True)
+                try:
+                    with state_partitions(self.spark, self.state_partitions):
+                        self._start_all(once)
+                except Exception:
+                    self.stop()
+                    raise
+            else:
+                self.start(once)
             self.await_any(finish_all=True)
-            try:
-                with state_partitions(self.spark, self.state_partitions):
-                    self._start_all(once)
-            except Exception:
-                self.stop()
-                raise
-        else:
-            self.start(once)
-        self.await_any(finish_all=True)
 
     # -- results ------------------------------------------------------------------
     def result(self, name: str) -> DataFrame:

@@ -19,6 +19,9 @@ from orderflow.streaming.sinks import BatchLog, KeyedTable
 
 BatchHook = Callable[[int], None]
 AVAILABLE_NOW = {"availableNow": True}
+# Before it reads a batch of more than 32 files, Spark lists them in a job with a
+# task per file; what all these tasks report to the driver outgrows the listing itself.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
 
 @contextmanager
@@ -53,6 +56,15 @@ def state_partitions(spark: SparkSession, n: int | None):
     return query_conf(spark, {"spark.sql.shuffle.partitions": str(int(n))} if n else None)
 
 
+def few_listing_tasks(spark: SparkSession):
+    """Let queries that run inside this block list the files of a batch in a few tasks.
+
+    File streams look this setting up at every batch, in the session that
+    made them, so the block has to last until the queries stop.
+    """
+    return query_conf(spark, FEW_LISTING_TASKS)
+
+
 def _writer(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict | None):
     w = (df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode))
     return w.trigger(**(trigger or AVAILABLE_NOW))

@@ -106,6 +106,18 @@ def test_each_file_has_its_own_watermark_in_a_shared_batch(spark, setup):
     assert sorted(r["order_day"] for r in got.collect()) == [dt.date(2026, 1, d) for d in (10, 11, 18, 20)]
 
 
+def test_few_tasks_list_the_files_of_a_batch(spark, setup, monkeypatch):
+    work, incoming, everything = setup
+    spark.range(0, 70, 1, 70).crossJoin(F.broadcast(everything)).drop("id").write.parquet(incoming)
+    report, started = live.high_value_feed(V2, 8), []
+    start = report.start
+    monkeypatch.setattr(report, "start", lambda *args: started.append(start(*args)) or started[0])
+    report.run(stream_archive(spark, incoming, V2, 70), os.path.join(work, "out"), {"availableNow": True}, 2)
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(j) for j in status.getJobIdsForGroup(str(started[0].runId))]
+    assert jobs and max(status.getStageInfo(s).numTasks for j in jobs for s in j.stageIds) <= 32
+
+
 def test_per_file_increments(spark, setup):
     work, incoming, everything = setup
     report = live.per_file_increments(V2)
