@@ -18,6 +18,7 @@ from orderflow.functions.dates import SQL_ISO_DAY, iso_day
 
 DEFAULT_COMPANIONS = 5
 PART_PRODUCTS = 200  # products of a basket that one row pairs with the rest
+PART_TASKS = 4  # tasks for the parts of large baskets, for each shuffle partition
 
 
 def baskets(orders: DataFrame) -> DataFrame:
@@ -40,7 +41,10 @@ def pair_counts(sets: DataFrame, items: str, part: int = PART_PRODUCTS) -> DataF
     size = F.size(items)
     small = sets.filter(size <= part).select(F.col(items).alias("own"), F.col(items).alias("rest"))
     starts = F.explode(F.sequence(F.lit(1), size, F.lit(int(part))))
-    large = (sets.filter(size > part).select(items, starts.alias("start")).repartition(F.xxhash64(items, "start"))
+    # The parts are short rows with very many pairs.  Without a number of partitions Spark
+    # would put them together by their bytes, and one task would make all the pairs.
+    tasks = PART_TASKS * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = (sets.filter(size > part).select(items, starts.alias("start")).repartition(tasks, F.xxhash64(items, "start"))
              .select(F.slice(items, F.col("start"), F.lit(int(part))).alias("own"),
                      F.slice(items, F.col("start"), F.size(items)).alias("rest")))
     pairs = (small.unionByName(large).select(F.explode("own").alias("a"), "rest")

@@ -6,6 +6,7 @@ import pytest
 
 from orderflow import jobs
 from orderflow.layouts import V2
+from orderflow.operators import baskets as B
 from orderflow.operators import combined as C
 from orderflow.operators import history as H
 from orderflow.operators import quality as Q
@@ -65,3 +66,12 @@ def test_refund_rate_by_product_by_hand(spark):
         ("P2", "Desk"): (None, 5.0, None, 1, 1, None, None),
         (None, None): (0.0, 0.0, None, 0, 0, None, None),
     }
+
+
+def test_parts_of_large_baskets_are_not_put_together(spark, capsys):
+    # Made up for the test: one basket of five products, cut into parts of two.
+    sets = spark.createDataFrame([(["a", "b", "c", "d", "e"],)], "products array<string>")
+    pairs = B.pair_counts(sets, "products", part=2)
+    assert pairs.count() == 10
+    pairs.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out  # Spark never merges partitions of a given number
