@@ -31,7 +31,7 @@ from orderflow.operators import reports as R
 from orderflow.session import build_session, join_path
 from orderflow.sources.csv_files import QUOTE_ESCAPE, stream_order_csv
 from orderflow.sources.streams import stream_typed
-from orderflow.streaming.queries import BatchHook, few_listing_tasks, start_feed, start_snapshots, state_partitions
+from orderflow.streaming.queries import BatchHook, no_listing_tasks, start_feed, start_snapshots, state_partitions
 from orderflow.streaming.sinks import BatchLog
 
 POLL_SECONDS = 0.25
@@ -153,7 +153,7 @@ class OrdersApp:
         A failed query stops every other query and raises ``ReportFailed``.
         """
         try:
-            with few_listing_tasks(self.spark):
+            with no_listing_tasks(self.spark):
                 while True:
                     ended = {name: q for name, q in self.queries.items() if not q.isActive}
                     for name, q in ended.items():
@@ -172,7 +172,7 @@ class OrdersApp:
         see every file it committed.
         """
         once = {"availableNow": True}
-        with few_listing_tasks(self.spark):
+        with no_listing_tasks(self.spark):
             if self.shared_parse:
                 self.queries = {self.parse_name: self._start_parse(once)}
                 self.await_any(finish_all=True)

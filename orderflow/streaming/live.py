@@ -34,7 +34,7 @@ from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
 from orderflow.operators.history import ARRIVAL
 from orderflow.session import join_path
-from orderflow.streaming.queries import (few_listing_tasks, query_conf, start_changes, start_feed, start_increments,
+from orderflow.streaming.queries import (no_listing_tasks, query_conf, start_changes, start_feed, start_increments,
                                          start_snapshots, state_partitions)
 from orderflow.streaming.sinks import BatchLog, KeyedTable
 
@@ -83,7 +83,7 @@ class LiveReport:
     def run(self, stream: DataFrame, out_dir: str, trigger: dict | None = None,
             partitions: int | None = None) -> None:
         """Start, wait until the query stops, and re-raise its failure if it failed."""
-        with few_listing_tasks(stream.sparkSession):
+        with no_listing_tasks(stream.sparkSession):
             self.start(stream, out_dir, trigger, partitions).awaitTermination()
 
     def _schema(self, spark: SparkSession, input_schema: T.StructType) -> T.StructType:

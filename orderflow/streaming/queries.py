@@ -19,9 +19,10 @@ from orderflow.streaming.sinks import BatchLog, KeyedTable
 
 BatchHook = Callable[[int], None]
 AVAILABLE_NOW = {"availableNow": True}
-# Before it reads a batch of more than 32 files, Spark lists them in a job with a
-# task per file; what all these tasks report to the driver outgrows the listing itself.
-FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+# Before it reads a batch of more than 32 files, Spark looks them up in a job whose tasks
+# send the driver a status of each file, at every batch of every query.  The driver knows
+# the files already, so it looks them up itself, however many they are.
+NO_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
 
 
 @contextmanager
@@ -56,13 +57,13 @@ def state_partitions(spark: SparkSession, n: int | None):
     return query_conf(spark, {"spark.sql.shuffle.partitions": str(int(n))} if n else None)
 
 
-def few_listing_tasks(spark: SparkSession):
-    """Let queries that run inside this block list the files of a batch in a few tasks.
+def no_listing_tasks(spark: SparkSession):
+    """Let queries that run inside this block look up the files of a batch without a job.
 
     File streams look this setting up at every batch, in the session that
     made them, so the block has to last until the queries stop.
     """
-    return query_conf(spark, FEW_LISTING_TASKS)
+    return query_conf(spark, NO_LISTING_TASKS)
 
 
 def _writer(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict | None):

@@ -19,6 +19,7 @@ from orderflow.operators import history as H
 from orderflow.operators import reports as R
 from orderflow.sources.streams import stream_archive
 from orderflow.streaming import live
+from orderflow.streaming.queries import no_listing_tasks
 
 FILES = {
     # file_id: (arrived_at, rows of (order_id, client, product, qty, price, amount, date, status))
@@ -127,3 +128,16 @@ def test_per_file_increments(spark, setup):
     assert by_file[2]["order_count"] == 1 and math.isnan(by_file[2]["revenue"])
     assert by_file[3]["revenue"] == pytest.approx(3.0)
     assert got.agg(F.sum("row_count")).first()[0] == everything.count()
+
+
+def test_no_job_looks_up_the_files_of_a_batch(spark, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    # Made up for the test: more small files than Spark looks up without a job by default.
+    rows = spark.range(40).select(F.lit(200.0).alias("total_amount"), F.col("id").alias("order_id"))
+    empty = spark.createDataFrame([], with_arrival_time(V2))
+    empty.unionByName(rows, allowMissingColumns=True).repartition(40, "order_id").write.option("maxRecordsPerFile", 1).parquet(incoming)
+    with no_listing_tasks(spark):
+        query = live.high_value_feed(V2).start(stream_archive(spark, incoming, V2), str(tmp_path / "out"), {"availableNow": True})
+        query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 40
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
