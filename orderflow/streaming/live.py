@@ -8,8 +8,10 @@ result is kept:
 * ``changes``    update mode, only changed keys per batch, read back as a
                  keyed table (summaries over very many keys, event-time
                  windows);
-* ``increments`` stateless per-batch aggregates, summed when read; with
-                 ``follow`` a batch also sees what the one before it wrote.
+* ``increments`` per-batch aggregates, summed when read; with ``follow`` a
+                 batch also sees what the one before it wrote;
+* ``table``      the same, but each batch writes a whole table and the last
+                 one is the result.
 
 ``start`` runs the report with a checkpoint under ``out_dir``; calling it
 again with the same ``out_dir`` resumes from the checkpoint.  ``result``
@@ -76,7 +78,7 @@ class LiveReport:
             return start_snapshots(df, BatchLog(data), cp, self.name, trigger, finish=self.finish)
         if self.sink == "changes":
             return start_changes(df, KeyedTable(data, self.keys), cp, self.name, trigger)
-        if self.sink == "increments":
+        if self.sink in ("increments", "table"):
             return start_increments(df, BatchLog(data), self.per_batch, cp, self.name, trigger, follow=self.follow)
         raise ValueError(f"unknown sink {self.sink!r}")
 
@@ -101,7 +103,7 @@ class LiveReport:
         data = self.data_dir(out_dir)
         if self.sink == "feed":
             return spark.read.schema(schema).parquet(data)
-        if self.sink == "snapshot":
+        if self.sink in ("snapshot", "table"):
             snapshot = BatchLog(data).latest_snapshot(spark, schema)
             return snapshot.orderBy(*self.order) if self.order else snapshot
         if self.sink == "changes":
