@@ -20,7 +20,7 @@ reads the durable output back as a batch DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,7 +34,7 @@ from orderflow.layouts import Layout
 from orderflow.operators import combined as C
 from orderflow.operators import ranking as K
 from orderflow.operators import reports as R
-from orderflow.operators.history import ARRIVAL
+from orderflow.operators.history import ARRIVAL, latest_by_version
 from orderflow.session import join_path
 from orderflow.streaming.queries import (no_listing_tasks, query_conf, start_changes, start_feed, start_increments,
                                          start_snapshots, state_partitions)
@@ -54,6 +54,7 @@ class LiveReport:
     follow: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
     order: list | None = None
+    version: Sequence[str] = ("batch_id",)
     conf: dict[str, str] = field(default_factory=dict)
 
     def data_dir(self, out_dir: str) -> str:
@@ -62,6 +63,9 @@ class LiveReport:
     def checkpoint_dir(self, out_dir: str) -> str:
         return join_path(out_dir, "checkpoint")
 
+    def _table(self, data: str) -> KeyedTable:
+        return KeyedTable(data, self.keys, version=self.version)
+
     def start(self, stream: DataFrame, out_dir: str, trigger: dict | None = None,
               partitions: int | None = None) -> StreamingQuery:
         """Start the query; ``partitions`` sets its state partitions on first start."""
@@ -77,7 +81,7 @@ class LiveReport:
         if self.sink == "snapshot":
             return start_snapshots(df, BatchLog(data), cp, self.name, trigger, finish=self.finish)
         if self.sink == "changes":
-            return start_changes(df, KeyedTable(data, self.keys), cp, self.name, trigger)
+            return start_changes(df, self._table(data), cp, self.name, trigger, per_batch=self.per_batch)
         if self.sink in ("increments", "table"):
             return start_increments(df, BatchLog(data), self.per_batch, cp, self.name, trigger, follow=self.follow)
         raise ValueError(f"unknown sink {self.sink!r}")
@@ -107,7 +111,8 @@ class LiveReport:
             snapshot = BatchLog(data).latest_snapshot(spark, schema)
             return snapshot.orderBy(*self.order) if self.order else snapshot
         if self.sink == "changes":
-            return KeyedTable(data, self.keys).current(spark, schema)
+            rows = self._table(data).current(spark, schema)
+            return self.combine(rows) if self.combine else rows
         rows = BatchLog(data).all_batches(spark, schema).drop("batch_id")
         return self.combine(rows) if self.combine else rows
 
@@ -188,16 +193,14 @@ def first_arrivals(layout: Layout) -> LiveReport:
 def current_orders(layout: Layout) -> LiveReport:
     """The table of current orders, kept live: each arriving version of an order id replaces the last.
 
-    State per order id holds its latest row by arrival (``max_by``), so a
-    file applied again, or split over batches, leaves the table unchanged;
-    rows without an order id are not merged.
+    Each batch adds the last version it holds of every order, with its
+    arrival, and the table keeps the latest arrival.  So a file applied again,
+    or split over batches, leaves the table unchanged, and no order has to be
+    kept in the query's state.  Rows without an order id are not merged.
     """
-    def build(s: DataFrame) -> DataFrame:
-        key = F.struct(*[F.col(c) for c in ARRIVAL])
-        return (s.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max_by(F.struct(*layout.columns), key).alias("row"))
-                .select("row.*"))
-
-    return LiveReport(f"stream_upsert_orders_{layout.name}", build, "changes", keys=["order_id"])
+    return LiveReport(f"stream_upsert_orders_{layout.name}", lambda s: s.select(*layout.columns, *ARRIVAL), "changes", keys=["order_id"],
+                      per_batch=lambda batch: latest_by_version(batch, "order_id"), version=ARRIVAL,
+                      combine=lambda rows: rows.select(*layout.columns))
 
 
 def daily_sales_watermarked(layout: Layout, delay: str = WATERMARK_DELAY) -> LiveReport:

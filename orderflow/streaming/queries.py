@@ -95,16 +95,19 @@ def start_snapshots(df: DataFrame, log: BatchLog, checkpoint: str, name: str,
 
 
 def start_changes(df: DataFrame, table: KeyedTable, checkpoint: str, name: str,
-                  trigger: dict | None = None, before_write: BatchHook | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, before_write: BatchHook | None = None,
+                  per_batch: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Update mode: after each batch write only the keys whose values changed.
 
-    A batch that changed nothing writes nothing.  The changed rows are kept
+    With ``per_batch`` the changes are worked out from the batch's new rows,
+    for tables that need no running state.  A batch that changed nothing writes nothing.  The changed rows are kept
     for the length of the batch, so the emptiness check and the write do not
     run the stateful step twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if before_write:
             before_write(batch_id)
+        batch = per_batch(batch) if per_batch else batch
         batch.persist()
         try:
             if not batch.isEmpty():

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -103,13 +104,17 @@ class BatchLog:
 class KeyedTable:
     """A table keyed by some columns, kept as a log of per-batch changed rows.
 
+    Of the rows of a key the one from the newest batch counts, or the one with
+    the highest ``version`` if such columns are named: then a batch need not
+    know the rows before it.
+
     Every ``merge_every`` batches the log is merged into one copy of the whole
     table, so a read touches the newest copy and the few batches after it.
     """
 
-    def __init__(self, path: str, keys: list[str], merge_every: int = MERGE_EVERY):
+    def __init__(self, path: str, keys: list[str], merge_every: int = MERGE_EVERY, version: Sequence[str] = ("batch_id",)):
         self.log = BatchLog(path)
-        self.keys, self.merge_every = list(keys), merge_every
+        self.keys, self.merge_every, self.version = list(keys), merge_every, list(version)
 
     def write_changes(self, changes: DataFrame, batch_id: int) -> None:
         self.log.write(changes, batch_id)
@@ -118,7 +123,7 @@ class KeyedTable:
             self.log.write(self.current(changes.sparkSession, changes.schema), batch_id, merged=True)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Per key, the row of the newest batch that changed it (null keys included)."""
+        """Per key, its newest row (null keys included)."""
         merged, cols = self.log.newest(spark, merged=True), schema.fieldNames()
         later = self.log.committed(spark, merged[0] if merged else -1)
         rows = [spark.read.schema(schema).parquet(merged[1]).withColumn("batch_id", F.lit(merged[0]).cast("long"))] if merged else []
@@ -128,4 +133,5 @@ class KeyedTable:
         if not rows:
             return spark.createDataFrame([], schema)
         both = rows[0].unionByName(rows[1]) if len(rows) > 1 else rows[0]
-        return (both.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("row")).select("row.*"))
+        return (both.groupBy(*self.keys)
+                .agg(F.max_by(F.struct(*cols), F.struct(*self.version)).alias("row")).select("row.*"))

@@ -141,3 +141,9 @@ def test_no_job_looks_up_the_files_of_a_batch(spark, tmp_path):
         query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == 40
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+
+
+def test_current_orders_need_no_state(spark, setup):
+    work, incoming, _ = setup
+    _run_in_two_parts(spark, live.current_orders(V2), incoming, os.path.join(work, "out"), [1, 2], [3])
+    assert not os.path.exists(os.path.join(work, "out", "checkpoint", "state"))

@@ -87,3 +87,10 @@ def test_reading_a_keyed_table_touches_only_its_newest_copy_and_later_batches(sp
     assert _sorted(current) == [("a", 100), ("k0", 9), ("k1", 10), ("k2", 8)]
     touched = {path.rsplit("/", 2)[-2][:18] for path in current.inputFiles()}
     assert touched == {"batch-000000000007", *(f"batch-{i:012d}" for i in (8, 9, 10))}
+
+
+def test_keyed_table_keeps_the_highest_version(spark):
+    table = KeyedTable(tempfile.mkdtemp(prefix="orderflow-keyed-"), ["k"], version=["v"])
+    table.write_changes(_df(spark, [("a", 7), ("b", 1)]), 0)
+    table.write_changes(_df(spark, [("a", 2), ("b", 3)]), 1)
+    assert _sorted(table.current(spark, SCHEMA)) == [("a", 7), ("b", 3)]
