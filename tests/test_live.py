@@ -147,3 +147,11 @@ def test_current_orders_need_no_state(spark, setup):
     work, incoming, _ = setup
     _run_in_two_parts(spark, live.current_orders(V2), incoming, os.path.join(work, "out"), [1, 2], [3])
     assert not os.path.exists(os.path.join(work, "out", "checkpoint", "state"))
+
+
+def test_seen_orders_are_kept_on_disk(spark, setup):
+    work, incoming, _ = setup
+    _stage(spark, incoming, 1)
+    query = live.first_arrivals(V2).start(stream_archive(spark, incoming + "/*", V2), os.path.join(work, "out"), {"availableNow": True}, 2)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for p in query.recentProgress for op in p["stateOperators"] for name in op["customMetrics"])

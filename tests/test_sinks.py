@@ -89,6 +89,14 @@ def test_reading_a_keyed_table_touches_only_its_newest_copy_and_later_batches(sp
     assert touched == {"batch-000000000007", *(f"batch-{i:012d}" for i in (8, 9, 10))}
 
 
+def test_rows_of_a_batch_are_not_gathered_in_one_task(spark, capsys):
+    table = KeyedTable(tempfile.mkdtemp(prefix="orderflow-keyed-"), ["k"])
+    table.write_changes(_df(spark, [("a", 1), ("b", 1)]), 0)
+    capsys.readouterr()
+    table.current(spark, SCHEMA).explain()
+    assert "hashpartitioning(folder_name" not in capsys.readouterr().out
+
+
 def test_keyed_table_keeps_the_highest_version(spark):
     table = KeyedTable(tempfile.mkdtemp(prefix="orderflow-keyed-"), ["k"], version=["v"])
     table.write_changes(_df(spark, [("a", 7), ("b", 1)]), 0)
