@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.aggregates import exact_sum
 from orderflow.functions.dates import iso_day
+from orderflow.functions.tasks import ROWS_PER_TASK, dealt_by_key
 from orderflow.layouts import Layout
 from orderflow.operators.history import latest_by_version
 from orderflow.plans.tables import ReplacedTable
@@ -36,8 +37,12 @@ class StoredOrders:
         last row of an order counts.  They replace stored orders whatever
         those came from, so merging the same files again changes nothing.
         """
-        last = latest_by_version(arrivals, "order_id").select(*self.layout.columns)
         stored = self.read(arrivals.sparkSession)
+        arrived = arrivals.count()
+        if arrived > ROWS_PER_TASK:  # too many ids to send to all tasks, so both sides are dealt by order
+            total = arrived + stored.count()
+            arrivals, stored = (dealt_by_key(rows, "order_id", total=total) for rows in (arrivals, stored))
+        last = latest_by_version(arrivals, "order_id").select(*self.layout.columns)
         self.table.replace(stored.join(last.select("order_id"), "order_id", "left_anti").select(*self.layout.columns)
                            .unionByName(last))
 

@@ -5,12 +5,16 @@ The orders are made up for the test; "large" is turned down to ten rows a task.
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.functions import tasks
 from orderflow.layouts import V2
 from orderflow.operators.history import current_orders
+from orderflow.plans import refresh
 
 ROWS = 200
 
@@ -39,3 +43,13 @@ def test_current_orders(rows, capsys):
     current = current_orders(rows, V2)
     assert f", {ROWS // 10})" in _plan(current, capsys)
     assert {r["order_id"]: r["total_amount"] for r in current.collect()} == LAST
+
+
+def test_refresh_of_many_orders(spark, rows, monkeypatch):
+    monkeypatch.setattr(refresh, "ROWS_PER_TASK", 10)
+    stored = refresh.StoredOrders(os.path.join(tempfile.mkdtemp(prefix="orderflow-refresh-"), "orders"), V2)
+    stored.merge(rows.filter("line_no < 100"))
+    stored.merge(rows.filter("line_no >= 100"))
+    after = stored.read(spark)
+    assert {r["order_id"]: r["total_amount"] for r in after.collect()} == LAST
+    assert len(after.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
