@@ -250,7 +250,8 @@ def client_value_scores_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suspected_double_orders_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return suspected_double_orders(H.current_orders(_arrived(spark, tables_dir, V2), V2))
+    return suspected_double_orders(H.current_orders(_arrived(spark, tables_dir, V2), V2),
+                                   total=orders(spark, tables_dir, V2).count())
 
 
 def sales_cube_v2(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.clients import SQL_CLIENT_KEY, client_key
 from orderflow.functions.dates import SQL_ISO_DAY, iso_day
+from orderflow.functions.tasks import dealt_by_key
 from orderflow.operators.history import UPSERT_ORDERS_V2_SQL
 
 DEFAULT_DAYS = 2
 
 
-def suspected_double_orders(current: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+def suspected_double_orders(current: DataFrame, days: int = DEFAULT_DAYS, total: int | None = None) -> DataFrame:
     """Each pending order with the earlier ones of the same client, product and quantity in the last ``days`` days.
 
     ``current`` holds each order once.  Earlier means an earlier day, or the
     same day and a smaller order id.  Cancelled orders and rows without a
-    client, product, quantity or ISO date are left out.
+    client, product, quantity or ISO date are left out.  ``total`` is about
+    how many orders there are; without it they are counted.
     """
     rows = (current.select("order_id", client_key().alias("client_id"), "product_id", "quantity", "total_amount",
                            F.unix_date(iso_day()).alias("day"), F.lower(F.trim("status")).alias("status"))
             .filter(F.coalesce(F.col("status") != "cancelled", F.lit(True)))
             .dropna(subset=["client_id", "product_id", "quantity", "day"]))
     same = ["client_id", "product_id", "quantity"]
+    rows = dealt_by_key(rows, *same, total=total)
     near = Window.partitionBy(*same).orderBy("day").rangeBetween(-int(days), 0)  # includes all orders of the day
     not_before = Window.partitionBy(*same, "day").orderBy(F.desc("order_id"))
     return (rows.withColumn("repeats", F.count(F.lit(1)).over(near) - F.row_number().over(not_before))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import tasks
 from orderflow.layouts import V2
+from orderflow.operators.doubles import suspected_double_orders
 from orderflow.operators.history import current_orders
 from orderflow.plans import refresh
 
@@ -45,6 +46,12 @@ def test_current_orders(rows, capsys):
     assert {r["order_id"]: r["total_amount"] for r in current.collect()} == LAST
 
 
+def test_suspected_double_orders(rows, capsys):
+    found = suspected_double_orders(current_orders(rows, V2), total=300)
+    assert ", 30)" in _plan(found, capsys)
+    assert {r["order_id"]: r["repeats"] for r in found.collect()} == {k: k // 7 for k in range(7, 150)}
+
+
 def test_refresh_of_many_orders(spark, rows, monkeypatch):
     monkeypatch.setattr(refresh, "ROWS_PER_TASK", 10)
     stored = refresh.StoredOrders(os.path.join(tempfile.mkdtemp(prefix="orderflow-refresh-"), "orders"), V2)
