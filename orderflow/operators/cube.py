@@ -1,32 +1,45 @@
 """Sales by month, product and status in every combination, for a dashboard's drill-downs.
 
-Rows are first summed per client within the finest groups, so each client
-counts once however often it ordered, and only these sums are copied to the
-eight levels of the cube.
+Rows are dealt to tasks by client and summed per client within the finest
+groups; only these sums are copied to the eight levels of the cube.  All rows
+of a client are in one task, so each level counts it once without moving the
+copies.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.functions.aggregates import exact_sum_parts, order_count, parts_to_double, sql_exact_sum, unit_sum
 from orderflow.functions.dates import SQL_ISO_DAY, iso_day
+from orderflow.functions.tasks import shuffle_tasks
 
 CUBE_KEYS = ("month", "product_id", "status")
 
 
+def _levels() -> F.Column:
+    """A copy of the keys for every subset of them, with its name; the others are null."""
+    return F.array(*[F.struct(F.lit(",".join(k for k, on in zip(CUBE_KEYS, kept) if on)).alias("level"),
+                              *[(F.col(k) if on else F.lit(None)).alias(k) for k, on in zip(CUBE_KEYS, kept)])
+                     for kept in product((True, False), repeat=len(CUBE_KEYS))])
+
+
 def sales_cube(orders: DataFrame) -> DataFrame:
     """One row per subset of the keys (``level``) and their values; null is a value like any other within its level."""
     exact, other = exact_sum_parts("total_amount")
-    fine = (orders.withColumn("month", F.trunc(iso_day(), "month")).groupBy(*CUBE_KEYS, "client_id")
+    tasks = shuffle_tasks(orders.sparkSession, 2 ** len(CUBE_KEYS) * orders.count())
+    fine = (orders.withColumn("month", F.trunc(iso_day(), "month")).repartition(tasks, "client_id").groupBy(*CUBE_KEYS, "client_id")
             .agg(exact.alias("_exact"), other.alias("_other"), unit_sum("quantity").alias("units"), order_count().alias("n")))
-    cube = fine.cube(*CUBE_KEYS).agg(
-        F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in CUBE_KEYS]).alias("level"),
+    sums = [F.sum(c).alias(c) for c in ("_exact", "_other", "units", "n")]
+    copies = fine.select(F.explode(_levels()).alias("of"), "client_id", "_exact", "_other", "units", "n")
+    per_client = copies.select("of.*", "client_id", "_exact", "_other", "units", "n").groupBy("level", *CUBE_KEYS, "client_id").agg(*sums)
+    return per_client.groupBy("level", *CUBE_KEYS).agg(
         parts_to_double(F.sum("_exact"), F.sum("_other")).alias("revenue"), F.sum("units").cast(T.LongType()).alias("units"),
-        F.sum("n").cast(T.LongType()).alias("order_count"), F.count_distinct("client_id").alias("clients"))
-    return cube.select("level", *CUBE_KEYS, "revenue", "units", "order_count", "clients")
+        F.sum("n").cast(T.LongType()).alias("order_count"), F.count("client_id").alias("clients"))
 
 
 SALES_CUBE_V2_SQL = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import tasks
 from orderflow.layouts import V2
+from orderflow.operators.cube import sales_cube
 from orderflow.operators.doubles import suspected_double_orders
 from orderflow.operators.history import current_orders
 from orderflow.plans import refresh
@@ -52,6 +53,13 @@ def test_suspected_double_orders(rows, capsys):
     assert {r["order_id"]: r["repeats"] for r in found.collect()} == {k: k // 7 for k in range(7, 150)}
 
 
+def test_sales_cube(rows, capsys):
+    cube = sales_cube(rows)
+    assert "hashpartitioning(client_id#" in (plan := _plan(cube, capsys)) and f", {8 * ROWS // 10})" in plan
+    found = {r["level"]: r for r in cube.collect()}
+    assert len(found) == 8 and all((r["revenue"], r["units"], r["order_count"], r["clients"]) == (19900.0, ROWS, ROWS, 7) for r in found.values())
+
+
 def test_refresh_of_many_orders(spark, rows, monkeypatch):
     monkeypatch.setattr(refresh, "ROWS_PER_TASK", 10)
     stored = refresh.StoredOrders(os.path.join(tempfile.mkdtemp(prefix="orderflow-refresh-"), "orders"), V2)
