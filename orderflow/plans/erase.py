@@ -31,10 +31,14 @@ DEFAULT_CLIENTS = ("C000000011", "C000000023")
 
 
 def _with_owner(records: DataFrame) -> DataFrame:
-    """Add order_id and client_id to raw records, which hold them in their first two cells in both layouts."""
+    """Add order_id and client_id to raw records, which hold them in their first two cells in both layouts.
+
+    The two are unpacked from an array of one, so that Spark works them out
+    once per record; else it splits the line again for every use in a filter.
+    """
     columns = records.columns
-    return with_cells(records, width=2).select(
-        *columns, typed_cell(F.col(cell_column(0)), T.LongType()).alias("order_id"), F.col(cell_column(1)).alias("client_id"))
+    owner = F.struct(typed_cell(F.col(cell_column(0)), T.LongType()).alias("order_id"), F.col(cell_column(1)).alias("client_id"))
+    return with_cells(records, width=2).select(*columns, F.inline(F.array(owner)))
 
 
 def _file_records(files: DataFrame) -> DataFrame:

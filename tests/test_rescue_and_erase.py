@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow import jobs
 from orderflow.layouts import V1, V2
+from orderflow.plans import erase
 from orderflow.plans.erase import DEFAULT_CLIENTS, SOURCES, erasure_report, write_without_clients
 from orderflow.plans.rescue import files_set_aside, lines_set_aside, rescued_orders, write_rescued
 from orderflow.sources.multiline import record_texts
@@ -127,3 +128,14 @@ def test_a_file_keeps_its_text_around_erased_records(spark, tmp_path):
     assert left["multiline_files"] == [(1, 'order_id,client_id\r\n1,"A\nB",x\r\n\n4,,kept\n'), (2, "h\n"), (3, None)]
     whole = tables["multiline_files"].select("content", F.array_join(record_texts(F.col("content")), "").alias("joined"))
     assert all(r.content == r.joined for r in whole.collect())
+
+
+def test_records_are_split_once(spark, capsys):
+    """The client and order of a record are used in several filters, but worked out once."""
+    lines = spark.createDataFrame([("1,k1,Fan",), (",,Fan",)], "line string")  # made up for the test
+    theirs = spark.createDataFrame([(1,)], "order_id long")
+    kept = erase._split(erase._with_owner(lines), ["K1"], theirs, erased=False)
+    assert [r["line"] for r in kept.collect()] == [",,Fan"]
+    capsys.readouterr()
+    erase._with_owner(lines).filter(erase._listed(["K1"])).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
