@@ -50,11 +50,14 @@ class BatchLog:
         folder = join_path(self.path, "merged" if merged else "batches",
                            f"batch-{int(batch_id):012d}-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(folder)
-        entry = spark.createDataFrame([(int(batch_id), folder, _dt.datetime.now(_dt.timezone.utc), merged)],
-                                      MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.manifest)
+        self._entry(spark, int(batch_id), folder, merged).write.mode("append").parquet(self.manifest)
         return folder
 
+    def _entry(self, spark: SparkSession, batch_id: int, folder: str, merged: bool) -> DataFrame:
+        """One manifest row, made by Spark: rows made in Python would need a Python worker for every batch."""
+        values = (batch_id, folder, _dt.datetime.now(_dt.timezone.utc), merged)
+        return spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, MANIFEST_SCHEMA)])
+
     def _entries(self, spark: SparkSession, merged: bool = False) -> DataFrame:
         """The manifest: (batch_id, folder, written_at) of every finished write."""
         try:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.operators.history import upsert
@@ -102,3 +104,15 @@ def test_keyed_table_keeps_the_highest_version(spark):
     table.write_changes(_df(spark, [("a", 7), ("b", 1)]), 0)
     table.write_changes(_df(spark, [("a", 2), ("b", 3)]), 1)
     assert _sorted(table.current(spark, SCHEMA)) == [("a", 7), ("b", 3)]
+
+
+def test_finished_batch_is_recorded_without_a_python_worker(spark, capsys):
+    log = BatchLog(tempfile.mkdtemp(prefix="orderflow-log-"))
+    before = dt.datetime.now(dt.timezone.utc)
+    folder = log.write(_df(spark, [("a", 1)]), 7)
+    entry = spark.read.parquet(log.manifest).select("batch_id", "folder", "merged", F.col("written_at").cast("double")).first()
+    assert tuple(entry)[:3] == (7, folder, False)
+    assert before.timestamp() - 1e-3 <= entry["written_at"] <= dt.datetime.now(dt.timezone.utc).timestamp() + 1e-3
+    capsys.readouterr()
+    log._entry(spark, 7, folder, False).explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
